@@ -17,7 +17,12 @@ from ..sources.tables import latest_snapshot_items
 
 
 def _seconds() -> F.Column:
-    return F.col("duration_ms") / F.lit(1000.0)
+    """Engaged seconds as an exact decimal, so sums do not depend on summation order."""
+    return F.col("duration_ms").cast("decimal(12,0)") / F.lit(1000).cast("decimal(4,0)")
+
+
+def _sum_seconds() -> F.Column:
+    return F.sum(_seconds()).cast("double")
 
 
 def with_items(events: DataFrame, snapshots: DataFrame, cols: list[str]) -> DataFrame:
@@ -33,14 +38,14 @@ def by_content_item(events: DataFrame, snapshots: DataFrame) -> DataFrame:
                    ["content_type", "length_seconds"])
     pct = F.when(
         F.col("duration_ms").isNotNull() & (F.col("item_length_seconds") > 0),
-        _seconds() / F.col("item_length_seconds") * F.lit(100.0),
+        F.col("duration_ms") / F.lit(1000.0) / F.col("item_length_seconds") * F.lit(100.0),
     )
     return e.groupBy("content_id").agg(
         F.first("item_content_type").alias("content_type"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
         F.count(F.when(F.col("event_type") == "finish", 1)).alias("finishes"),
-        F.sum(_seconds()).alias("engagement_seconds"),
+        _sum_seconds().alias("engagement_seconds"),
         F.avg(pct).alias("avg_pct"),
     )
 
@@ -66,7 +71,7 @@ def daily_rollup(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
-        F.sum(_seconds()).alias("engagement_seconds"),
+        _sum_seconds().alias("engagement_seconds"),
     )
 
 
@@ -124,7 +129,7 @@ def age_cohorts(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     return e.groupBy(cohort.alias("cohort")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("content_id").alias("items"),
-        F.sum(_seconds()).alias("engagement_seconds"),
+        _sum_seconds().alias("engagement_seconds"),
     )
 
 
@@ -135,7 +140,7 @@ def user_summary(events: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("content_id").alias("items"),
-            F.sum(_seconds()).alias("engagement_seconds"),
+            _sum_seconds().alias("engagement_seconds"),
             F.min("event_ts").alias("first_event_ts"),
             F.max("event_ts").alias("last_event_ts"),
             F.array_sort(F.collect_set("device")).alias("devices"),
@@ -150,7 +155,7 @@ def seconds_quantiles_approx(events: DataFrame, snapshots: DataFrame, accuracy:
     most 1/accuracy of the group's count) and merges partial summaries.
     """
     e = with_items(events.filter(F.col("duration_ms").isNotNull()), snapshots, ["content_type"])
-    q = F.percentile_approx(_seconds(), [0.25, 0.5, 0.75, 0.9], accuracy)
+    q = F.percentile_approx(F.col("duration_ms") / F.lit(1000.0), [0.25, 0.5, 0.75, 0.9], accuracy)
     g = e.groupBy(F.col("item_content_type").alias("content_type")).agg(
         F.count(F.lit(1)).alias("values"), q.alias("q")
     )
