@@ -51,12 +51,20 @@ def lag_monitor(msgs: DataFrame) -> DataFrame:
     )
 
 
+_INSERT_FIELDS = "op string, ts_ms long, after struct<event_ts string>"
+
+
 def inserted_events(msgs: DataFrame) -> DataFrame:
-    """Insert envelopes (op 'c') with their parsed ``event_ts`` and capture time."""
-    d = messages.decode(msgs).filter(messages.is_envelope() & (F.col("op") == "c"))
-    return d.withColumn(
-        "event_time", T.parse_iso_utc(J.as_text(J.field("after", "$.event_ts")))
-    ).withColumn("capture_time", F.timestamp_millis("ts_ms"))
+    """Insert envelopes (op 'c') with their parsed ``event_ts`` and capture time.
+
+    Only three fields are needed, so the value is read with a narrow declared
+    schema instead of being parsed whole; non-objects and malformed values
+    yield no ``op`` and drop out.
+    """
+    d = msgs.withColumn("_e", F.from_json("value", _INSERT_FIELDS)).filter(F.col("_e.op") == "c")
+    return d.withColumn("event_time", T.parse_iso_utc(F.col("_e.after.event_ts"))).withColumn(
+        "capture_time", F.timestamp_millis(F.col("_e.ts_ms"))
+    )
 
 
 def capture_lags(msgs: DataFrame) -> DataFrame:

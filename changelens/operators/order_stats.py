@@ -31,18 +31,22 @@ def nearest_rank_percentiles(df: DataFrame, group: str, value: str,
     buckets = buckets.withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     buckets = buckets.withColumn("_total", F.sum("_n").over(Window.partitionBy(group)))
 
-    wanted = []
-    for name, p in percentiles.items():
-        share = int(round(p * _SCALE))
-        rank = F.greatest(F.lit(1).cast("long"), F.expr(f"(_total * {share} + {_SCALE - 1}) div {_SCALE}"))
-        hit = buckets.filter((F.col("_cum") >= rank) & (F.col("_cum") - F.col("_n") < rank))
-        wanted.append(
-            hit.select(group, "_b", F.lit(name).alias("_name"),
-                       (rank - (F.col("_cum") - F.col("_n"))).alias("_r"))
+    # One pass over the bucket table finds, per requested share, the bucket
+    # holding its rank and the rank within that bucket.
+    wanted = F.array(*[
+        F.struct(
+            F.lit(name).alias("name"),
+            F.greatest(F.lit(1).cast("long"),
+                       F.expr(f"(_total * {int(round(p * _SCALE))} + {_SCALE - 1}) div {_SCALE}")).alias("rank"),
         )
-    targets = wanted[0]
-    for t in wanted[1:]:
-        targets = targets.unionByName(t)
+        for name, p in percentiles.items()
+    ])
+    targets = (
+        buckets.select(group, "_b", "_n", "_cum", F.explode(wanted).alias("_t"))
+        .filter((F.col("_cum") >= F.col("_t.rank")) & (F.col("_cum") - F.col("_n") < F.col("_t.rank")))
+        .select(group, "_b", F.col("_t.name").alias("_name"),
+                (F.col("_t.rank") - (F.col("_cum") - F.col("_n"))).alias("_r"))
+    )
 
     in_targets = vals.join(targets.select(group, "_b").distinct(), [group, "_b"], "left_semi")
     counts = in_targets.groupBy(group, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -55,5 +59,4 @@ def nearest_rank_percentiles(df: DataFrame, group: str, value: str,
         .pivot("_name", list(percentiles))
         .agg(F.first("_v"))
     )
-    groups = buckets.select(group).distinct()
-    return groups.join(picked, group, "left")
+    return picked
