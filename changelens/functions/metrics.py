@@ -64,3 +64,14 @@ def pipeline_lag(ingest_ts, now) -> Column:
     """Whole seconds from ingest to ``now``, truncated toward zero."""
     diff = F.unix_micros(_c(now)) - F.unix_micros(_c(ingest_ts))
     return F.when(diff >= 0, F.floor(diff / 1_000_000)).otherwise(-F.floor(-diff / 1_000_000)).cast("long")
+
+
+def exact_sum(col, scale: int = 6) -> Column:
+    """Sum of a double column through decimals, NULL counted as 0.
+
+    Each value is rounded to ``scale`` places (exact for millisecond-based
+    seconds) and summed as a decimal, so the total does not depend on how rows
+    are split over tasks or micro-batches.
+    """
+    d = F.coalesce(_c(col), F.lit(0.0)).try_cast(f"decimal(30,{scale})")
+    return F.sum(d).cast("double")

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import metrics as M
 from ..functions import time as T
 
 
@@ -68,7 +69,7 @@ def recent(enriched: DataFrame, as_of: dt.datetime, span_seconds: int = 600,
     hit = one.filter((t > F.lit(at_micros - span_seconds * 1_000_000)) & (t <= F.lit(at_micros)))
     g = hit.groupBy(F.col(by).alias("group_value")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(F.coalesce("engagement_seconds", F.lit(0.0))).alias("engagement_seconds"),
+        M.exact_sum("engagement_seconds").alias("engagement_seconds"),
     )
     top = top_k(
         g, k,
@@ -99,37 +100,45 @@ def trending_daily(events: DataFrame, days: int = 7, k: int = 5) -> DataFrame:
 
 def windowed_contributions(enriched: DataFrame, span: str, slide: str, lateness_seconds: int,
                            group: str) -> DataFrame:
-    """Per (window, event) the counted row: on time, and the earliest copy of each event id.
+    """Rows placed in their event-time windows, keeping only those on time.
 
     A row counts in a window when its arrival ``timestamp`` is at most the
-    window end plus the lateness; NULL-id rows count each.
+    window end plus the lateness.  Copies of one event id within a window
+    are reduced to the earliest by ``o`` = (timestamp, partition, offset);
+    NULL-id rows all count.  Columns: window_start, window_end, id, o, group,
+    engagement_seconds.
     """
     t = T.parse_iso_utc("event_ts")
     base = enriched.select(
-        "id", "partition", "offset", "timestamp", group, "engagement_seconds", t.alias("_et")
+        "id", F.struct("timestamp", "partition", "offset").alias("o"), group, "engagement_seconds",
+        t.alias("_et"),
     ).filter(F.col("_et").isNotNull())
     win = F.window("_et", span, slide) if slide != span else F.window("_et", span)
     w = base.withColumn("w", win).filter(
-        F.unix_micros("timestamp") <= F.unix_micros(F.col("w.end")) + F.lit(lateness_seconds * 1_000_000)
+        F.unix_micros(F.col("o.timestamp"))
+        <= F.unix_micros(F.col("w.end")) + F.lit(lateness_seconds * 1_000_000)
     )
     w = w.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "id", "partition", "offset", "timestamp", group, "engagement_seconds",
+        "id", "o", group, "engagement_seconds",
     )
+    return earliest_per_window_event(w, group)
+
+
+def earliest_per_window_event(contrib: DataFrame, group: str) -> DataFrame:
     keyed = (
-        w.filter(F.col("id").isNotNull())
+        contrib.filter(F.col("id").isNotNull())
         .groupBy("window_start", "window_end", "id")
-        .agg(F.min_by(F.struct(group, "engagement_seconds"), F.struct("timestamp", "partition", "offset")).alias("r"))
+        .agg(F.min_by(F.struct("o", group, "engagement_seconds"), F.col("o")).alias("r"))
         .select("window_start", "window_end", "id", "r.*")
     )
-    loose = w.filter(F.col("id").isNull()).select("window_start", "window_end", "id", group, "engagement_seconds")
-    return keyed.unionByName(loose)
+    return keyed.unionByName(contrib.filter(F.col("id").isNull()))
 
 
 def window_totals(contrib: DataFrame, group: str) -> DataFrame:
     return contrib.groupBy("window_start", "window_end", group).agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(F.coalesce("engagement_seconds", F.lit(0.0))).alias("engagement_seconds"),
+        M.exact_sum("engagement_seconds").alias("engagement_seconds"),
     )
 
 

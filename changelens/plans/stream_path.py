@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import metrics as M
 from ..operators import changelog, enrich, ranking, records
 from ..sources.tables import content_log, distinct_messages, engagement_log
 
@@ -104,7 +105,7 @@ def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     e = enriched(spark, data_dir).filter(F.col("is_obj") & (F.col("op") == "c"))
     return e.groupBy("content_key").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(F.coalesce("engagement_seconds", F.lit(0.0))).alias("engagement_seconds"),
+        M.exact_sum("engagement_seconds").alias("engagement_seconds"),
     )
 
 

@@ -19,7 +19,7 @@ from ..sources.tables import content_log, distinct_messages, engagement_log
 from ..streaming import keyed_table, logfiles
 from ..streaming import stream_path as SP
 from ..streaming import warehouse as WS
-from ..streaming import state_jobs
+from ..streaming import state_jobs, windowed
 
 UTC = dt.timezone.utc
 
@@ -176,3 +176,19 @@ def start_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, rows long")
 
 
+
+
+def top_content_windowed(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Top items per 10-minute window sliding by 1 minute, emitted as windows close on the stream."""
+    paths, _ = _enrich_run(spark, data_dir, "top_windowed")
+    out = windowed.run_windowed(spark, paths.enriched, f"{paths.root}/windowed", "10 minutes", "1 minute", 600,
+                                "content_key", k)
+    return out.select("window_start", "window_end", "rank", "content_key", "events", "engagement_seconds")
+
+
+def windowed_counts_by_type(spark: SparkSession, data_dir: str, lateness_seconds: int = 7200) -> DataFrame:
+    """Events and engaged seconds per content type and UTC hour, emitted as hours close on the stream."""
+    paths, _ = _enrich_run(spark, data_dir, "hourly_by_type")
+    out = windowed.run_windowed(spark, paths.enriched, f"{paths.root}/windowed", "1 hour", "1 hour",
+                                lateness_seconds, "content_type")
+    return out.select("window_start", "content_type", "events", "engagement_seconds")
