@@ -132,7 +132,12 @@ def external_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export_dir = f"{paths.root}/export"
     state_jobs.run_export(spark, paths.enriched, export_dir)
     back = spark.read.json(export_dir)
-    return back.select("partition", "offset", "content_key", F.col("event_date").cast("date").alias("event_date"))
+    return back.select(
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("long").alias("offset"),
+        "content_key",
+        F.col("event_date").cast("date").alias("event_date"),
+    )
 
 
 def content_changelog_table(spark: SparkSession, data_dir: str) -> DataFrame:
