@@ -27,8 +27,12 @@ def keep_mask(micros: Iterable[int], retention_micros: int, last_kept: int | Non
     return flags, last_kept
 
 
-def bounded_dedup(rows: DataFrame, retention_seconds: int) -> DataFrame:
-    """Kept rows of ``(id, partition, offset, timestamp)`` under the retention rule."""
+def bounded_dedup(rows: DataFrame, retention_seconds: int, prior: DataFrame | None = None) -> DataFrame:
+    """Kept rows of ``(id, partition, offset, timestamp)`` under the retention rule.
+
+    ``prior`` optionally gives ``(id, last_kept)`` -- epoch microseconds of
+    the last record kept before these rows (from earlier micro-batches).
+    """
     retention = F.lit(retention_seconds * 1_000_000)
     msgs = rows.select(
         "id",
@@ -37,8 +41,12 @@ def bounded_dedup(rows: DataFrame, retention_seconds: int) -> DataFrame:
         ).alias("m"),
     )
     per_id = msgs.groupBy("id").agg(F.array_sort(F.collect_list("m")).alias("ms"))
+    if prior is not None:
+        per_id = per_id.join(prior.select("id", "last_kept"), "id", "left")
+    else:
+        per_id = per_id.withColumn("last_kept", F.lit(None).cast("long"))
     start = F.struct(
-        F.lit(None).cast("long").alias("last"),
+        F.col("last_kept").alias("last"),
         F.array().cast(per_id.schema["ms"].dataType).alias("kept"),
     )
 
@@ -48,5 +56,5 @@ def bounded_dedup(rows: DataFrame, retention_seconds: int) -> DataFrame:
 
     folded = per_id.select("id", F.aggregate("ms", start, step)["kept"].alias("kept"))
     return folded.select("id", F.explode("kept").alias("m")).select(
-        "id", "m.partition", "m.offset", "m.timestamp"
+        "id", "m.partition", "m.offset", "m.timestamp", F.col("m.t").alias("micros")
     )

@@ -14,9 +14,13 @@ from ..functions import json as J
 
 ENVELOPE_OPS = ["c", "u", "r", "d"]
 
+# The declared change envelope: row images stay schemaless (variants), the
+# operation is text and the capture time epoch milliseconds.
+ENVELOPE_SCHEMA = "before variant, after variant, op string, ts_ms bigint"
+
 
 def decode(msgs: DataFrame) -> DataFrame:
-    """Add the parsed value and the envelope's fields.
+    """Add the parsed value and the envelope's fields (:data:`ENVELOPE_SCHEMA`).
 
     Added columns: ``v`` (variant, NULL if the value is NULL or malformed),
     ``is_obj``, ``op``, ``after``, ``before``, ``ts_ms``, ``has_after``

@@ -197,3 +197,12 @@ def windowed_counts_by_type(spark: SparkSession, data_dir: str, lateness_seconds
     out = windowed.run_windowed(spark, paths.enriched, f"{paths.root}/windowed", "1 hour", "1 hour",
                                 lateness_seconds, "content_type")
     return out.select("window_start", "content_type", "events", "engagement_seconds")
+
+
+def stream_event_dedup(spark: SparkSession, data_dir: str, retention_seconds: int = 86_400) -> DataFrame:
+    """Engagement records on the stream with replays of an id within the retention dropped."""
+    from ..streaming import dedup
+
+    root = run_dir(spark, "event_dedup")
+    _, edir = stage_logs(spark, data_dir, root)
+    return dedup.run_dedup(spark, edir, root, retention_seconds)

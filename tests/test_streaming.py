@@ -117,3 +117,16 @@ def test_keyed_table_rewrite_of_a_batch_is_idempotent(spark):
     keyed_table.write_batch(df, root, 0)
     keyed_table.write_batch(df, root, 0)
     assert keyed_table.read_all(spark, root).count() == 2
+
+
+def test_dedup_across_many_batches_equals_batch_rule(spark, small_dir):
+    import datetime as dt
+
+    from changelens.streaming import dedup as stream_dedup
+
+    utc = dt.timezone.utc
+    root = run_dir(spark, "t_dedup")
+    cuts = [dt.datetime(2024, 5, d, tzinfo=utc) for d in (8, 15, 22, 26)]
+    _, edir = streams.stage_logs(spark, small_dir, root, cuts)
+    got = stream_dedup.run_dedup(spark, edir, root, 86_400, max_files_per_trigger=2)
+    same(got, stream_path.stream_event_dedup(spark, small_dir))
