@@ -27,7 +27,8 @@ le AS (
          coalesce(CASE WHEN json_type(j, '$.after.id') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'$.after.id' AS BIGINT) END, 0) AS engagement_id,
          lower(j->>'$.after.content_id') AS content_id,
          coalesce(CASE WHEN json_type(j, '$.after.duration_ms') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'$.after.duration_ms' AS BIGINT) END, 0) AS duration_ms,
-         coalesce(j->>'$.after.event_type', '') AS event_type
+         coalesce(j->>'$.after.event_type', '') AS event_type,
+         coalesce(j->>'$.after.event_ts', '') AS event_ts
   FROM msgs WHERE topic = 'pg.public.engagement_events' AND j IS NOT NULL
     AND json_type(j, '$.after') = 'OBJECT'
     AND json_type(j, '$.after.content_id') = 'VARCHAR' AND regexp_matches(j->>'$.after.content_id', {_UUID})
@@ -51,3 +52,68 @@ WITH {SERVING_DOCS_CTE}
 SELECT content_type, count(*) AS total_events, CAST(sum(engagement_seconds) AS DOUBLE) AS total_engagement_seconds
 FROM docs GROUP BY content_type ORDER BY total_engagement_seconds DESC, content_type
 """
+
+_MSGS_ONE = """
+m AS (
+  SELECT topic, partition, "offset", timestamp, value,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j
+  FROM (SELECT DISTINCT * FROM {table}))"""
+
+
+
+def _int(f: str, t: str) -> str:
+    return f"CASE WHEN json_type(j, '$.after.{f}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.after.{f}' AS {t}) END"
+
+
+def _uuid_ok(f: str) -> str:
+    return f"(json_type(j, '$.after.{f}') = 'VARCHAR' AND regexp_matches(j->>'$.after.{f}', {_UUID}))"
+
+
+LAND_CONTENT_CHANGES_SQL = f"""
+WITH {_MSGS_ONE.format(table="content_topic")}
+SELECT partition, "offset", lower(j->>'$.after.id') AS id,
+       coalesce(j->>'$.after.slug', '') AS slug, coalesce(j->>'$.after.title', '') AS title,
+       coalesce(j->>'$.after.content_type', '') AS content_type,
+       coalesce({_int("length_seconds", "INTEGER")}, 0) AS length_seconds,
+       coalesce(j->>'$.after.publish_ts', '') AS publish_ts,
+       coalesce(j->>'$.op', '') AS op,
+       to_timestamp(coalesce(CASE WHEN json_type(j, '$.ts_ms') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'$.ts_ms' AS BIGINT) END, 0) // 1000) AS ingest_from_kafka_ts
+FROM m WHERE j IS NOT NULL AND json_type(j, '$.after') = 'OBJECT' AND {_uuid_ok("id")}
+"""
+
+LAND_ENGAGEMENT_CHANGES_SQL = f"""
+WITH {_MSGS_ONE.format(table="engagement_topic")}
+SELECT partition, "offset",
+       coalesce({_int("id", "BIGINT")}, 0) AS id,
+       lower(j->>'$.after.content_id') AS content_id, lower(j->>'$.after.user_id') AS user_id,
+       coalesce(j->>'$.after.event_type', '') AS event_type, coalesce(j->>'$.after.event_ts', '') AS event_ts,
+       coalesce({_int("duration_ms", "BIGINT")}, 0) AS duration_ms,
+       coalesce(j->>'$.after.device', '') AS device, coalesce(j->>'$.after.raw_payload', '') AS raw_payload,
+       coalesce(j->>'$.op', '') AS op,
+       to_timestamp(coalesce(CASE WHEN json_type(j, '$.ts_ms') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'$.ts_ms' AS BIGINT) END, 0) // 1000) AS ingest_from_kafka_ts
+FROM m WHERE j IS NOT NULL AND json_type(j, '$.after') = 'OBJECT'
+  AND {_uuid_ok("content_id")} AND {_uuid_ok("user_id")}
+"""
+
+WAREHOUSE_REJECTS_SQL = f"""
+WITH {_MSGS_ONE.format(table="(SELECT * FROM content_topic UNION ALL SELECT * FROM engagement_topic)")},
+r AS (
+  SELECT topic, partition, "offset",
+         CASE WHEN value IS NULL THEN 'null_value'
+              WHEN j IS NULL THEN 'malformed'
+              WHEN coalesce(json_type(j, '$.after'), 'NULL') <> 'OBJECT' THEN 'no_image'
+              WHEN topic = 'pg.public.content' AND NOT coalesce({_uuid_ok("id")}, false) THEN 'bad_id'
+              WHEN topic <> 'pg.public.content' AND NOT coalesce({_uuid_ok("content_id")}, false) THEN 'bad_content_id'
+              WHEN topic <> 'pg.public.content' AND NOT coalesce({_uuid_ok("user_id")}, false) THEN 'bad_user_id'
+         END AS reason
+  FROM m)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+SERVING_UPSERT_SQL = f"""
+WITH {SERVING_DOCS_CTE}
+SELECT 'ch.public.content_engagement_transformed:' || CAST(engagement_id AS VARCHAR) AS doc_key,
+       content_type, event_type, event_ts, CAST(engagement_seconds AS DOUBLE) AS engagement_seconds,
+       CAST(duration_ms AS DOUBLE) AS duration_ms
+FROM docs
+"""
