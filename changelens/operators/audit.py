@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions import time as T
+from ..sources.tables import distinct_narrowed
 from . import messages
 
 
@@ -30,41 +31,60 @@ def op_class() -> F.Column:
     )
 
 
-def change_volume(msgs: DataFrame) -> DataFrame:
-    d = messages.decode(msgs)
-    return d.groupBy(
-        "topic", T.utc_date("timestamp").alias("capture_date"), op_class().alias("op_class")
-    ).agg(F.count(F.lit(1)).alias("messages"))
+def change_volume(log: DataFrame) -> DataFrame:
+    """Messages per topic, capture day and operation class; ``log`` may hold redelivered copies."""
+    d = distinct_narrowed(
+        log,
+        lambda df: messages.decode(df).select(
+            "topic", "partition", "offset", T.utc_date("timestamp").alias("capture_date"),
+            op_class().alias("op_class"),
+        ),
+    )
+    return d.groupBy("topic", "capture_date", "op_class").agg(F.count(F.lit(1)).alias("messages"))
+
 
+def lag_monitor(log: DataFrame) -> DataFrame:
+    """Per UTC minute of arrival: messages, envelopes and capture-to-broker delivery times.
 
-def lag_monitor(msgs: DataFrame) -> DataFrame:
-    """Per UTC minute of arrival: messages, envelopes and capture-to-broker delivery times."""
-    d = messages.decode(msgs)
-    ts_ms = F.when(F.col("is_obj") & J.is_number(J.field("v", "$.ts_ms")),
-                   F.try_variant_get(J.field("v", "$.ts_ms"), "$", "double"))
-    delivery = F.unix_millis("timestamp").cast("double") - ts_ms
+    ``log`` may hold redelivered copies; they count once.
+    """
+    def narrow(df: DataFrame) -> DataFrame:
+        d = messages.decode(df)
+        ts_ms = F.when(F.col("is_obj") & J.is_number(J.field("v", "$.ts_ms")),
+                       F.try_variant_get(J.field("v", "$.ts_ms"), "$", "double"))
+        return d.select("topic", "partition", "offset", "timestamp",
+                        (F.unix_millis("timestamp").cast("double") - ts_ms).alias("delivery"))
+
+    d = distinct_narrowed(log, narrow)
     return d.groupBy(T.floor_micros("timestamp", T.MICROS_PER_MINUTE).alias("minute")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count(ts_ms).alias("envelopes"),
-        F.max(delivery).cast("long").alias("max_delivery_ms"),
-        F.avg(delivery).alias("avg_delivery_ms"),
+        F.count("delivery").alias("envelopes"),
+        F.max("delivery").cast("long").alias("max_delivery_ms"),
+        F.avg("delivery").alias("avg_delivery_ms"),
     )
 
 
 _INSERT_FIELDS = "op string, ts_ms long, after struct<event_ts string>"
 
 
-def inserted_events(msgs: DataFrame) -> DataFrame:
-    """Insert envelopes (op 'c') with their parsed ``event_ts`` and capture time.
+def inserted_events(log: DataFrame) -> DataFrame:
+    """Distinct insert envelopes (op 'c') with their parsed ``event_ts`` and capture time.
 
     Only three fields are needed, so the value is read with a narrow declared
-    schema instead of being parsed whole; non-objects and malformed values
-    yield no ``op`` and drop out.
+    schema instead of being parsed whole, before redelivered copies are
+    dropped; non-objects and malformed values yield no ``op`` and drop out.
     """
-    d = msgs.withColumn("_e", F.from_json("value", _INSERT_FIELDS)).filter(F.col("_e.op") == "c")
-    return d.withColumn("event_time", T.parse_iso_utc(F.col("_e.after.event_ts"))).withColumn(
-        "capture_time", F.timestamp_millis(F.col("_e.ts_ms"))
-    )
+    def narrow(df: DataFrame) -> DataFrame:
+        e = F.from_json("value", _INSERT_FIELDS)
+        return df.select("topic", "partition", "offset", "timestamp", e.alias("_e")).filter(
+            F.col("_e.op") == "c"
+        ).select(
+            "topic", "partition", "offset", "timestamp",
+            T.parse_iso_utc(F.col("_e.after.event_ts")).alias("event_time"),
+            F.timestamp_millis(F.col("_e.ts_ms")).alias("capture_time"),
+        )
+
+    return distinct_narrowed(log, narrow)
 
 
 def capture_lags(msgs: DataFrame) -> DataFrame:
@@ -91,13 +111,17 @@ def late_events(msgs: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame
     )
 
 
-def events_before_content(event_msgs: DataFrame, content_msgs: DataFrame) -> DataFrame:
-    d = messages.decode(event_msgs).filter(messages.is_envelope() & (F.col("op") == "c"))
-    ev = d.select(
-        J.as_integer(J.field("after", "$.id")).alias("id"),
-        J.as_text(J.field("after", "$.content_id")).alias("content_id"),
-        F.col("timestamp").alias("event_time"),
-    ).filter(F.col("content_id").isNotNull())
+def events_before_content(event_log: DataFrame, content_msgs: DataFrame) -> DataFrame:
+    def narrow(df: DataFrame) -> DataFrame:
+        d = messages.decode(df).filter(messages.is_envelope() & (F.col("op") == "c"))
+        return d.select(
+            "topic", "partition", "offset",
+            J.as_integer(J.field("after", "$.id")).alias("id"),
+            J.as_text(J.field("after", "$.content_id")).alias("content_id"),
+            F.col("timestamp").alias("event_time"),
+        ).filter(F.col("content_id").isNotNull())
+
+    ev = distinct_narrowed(event_log, narrow)
     first = (
         content_msgs.select(J.key_id("key").alias("_cid"), "timestamp")
         .groupBy("_cid").agg(F.min("timestamp").alias("first_seen"))

@@ -27,7 +27,7 @@ def _sum_seconds() -> F.Column:
 
 def with_items(events: DataFrame, snapshots: DataFrame, cols: list[str]) -> DataFrame:
     """Left-join each event to its item's ``cols`` (prefixed ``item_``)."""
-    items = latest_snapshot_items(snapshots).select(
+    items = latest_snapshot_items(snapshots, cols).select(
         F.col("id").alias("_item_id"), *[F.col(c).alias(f"item_{c}") for c in cols]
     )
     return events.join(items, F.col("content_id") == F.col("_item_id"), "left").drop("_item_id")
@@ -99,7 +99,7 @@ def distinct_users_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame
 
 
 def time_to_first(events: DataFrame, snapshots: DataFrame) -> DataFrame:
-    items = latest_snapshot_items(snapshots).select("id", "publish_ts")
+    items = latest_snapshot_items(snapshots, ["publish_ts"]).select("id", "publish_ts")
     first = (
         events.filter(F.col("content_id").isNotNull())
         .groupBy("content_id")

@@ -35,7 +35,9 @@ def _violations(df: DataFrame, table: str, row_ref: F.Column, rules: list[tuple[
 
 
 def check_constraints(content: DataFrame, events: DataFrame, signals: DataFrame) -> DataFrame:
-    c = content.dropDuplicates()
+    # Identical input rows give identical violation rows, so duplicates are
+    # removed from the (small) violations instead of shuffling whole rows.
+    c = content
     content_v = _violations(
         c, "content_snapshots",
         F.concat_ws(" ", F.col("id"), F.date_format("snapshot_date", "yyyy-MM-dd")),
@@ -47,7 +49,7 @@ def check_constraints(content: DataFrame, events: DataFrame, signals: DataFrame)
             ("content_type", "allowed_values", ~C.null_or_in("content_type", C.CONTENT_TYPES)),
         ],
     )
-    e = events.dropDuplicates()
+    e = events
     event_v = _violations(
         e, "engagement_source", F.col("id").cast("string"),
         [
@@ -57,7 +59,7 @@ def check_constraints(content: DataFrame, events: DataFrame, signals: DataFrame)
             ("event_type", "allowed_values", ~C.null_or_in("event_type", C.EVENT_TYPES)),
         ],
     )
-    s = signals.dropDuplicates()
+    s = signals
     signal_v = _violations(
         s, "snapshot_signals", F.col("id"),
         [
@@ -66,7 +68,7 @@ def check_constraints(content: DataFrame, events: DataFrame, signals: DataFrame)
             ("type", "max_length", F.length("type") > 255),
         ],
     )
-    return content_v.unionByName(event_v).unionByName(signal_v)
+    return content_v.unionByName(event_v).unionByName(signal_v).distinct()
 
 
 def foreign_key_violations(events: DataFrame, content: DataFrame) -> DataFrame:

@@ -16,17 +16,17 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per topic, capture day and operation class (including non-envelopes)."""
-    return audit.change_volume(distinct_messages(both_logs(spark, data_dir)))
+    return audit.change_volume(both_logs(spark, data_dir))
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute: arriving engagement messages and capture-to-broker delivery time."""
-    return audit.lag_monitor(distinct_messages(engagement_log(spark, data_dir)))
+    return audit.lag_monitor(engagement_log(spark, data_dir))
 
 
 def late_event_report(spark: SparkSession, data_dir: str, threshold_seconds: float = 3600.0) -> DataFrame:
     """Per event day: inserts captured more than the threshold after they happened."""
-    return audit.late_events(distinct_messages(engagement_log(spark, data_dir)), threshold_seconds)
+    return audit.late_events(engagement_log(spark, data_dir), threshold_seconds)
 
 
 _PERCENTILES = {"p50": 0.50, "p95": 0.95, "p99": 0.99}
@@ -34,7 +34,7 @@ _PERCENTILES = {"p50": 0.50, "p95": 0.95, "p99": 0.99}
 
 def capture_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily nearest-rank percentiles of the delay from user action to topic."""
-    lags = audit.capture_lags(distinct_messages(engagement_log(spark, data_dir)))
+    lags = audit.capture_lags(engagement_log(spark, data_dir))
     counts = lags.groupBy("capture_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.max("lag_seconds").alias("max_lag"),
@@ -48,7 +48,7 @@ def capture_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_lag_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate daily lag percentiles (rank error at most 1/accuracy of the day's count)."""
-    lags = audit.capture_lags(distinct_messages(engagement_log(spark, data_dir)))
+    lags = audit.capture_lags(engagement_log(spark, data_dir))
     g = lags.groupBy("capture_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.percentile_approx("lag_seconds", list(_PERCENTILES.values()), accuracy).alias("q"),
@@ -64,7 +64,7 @@ def capture_lag_percentiles_approx(spark: SparkSession, data_dir: str, accuracy:
 def events_before_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert messages that reached the topic before any message of their content item."""
     return audit.events_before_content(
-        distinct_messages(engagement_log(spark, data_dir)), content_log(spark, data_dir)
+        engagement_log(spark, data_dir), content_log(spark, data_dir)
     )
 
 

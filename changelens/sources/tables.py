@@ -28,6 +28,17 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(MESSAGE_ID)
 
 
+def distinct_narrowed(log: DataFrame, narrow) -> DataFrame:
+    """``narrow(log)`` with one row per message.
+
+    Copies of a message are identical, so a per-row projection of them is
+    identical too; projecting first means the de-duplicating shuffle carries
+    only the narrow columns, not whole message values.  ``narrow`` must keep
+    ``topic``, ``partition`` and ``offset``.
+    """
+    return narrow(log).dropDuplicates(MESSAGE_ID)
+
+
 def content_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "content_topic")
 
@@ -40,14 +51,14 @@ def both_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_log(spark, data_dir).unionByName(engagement_log(spark, data_dir))
 
 
-def latest_snapshot_items(snapshots: DataFrame) -> DataFrame:
-    """Per content id, its row from the latest ``snapshot_date`` that holds it.
+def latest_snapshot_items(snapshots: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per content id, its row (``columns`` of it) from the latest ``snapshot_date`` holding it.
 
     Rows repeated within one extract are identical, so the pick is exact.
     Aggregating with ``max_by`` is a partial aggregate: no key can pile up in
-    one task.
+    one task.  Only the requested columns travel through the shuffle.
     """
-    cols = [c for c in snapshots.columns if c != "id"]
+    cols = [c for c in (columns or snapshots.columns) if c not in ("id", "snapshot_date")]
     return (
         snapshots.groupBy("id")
         .agg(F.max_by(F.struct(*cols), F.col("snapshot_date")).alias("r"))
