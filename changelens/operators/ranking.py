@@ -31,18 +31,14 @@ def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column]
 
 
 def all_time(events: DataFrame, k: int = 10) -> DataFrame:
-    total = events.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    total = events.agg(F.count(F.lit(1))).scalar()
     per = (
         events.filter(F.col("content_id").isNotNull())
         .groupBy("content_id")
         .agg(F.count(F.lit(1)).alias("events"))
     )
     top = top_k(per, k, [F.col("events").desc(), F.col("content_id").asc()])
-    # One total row, attached through a constant key.
-    out = top.withColumn("_one", F.lit(1)).join(total, "_one")
-    return out.select(
-        "rank", "content_id", "events", (F.col("events") / F.col("_total").cast("double")).alias("share")
-    )
+    return top.select("rank", "content_id", "events", (F.col("events") / total.cast("double")).alias("share"))
 
 
 def latest_per_event(rows: DataFrame, order: list[str]) -> DataFrame:

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 _SUMMARY_SCHEMA = "key string, cnt long, floor long, part_rows long, is_total boolean"
 
 
@@ -57,20 +59,18 @@ def heavy_hitters(df: DataFrame, key: str, report_share: float = 0.01, capacity:
     summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
         _summaries(capacity), _SUMMARY_SCHEMA
     )
-    totals = summaries.filter("is_total").agg(
-        F.sum("part_rows").alias("n"), F.sum("floor").alias("slack")
-    ).withColumn("_one", F.lit(1))
+    # The summaries hold at most capacity + 1 rows per task; checkpointing
+    # them (to the shared checkpoint folder) lets the totals and the per-key
+    # sums read one materialized copy instead of rescanning the input.
+    shared_dir(df.sparkSession)
+    summaries = summaries.checkpoint(eager=True)
+    totals = summaries.filter("is_total")
+    n = totals.agg(F.sum("part_rows")).scalar()
+    slack = totals.agg(F.sum("floor")).scalar()
     per_key = (
         summaries.filter(~F.col("is_total"))
         .groupBy("key")
         .agg(F.sum(F.col("cnt") - F.col("floor")).alias("over_floor"))
     )
-    # The totals are one row; joining on a constant attaches them to every key.
-    est = per_key.withColumn("_one", F.lit(1)).join(totals, "_one").select(
-        F.col("key").alias(key),
-        (F.col("over_floor") + F.col("slack")).alias("estimated_events"),
-        "n",
-    )
-    return est.filter(F.col("estimated_events") >= F.lit(report_share) * F.col("n")).select(
-        key, "estimated_events"
-    )
+    est = per_key.select(F.col("key").alias(key), (F.col("over_floor") + slack).alias("estimated_events"))
+    return est.filter(F.col("estimated_events") >= F.lit(report_share) * n)

@@ -27,6 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
         path = tempfile.mkdtemp(prefix="changelens-")
         log.warning("%s is unset; using %s for this session", CHECKPOINT_CONF, path)
         spark.conf.set(CHECKPOINT_CONF, path)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
