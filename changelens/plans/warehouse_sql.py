@@ -117,3 +117,60 @@ SELECT 'ch.public.content_engagement_transformed:' || CAST(engagement_id AS VARC
        CAST(duration_ms AS DOUBLE) AS duration_ms
 FROM docs
 """
+
+WAREHOUSE_TRANSFORM_SQL = f"""
+WITH {_MSGS_ONE.format(table="content_topic")},
+lc AS (
+  SELECT lower(j->>'$.after.id') AS id, coalesce(j->>'$.after.content_type', '') AS content_type,
+         coalesce({_int("length_seconds", "INTEGER")}, 0) AS length_seconds
+  FROM m WHERE j IS NOT NULL AND json_type(j, '$.after') = 'OBJECT' AND {_uuid_ok("id")}),
+em AS (
+  SELECT CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j
+  FROM (SELECT DISTINCT * FROM engagement_topic)),
+le AS (
+  SELECT coalesce({_int("id", "BIGINT")}, 0) AS engagement_id,
+         lower(j->>'$.after.content_id') AS content_id, lower(j->>'$.after.user_id') AS user_id,
+         coalesce(j->>'$.after.event_type', '') AS event_type, coalesce(j->>'$.after.event_ts', '') AS event_ts,
+         coalesce({_int("duration_ms", "BIGINT")}, 0) AS duration_ms,
+         coalesce(j->>'$.after.device', '') AS device, coalesce(j->>'$.after.raw_payload', '') AS raw_payload,
+         to_timestamp(coalesce(CASE WHEN json_type(j, '$.ts_ms') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'$.ts_ms' AS BIGINT) END, 0) // 1000) AS ingest_from_kafka_ts
+  FROM em WHERE j IS NOT NULL AND json_type(j, '$.after') = 'OBJECT'
+    AND {_uuid_ok("content_id")} AND {_uuid_ok("user_id")})
+SELECT le.engagement_id, le.user_id, le.event_type, le.event_ts, le.duration_ms, le.device, le.raw_payload,
+       CASE WHEN lc.id IS NULL THEN '' ELSE lc.content_type END AS content_type,
+       CAST(CASE WHEN lc.id IS NULL THEN 0 ELSE lc.length_seconds END AS BIGINT) AS length_seconds,
+       CAST(trunc(le.duration_ms / 1000.0) AS BIGINT) AS engagement_seconds,
+       CASE WHEN lc.id IS NULL THEN NULL
+            WHEN lc.length_seconds = 0 THEN CASE WHEN le.duration_ms > 0 THEN 'inf'::FLOAT
+                                                 WHEN le.duration_ms < 0 THEN '-inf'::FLOAT ELSE 'nan'::FLOAT END
+            ELSE CAST(round_even(CAST(le.duration_ms AS DOUBLE) / 1000.0 / lc.length_seconds * 100, 0) / 100 AS FLOAT)
+       END AS engagement_ratio,
+       le.ingest_from_kafka_ts,
+       TIMESTAMPTZ '2024-06-05 00:00:00+00' AS transform_ts,
+       CAST(trunc((epoch_us(TIMESTAMPTZ '2024-06-05 00:00:00+00') - epoch_us(le.ingest_from_kafka_ts)) / 1e6) AS BIGINT) AS ts_diff
+FROM le LEFT JOIN lc ON le.content_id = lc.id
+"""
+
+SERVING_SCAN_SQL = SERVING_UPSERT_SQL
+
+UNMATCHED_EVENTS_REPAIRED_SQL = f"""
+WITH {_MSGS_ONE.format(table="content_topic")},
+lc AS (SELECT lower(j->>'$.after.id') AS id, timestamp FROM m
+       WHERE j IS NOT NULL AND json_type(j, '$.after') = 'OBJECT' AND {_uuid_ok("id")}),
+first_ct AS (SELECT id, min(timestamp) AS t FROM lc GROUP BY id),
+em AS (
+  SELECT partition, "offset", timestamp,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j
+  FROM (SELECT DISTINCT * FROM engagement_topic)),
+le AS (
+  SELECT partition, "offset", timestamp, coalesce({_int("id", "BIGINT")}, 0) AS id,
+         lower(j->>'$.after.content_id') AS content_id
+  FROM em WHERE j IS NOT NULL AND json_type(j, '$.after') = 'OBJECT'
+    AND {_uuid_ok("content_id")} AND {_uuid_ok("user_id")}),
+marked AS (SELECT le.*, (f.t IS NULL OR f.t > le.timestamp) AS unmatched
+           FROM le LEFT JOIN first_ct f ON le.content_id = f.id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp, "offset", partition) AS rn FROM marked)
+SELECT r.id, r.content_id, r.timestamp AS first_time,
+       (SELECT min(x.timestamp) FROM marked x WHERE x.id = r.id AND NOT x.unmatched) AS repaired_time
+FROM ranked r WHERE r.rn = 1 AND r.unmatched
+"""
