@@ -122,3 +122,95 @@ ENGAGEMENT_PCT_HISTOGRAM_SQL = f"""
 SELECT content_type, CAST(floor(engagement_pct / 10) * 10 AS INTEGER) AS bucket, count(*) AS rows
 FROM enriched WHERE engagement_pct IS NOT NULL GROUP BY 1, 2
 """
+
+RESUME_AFTER_STOP_SQL = f"""
+{_ENRICHED}
+SELECT partition, "offset", content_key FROM enriched
+"""
+
+EXTERNAL_EXPORT_SQL = f"""
+{_ENRICHED}
+SELECT partition, "offset", content_key, CAST(timezone('UTC', TRY_CAST(event_ts AS TIMESTAMPTZ)) AS DATE) AS event_date
+FROM enriched
+"""
+
+STREAM_STAGE_COUNTS_SQL = f"""
+{_ENRICHED}
+SELECT 'events_read' AS stage, (SELECT count(*) FROM (SELECT DISTINCT partition, "offset" FROM engagement_topic)) AS rows
+UNION ALL SELECT 'content_read', (SELECT count(*) FROM (SELECT DISTINCT partition, "offset" FROM content_topic))
+UNION ALL SELECT 'enriched', (SELECT count(*) FROM enriched)
+"""
+
+_HISTORY = f"""
+WITH {_RECORDS}, {_CONTENT_STATES},
+r2 AS (SELECT *, CAST(epoch_us(TRY_CAST(event_ts AS TIMESTAMPTZ)) AS HUGEINT) * 100000000 + 99999999 AS ord FROM recs),
+c2 AS (SELECT *, CAST(coalesce(ts_ms * 1000, -62135596800000000) AS HUGEINT) * 100000000 + "offset" * 10 + partition AS ord FROM cs),
+hist AS (
+  SELECT r2.partition, r2."offset", r2.content_key, r2.duration_ms,
+         CASE WHEN NOT c2.deleted THEN c2.content_type END AS content_type,
+         CASE WHEN NOT c2.deleted THEN c2.length_seconds END AS length_seconds
+  FROM r2 ASOF LEFT JOIN c2 ON r2.content_key = c2.id AND r2.ord >= c2.ord)"""
+
+ASOF_ENRICH_HISTORY_SQL = f"""
+{_HISTORY}
+SELECT partition, "offset", content_key, content_type, length_seconds, {_PCT.format(n="length_seconds")} AS engagement_pct
+FROM hist
+"""
+
+CONTENT_TYPE_DRIFT_SQL = f"""
+{_HISTORY},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, "offset" DESC, partition DESC) AS rn
+                          FROM cs) WHERE rn = 1 AND NOT deleted)
+SELECT h.partition, h."offset", h.content_key, h.content_type AS type_at_event, l.content_type AS type_now
+FROM hist h LEFT JOIN latest l ON h.content_key = l.id
+WHERE h.content_type IS DISTINCT FROM l.content_type
+"""
+
+TOP_CONTENT_RECENT_SQL = f"""
+{_ENRICHED},
+one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS rn
+                 FROM enriched WHERE id IS NOT NULL) WHERE rn = 1
+  UNION ALL BY NAME SELECT *, 1 AS rn FROM enriched WHERE id IS NULL),
+hit AS (SELECT * FROM one WHERE TRY_CAST(event_ts AS TIMESTAMPTZ) > TIMESTAMPTZ '2024-05-31 23:50:00+00'
+                           AND TRY_CAST(event_ts AS TIMESTAMPTZ) <= TIMESTAMPTZ '2024-06-01 00:00:00+00'),
+g AS (SELECT content_key AS group_value, count(*) AS events,
+             CAST(sum(CAST(coalesce(engagement_seconds, 0) AS DECIMAL(30, 6))) AS DOUBLE) AS engagement_seconds
+      FROM hit GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY engagement_seconds DESC, events DESC, group_value ASC NULLS LAST) AS INTEGER) AS rank,
+       group_value, events, engagement_seconds
+FROM g ORDER BY rank LIMIT 10
+"""
+
+
+def _windowed(span_minutes: int, slide_minutes: int, lateness_seconds: int, group: str) -> str:
+    windows = span_minutes // slide_minutes
+    return f"""
+{_ENRICHED},
+placed AS (
+  SELECT e.*, epoch_us(TRY_CAST(event_ts AS TIMESTAMPTZ)) AS et FROM enriched e
+  WHERE TRY_CAST(event_ts AS TIMESTAMPTZ) IS NOT NULL),
+win AS (
+  SELECT p.*, (p.et // {slide_minutes * 60_000_000} - k) * {slide_minutes * 60_000_000} AS ws
+  FROM placed p, unnest(range(0, {windows})) AS t(k)),
+ontime AS (SELECT * FROM win WHERE epoch_us(timestamp) <= ws + {span_minutes * 60_000_000} + {lateness_seconds * 1_000_000}),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ws, id ORDER BY timestamp, partition, "offset") AS rn
+                 FROM ontime WHERE id IS NOT NULL) WHERE rn = 1
+  UNION ALL BY NAME SELECT *, 1 AS rn FROM ontime WHERE id IS NULL),
+totals AS (
+  SELECT to_timestamp(ws / 1e6) AS window_start, to_timestamp((ws + {span_minutes * 60_000_000}) / 1e6) AS window_end,
+         {group}, count(*) AS events,
+         CAST(sum(CAST(coalesce(engagement_seconds, 0) AS DECIMAL(30, 6))) AS DOUBLE) AS engagement_seconds
+  FROM firsts GROUP BY ws, {group})"""
+
+
+TOP_CONTENT_WINDOWED_SQL = _windowed(10, 1, 600, "content_key") + """
+SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, content_key, events, engagement_seconds FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY engagement_seconds DESC, events DESC, content_key) AS rank
+  FROM totals) WHERE rank <= 3
+"""
+
+WINDOWED_COUNTS_BY_TYPE_SQL = _windowed(60, 60, 7200, "content_type") + """
+SELECT window_start, content_type, events, engagement_seconds FROM totals
+"""
