@@ -60,3 +60,29 @@ SELECT CAST(timezone('UTC', e.event_ts) AS DATE) AS event_date,
                         AND e.device NOT IN ('ios', 'android', 'web-safari', 'web-chrome')) AS bad_device
 FROM engagement_source e LEFT JOIN ids ON e.content_id = ids.id GROUP BY 1
 """
+
+CATALOG_CHANGE_SUMMARY_SQL = """
+WITH o AS (SELECT DISTINCT ON (id) * FROM content_snapshots WHERE snapshot_date = DATE '2024-05-01'),
+n AS (SELECT DISTINCT ON (id) * FROM content_snapshots WHERE snapshot_date = DATE '2024-06-01'),
+j AS (
+  SELECT CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd'
+              WHEN o.slug IS DISTINCT FROM n.slug OR o.title IS DISTINCT FROM n.title
+                OR o.content_type IS DISTINCT FROM n.content_type OR o.length_seconds IS DISTINCT FROM n.length_seconds
+                OR o.publish_ts IS DISTINCT FROM n.publish_ts THEN 'u' END AS op,
+         o.content_type AS ot, n.content_type AS nt
+  FROM o FULL OUTER JOIN n ON o.id = n.id)
+SELECT CASE WHEN op = 'd' THEN ot ELSE nt END AS content_type,
+       count(*) FILTER (WHERE op = 'c') AS created, count(*) FILTER (WHERE op = 'u') AS updated,
+       count(*) FILTER (WHERE op = 'd') AS deleted,
+       count(*) FILTER (WHERE op = 'u' AND ot IS DISTINCT FROM nt) AS type_changed
+FROM j WHERE op IS NOT NULL GROUP BY 1
+"""
+
+TABLE_APPEND_SQL = f"""
+SELECT * FROM engagement_source e
+WHERE event_ts IS NOT NULL
+  AND (content_id IS NULL OR regexp_matches(content_id, {_UUID}))
+  AND (user_id IS NULL OR regexp_matches(user_id, {_UUID}))
+  AND (event_type IS NULL OR event_type IN ('play', 'pause', 'finish', 'click'))
+  AND (content_id IS NULL OR content_id IN (SELECT id FROM content_snapshots))
+"""

@@ -214,3 +214,88 @@ SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, content_key, eve
 WINDOWED_COUNTS_BY_TYPE_SQL = _windowed(60, 60, 7200, "content_type") + """
 SELECT window_start, content_type, events, engagement_seconds FROM totals
 """
+
+EVENT_CORRECTIONS_AUDIT_SQL = """
+WITH m AS (SELECT DISTINCT * FROM engagement_topic),
+p AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j FROM m),
+e AS (SELECT *, j->>'$.op' AS op FROM p WHERE j IS NOT NULL AND j->>'$.op' IN ('c', 'u', 'r', 'd')),
+ids AS (
+  SELECT timestamp, "offset", partition, op,
+         CASE WHEN op = 'd'
+              THEN CASE WHEN json_type(j, '$.before.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.before.id' AS BIGINT) END
+              ELSE CASE WHEN json_type(j, '$.after.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.after.id' AS BIGINT) END
+         END AS id,
+         coalesce(json_type(j, '$.after') = 'OBJECT', false) AS has_after,
+         CASE WHEN json_type(j, '$.after.duration_ms') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.after.duration_ms' AS BIGINT) END AS dur,
+         j->>'$.after.event_type' AS et
+  FROM e),
+g AS (
+  SELECT id, list(op ORDER BY timestamp, "offset", partition) AS ops,
+         list(dur ORDER BY timestamp, "offset", partition) FILTER (WHERE has_after) AS durs,
+         list(et ORDER BY timestamp, "offset", partition) FILTER (WHERE has_after) AS ets
+  FROM ids WHERE id IS NOT NULL GROUP BY id)
+SELECT id, ops, durs[1] AS first_duration_ms, durs[-1] AS last_duration_ms,
+       ets[1] AS first_event_type, ets[-1] AS last_event_type, ops[-1] = 'd' AS deleted
+FROM g WHERE list_contains(ops, 'u') OR list_contains(ops, 'd')
+"""
+
+ENGAGEMENT_LOG_RECONCILIATION_SQL = f"""
+WITH l AS ({ENGAGEMENT_TABLE_MERGE_SQL}),
+j AS (SELECT l.id AS lid, s.id AS sid, l.*, s.content_id AS s_content_id, s.user_id AS s_user_id, s.event_type AS s_event_type,
+             s.event_ts AS s_event_ts, s.duration_ms AS s_duration_ms, s.device AS s_device, s.raw_payload AS s_raw_payload
+      FROM l FULL OUTER JOIN engagement_source s ON l.id = s.id),
+d AS (
+  SELECT coalesce(lid, sid) AS id, lid, sid,
+         list_filter([
+           CASE WHEN content_id IS DISTINCT FROM s_content_id THEN 'content_id' END,
+           CASE WHEN user_id IS DISTINCT FROM s_user_id THEN 'user_id' END,
+           CASE WHEN event_type IS DISTINCT FROM s_event_type THEN 'event_type' END,
+           CASE WHEN event_ts IS DISTINCT FROM s_event_ts THEN 'event_ts' END,
+           CASE WHEN duration_ms IS DISTINCT FROM s_duration_ms THEN 'duration_ms' END,
+           CASE WHEN device IS DISTINCT FROM s_device THEN 'device' END,
+           CASE WHEN raw_payload IS DISTINCT FROM s_raw_payload THEN 'raw_payload' END], lambda x: x IS NOT NULL) AS diffs
+  FROM j)
+SELECT id, CASE WHEN sid IS NULL THEN 'only_in_log' WHEN lid IS NULL THEN 'only_in_source' ELSE 'different' END AS status,
+       CASE WHEN sid IS NOT NULL AND lid IS NOT NULL THEN diffs ELSE []::VARCHAR[] END AS diff_columns
+FROM d WHERE sid IS NULL OR lid IS NULL OR len(diffs) > 0
+"""
+
+CONTENT_LOG_RECONCILIATION_SQL = f"""
+WITH l AS ({CONTENT_CHANGELOG_TABLE_SQL}),
+r AS (SELECT DISTINCT ON (id) * FROM content_snapshots WHERE snapshot_date = DATE '2024-06-01'),
+j AS (SELECT l.id AS lid, r.id AS rid, l.slug AS ls, r.slug AS rs, l.title AS lt, r.title AS rt,
+             l.content_type AS lc, r.content_type AS rc, l.length_seconds AS ll, r.length_seconds AS rl,
+             TRY_CAST(l.publish_ts AS TIMESTAMPTZ) AS lp, r.publish_ts AS rp
+      FROM l FULL OUTER JOIN r ON l.id = r.id),
+d AS (
+  SELECT coalesce(lid, rid) AS id, lid, rid,
+         list_filter([
+           CASE WHEN ls IS DISTINCT FROM rs THEN 'slug' END,
+           CASE WHEN lt IS DISTINCT FROM rt THEN 'title' END,
+           CASE WHEN lc IS DISTINCT FROM rc THEN 'content_type' END,
+           CASE WHEN ll IS DISTINCT FROM rl THEN 'length_seconds' END,
+           CASE WHEN lp IS DISTINCT FROM rp THEN 'publish_ts' END], lambda x: x IS NOT NULL) AS diffs
+  FROM j)
+SELECT id, CASE WHEN rid IS NULL THEN 'only_in_log' WHEN lid IS NULL THEN 'only_in_snapshot' ELSE 'different' END AS status,
+       CASE WHEN rid IS NOT NULL AND lid IS NOT NULL THEN diffs ELSE []::VARCHAR[] END AS diff_columns
+FROM d WHERE rid IS NULL OR lid IS NULL OR len(diffs) > 0
+"""
+
+CONTENT_VERSION_HISTORY_SQL = f"""
+WITH {_CONTENT_STATES},
+s AS (SELECT cs.*, (cp.j IS NOT NULL AND (CASE WHEN json_type(cp.j) = 'OBJECT' THEN cp.j->>'$.op' END IS NOT NULL
+                                          OR json_type(cp.j, '$.after') = 'OBJECT')) AS usable
+      FROM cs JOIN cp ON cs.partition = cp.partition AND cs."offset" = cp."offset"),
+marked AS (
+  SELECT *, lag(deleted) OVER w AS prev_deleted,
+         lag(CASE WHEN NOT deleted THEN [slug, title, content_type, CAST(length_seconds AS VARCHAR), publish_ts] END) OVER w AS prev_img,
+         CASE WHEN NOT deleted THEN [slug, title, content_type, CAST(length_seconds AS VARCHAR), publish_ts] END AS img
+  FROM s WHERE usable WINDOW w AS (PARTITION BY id ORDER BY "offset", partition)),
+opened AS (SELECT *, (NOT deleted AND (prev_deleted IS NULL OR prev_deleted OR img IS DISTINCT FROM prev_img)) AS opens FROM marked),
+points AS (
+  SELECT *, lead(ts_ms) OVER w2 AS next_ts, lead("offset") OVER w2 AS next_offset
+  FROM opened WHERE opens OR deleted WINDOW w2 AS (PARTITION BY id ORDER BY "offset", partition))
+SELECT id, make_timestamptz(ts_ms * 1000) AS valid_from, make_timestamptz(next_ts * 1000) AS valid_to,
+       slug, title, content_type, length_seconds, publish_ts, next_offset IS NULL AS is_current
+FROM points WHERE opens
+"""
