@@ -36,8 +36,12 @@ def json_type(v) -> Column:
 
 
 def is_object(v) -> Column:
-    """True when the variant is a JSON object (false for NULL)."""
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
+    """True when the variant is a JSON object (false for NULL).
+
+    Casting to an empty struct succeeds only for objects and copies nothing,
+    which is far cheaper than rendering the variant's schema.
+    """
+    return F.try_variant_get(_c(v), "$", "struct<>").isNotNull()
 
 
 def is_json_null(v) -> Column:

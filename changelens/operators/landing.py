@@ -51,25 +51,23 @@ def _meta() -> list[F.Column]:
 
 
 def classify_content(msgs: DataFrame) -> DataFrame:
-    d = messages.decode(msgs).withColumn("_id", _uuid_text("$.id"))
+    d = messages.materialize(messages.decode(msgs), {"_id": _uuid_text("$.id")})
     reason = F.coalesce(
         _common_reason(), F.when(~C.is_uuid("_id"), F.lit("bad_id"))
     )
-    return d.withColumn("reason", reason)
+    return messages.materialize(d, {"reason": reason})
 
 
 def classify_events(msgs: DataFrame) -> DataFrame:
-    d = (
-        messages.decode(msgs)
-        .withColumn("_cid", _uuid_text("$.content_id"))
-        .withColumn("_uid", _uuid_text("$.user_id"))
+    d = messages.materialize(
+        messages.decode(msgs), {"_cid": _uuid_text("$.content_id"), "_uid": _uuid_text("$.user_id")}
     )
     reason = F.coalesce(
         _common_reason(),
         F.when(~C.is_uuid("_cid"), F.lit("bad_content_id")),
         F.when(~C.is_uuid("_uid"), F.lit("bad_user_id")),
     )
-    return d.withColumn("reason", reason)
+    return messages.materialize(d, {"reason": reason})
 
 
 def land_content(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -19,6 +19,19 @@ ENVELOPE_OPS = ["c", "u", "r", "d"]
 ENVELOPE_SCHEMA = "before variant, after variant, op string, ts_ms bigint"
 
 
+def materialize(df: DataFrame, columns: dict[str, F.Column]) -> DataFrame:
+    """Add ``columns``, computed once per row and never recomputed by a later filter.
+
+    The optimizer pushes filters below projections by substituting column
+    definitions, which would parse a message once for the filter and again
+    for the projection.  Producing the columns through a one-row ``inline``
+    generator stops that: a filter on generated columns stays above it.
+    """
+    cols = [c for c in df.columns if c not in columns]
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*cols, F.inline(F.array(packed)))
+
+
 def decode(msgs: DataFrame) -> DataFrame:
     """Add the parsed value and the envelope's fields (:data:`ENVELOPE_SCHEMA`).
 
@@ -26,16 +39,19 @@ def decode(msgs: DataFrame) -> DataFrame:
     ``is_obj``, ``op``, ``after``, ``before``, ``ts_ms``, ``has_after``
     (after is an object), ``key_id`` (the record key's ``id`` as text).
     """
-    v = J.parse("value")
-    return (
-        msgs.withColumn("v", v)
-        .withColumn("is_obj", J.is_object("v"))
-        .withColumn("op", F.when(F.col("is_obj"), J.as_text(J.field("v", "$.op"))))
-        .withColumn("after", J.field("v", "$.after"))
-        .withColumn("before", J.field("v", "$.before"))
-        .withColumn("ts_ms", J.as_integer(J.field("v", "$.ts_ms")))
-        .withColumn("has_after", J.is_object("after"))
-        .withColumn("key_id", J.key_id("key"))
+    parsed = materialize(msgs, {"v": J.parse("value"), "key_id": J.key_id("key")})
+    is_obj = J.is_object("v")
+    after = J.field("v", "$.after")
+    return materialize(
+        parsed,
+        {
+            "is_obj": is_obj,
+            "op": F.when(is_obj, J.as_text(J.field("v", "$.op"))),
+            "after": after,
+            "before": J.field("v", "$.before"),
+            "ts_ms": J.as_integer(J.field("v", "$.ts_ms")),
+            "has_after": J.is_object(after),
+        },
     )
 
 

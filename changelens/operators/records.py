@@ -49,11 +49,8 @@ def reject_reason() -> F.Column:
 
 def classify(msgs: DataFrame) -> DataFrame:
     """Decode distinct engagement messages and add ``content_key`` and ``reason``."""
-    return (
-        messages.decode(msgs)
-        .withColumn("content_key", content_key())
-        .withColumn("reason", reject_reason())
-    )
+    d = messages.materialize(messages.decode(msgs), {"content_key": content_key()})
+    return messages.materialize(d, {"reason": reject_reason()})
 
 
 def _record_columns(df: DataFrame) -> DataFrame:
