@@ -24,6 +24,12 @@ from ..streaming import state_jobs, windowed
 UTC = dt.timezone.utc
 
 
+def table_logs(data_dir: str) -> tuple[str, str]:
+    """The two topic tables, read directly as streams."""
+    base = data_dir.rstrip("/")
+    return f"{base}/content_topic.parquet", f"{base}/engagement_topic.parquet"
+
+
 def stage_logs(spark: SparkSession, data_dir: str, root: str, cut_points: list | None = None) -> tuple[str, str]:
     """Copy both topic tables into log folders (optionally in arrival-time segments)."""
     cdir, edir = f"{root}/topics/content", f"{root}/topics/engagement"
@@ -39,7 +45,7 @@ def stage_logs(spark: SparkSession, data_dir: str, root: str, cut_points: list |
 def land_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the content log into its typed landing table (rejects to their own table)."""
     root = run_dir(spark, "land_content")
-    cdir, _ = stage_logs(spark, data_dir, root)
+    cdir, _ = table_logs(data_dir)
     paths = WS.WarehousePaths(root)
     WS.run_landing(spark, cdir, "content", paths)
     return keyed_table.read_all(spark, paths.table("landing_content")).select(*landing.CONTENT_LANDED)
@@ -48,7 +54,7 @@ def land_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_engagement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the engagement log into its typed landing table (rejects to their own table)."""
     root = run_dir(spark, "land_events")
-    _, edir = stage_logs(spark, data_dir, root)
+    _, edir = table_logs(data_dir)
     paths = WS.WarehousePaths(root)
     WS.run_landing(spark, edir, "events", paths)
     return keyed_table.read_all(spark, paths.table("landing_events")).select(*landing.EVENTS_LANDED)
@@ -57,7 +63,7 @@ def land_engagement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_stream(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Landing, transform, publish and serving as one continuous query; the published records."""
     root = run_dir(spark, "warehouse_stream")
-    cdir, edir = stage_logs(spark, data_dir, root)
+    cdir, edir = table_logs(data_dir)
     paths = WS.WarehousePaths(root)
     WS.run_warehouse(spark, cdir, edir, paths, now)
     return WS.read_published(spark, paths).select("key", "seq", "value")
@@ -83,7 +89,7 @@ def _enrich_run(spark: SparkSession, data_dir: str, name: str, cut_points: list
     root = run_dir(spark, name)
     paths = SP.EnrichPaths(root)
     if not cut_points:
-        cdir, edir = stage_logs(spark, data_dir, root)
+        cdir, edir = table_logs(data_dir)
         counts = SP.run_enrich(spark, cdir, edir, paths)
         return paths, [counts]
     # Stop after each segment and restart from the same checkpoint.
@@ -143,14 +149,14 @@ def external_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_changelog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current content table, kept as streaming state over the content log."""
     root = run_dir(spark, "content_table")
-    cdir, _ = stage_logs(spark, data_dir, root)
+    cdir, _ = table_logs(data_dir)
     return state_jobs.run_content_table(spark, cdir, root)
 
 
 def engagement_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engagement change log merged into a current-state table, batch by batch."""
     root = run_dir(spark, "engagement_merge")
-    _, edir = stage_logs(spark, data_dir, root)
+    _, edir = table_logs(data_dir)
     return state_jobs.run_engagement_merge(spark, edir, root)
 
 
@@ -166,7 +172,7 @@ def serving_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every streaming job in dependency order, each with its own checkpoint; a run summary."""
     root = run_dir(spark, "all_streams")
-    cdir, edir = stage_logs(spark, data_dir, root)
+    cdir, edir = table_logs(data_dir)
     wpaths = WS.WarehousePaths(f"{root}/warehouse")
     WS.run_warehouse(spark, cdir, edir, wpaths)
     epaths = SP.EnrichPaths(f"{root}/stream")
@@ -204,5 +210,5 @@ def stream_event_dedup(spark: SparkSession, data_dir: str, retention_seconds: in
     from ..streaming import dedup
 
     root = run_dir(spark, "event_dedup")
-    _, edir = stage_logs(spark, data_dir, root)
+    _, edir = table_logs(data_dir)
     return dedup.run_dedup(spark, edir, root, retention_seconds)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,10 +25,11 @@ class TableTarget:
     def read(self, spark: SparkSession) -> DataFrame | None:
         if self.jdbc_url:
             return spark.read.jdbc(self.jdbc_url, self.table, properties=self.properties)
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException:  # the table has not been created yet
+        from ..streaming.keyed_table import exists
+
+        if not exists(spark, self.path):
             return None
+        return spark.read.parquet(self.path)
 
     def append(self, df: DataFrame) -> None:
         if self.jdbc_url:

@@ -11,7 +11,6 @@ retried batch changes nothing; the checkpoint carries the stream position.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +21,9 @@ from .state_jobs import _run
 
 
 def _remembered(spark: SparkSession, kept_path: str, batch_id: int, since_micros: int, ids: DataFrame) -> DataFrame | None:
-    try:
-        kept = keyed_table.read_all(spark, kept_path)
-    except AnalysisException:  # nothing kept yet
+    if not keyed_table.exists(spark, kept_path):
         return None
+    kept = keyed_table.read_all(spark, kept_path)
     recent = kept.filter((F.col("batch_id") < batch_id) & (F.col("micros") >= F.lit(since_micros)))
     return recent.join(ids, "id", "left_semi").groupBy("id").agg(F.max("micros").alias("last_kept"))
 

@@ -43,9 +43,14 @@ def append_log_segments(messages: DataFrame, path: str, cut_points: list) -> Non
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over a log folder, or over one table stored as ``<dir>/<name>.parquet``."""
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if path.endswith(".parquet"):
+        # A single table file or folder: match it by pattern, rooted at its parent.
+        parent = path.rsplit("/", 1)[0]
+        return reader.option("basePath", parent).parquet(f"{path}*")
     return reader.parquet(path)
 
 

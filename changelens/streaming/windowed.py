@@ -14,7 +14,6 @@ open, since no more input can reach them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +36,9 @@ def _emit(spark: SparkSession, root: str, batch_id: int, group: str, k: int | No
 
 
 def _max_arrival(spark: SparkSession, root: str, before_batch: int) -> int | None:
-    try:
-        prog = keyed_table.read_all(spark, f"{root}/progress").filter(F.col("batch_id") < before_batch)
-    except AnalysisException:  # first batch
+    if not keyed_table.exists(spark, f"{root}/progress"):
         return None
+    prog = keyed_table.read_all(spark, f"{root}/progress").filter(F.col("batch_id") < before_batch)
     return prog.agg(F.max("max_micros")).first()[0]
 
 
