@@ -102,3 +102,25 @@ SELECT DISTINCT topic, partition, "offset", value
 FROM (SELECT * FROM content_topic UNION ALL SELECT * FROM engagement_topic)
 WHERE topic IN ('pg.public.content')
 """
+
+BACKFILL_AUDIT_SQL = """
+WITH m AS (SELECT DISTINCT * FROM (SELECT * FROM content_topic UNION ALL SELECT * FROM engagement_topic)),
+p AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS j FROM m),
+e AS (SELECT *, j->>'$.op' AS op FROM p WHERE j IS NOT NULL AND j->>'$.op' IN ('c', 'u', 'r', 'd')),
+r AS (
+  SELECT topic, partition, "offset", timestamp, op,
+         CASE WHEN op = 'd' THEN j->>'$.before.id' ELSE j->>'$.after.id' END AS rid,
+         CASE WHEN json_type(j, '$.after') = 'OBJECT'
+              THEN list_sort(list_transform(json_keys(json_extract(j, '$.after')),
+                   lambda k: k || '=' || json_extract(json_extract(j, '$.after'), '$."' || k || '"')::VARCHAR)) END AS img
+  FROM e),
+w AS (
+  SELECT *, count(*) OVER prior AS n_before, last_value(img IGNORE NULLS) OVER prior AS prev_img
+  FROM r WHERE rid IS NOT NULL
+  WINDOW prior AS (PARTITION BY topic, rid ORDER BY timestamp, "offset", partition
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT topic, CAST(timezone('UTC', timestamp) AS DATE) AS capture_date, count(*) AS rereads,
+       count(*) FILTER (WHERE prev_img IS NULL OR img IS DISTINCT FROM prev_img) AS changed,
+       count(*) - count(*) FILTER (WHERE prev_img IS NULL OR img IS DISTINCT FROM prev_img) AS unchanged
+FROM w WHERE op = 'r' AND n_before > 0 GROUP BY 1, 2
+"""
