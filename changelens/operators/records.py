@@ -74,19 +74,27 @@ def _record_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def kept_records(classified: DataFrame, keep_meta: bool = False) -> DataFrame:
+    """Records of :func:`classify` output that the stream path keeps."""
+    kept = _record_columns(classified.filter(F.col("reason").isNull()))
+    extra = ["topic", "timestamp", "op", "is_obj"] if keep_meta else []
+    return kept.select(*RECORD_COLUMNS, *extra)
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """Messages of :func:`classify` output that the stream path drops, with the reason."""
+    return classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
+
+
 def event_records(msgs: DataFrame, keep_meta: bool = False) -> DataFrame:
     """Kept stream-path records of distinct engagement messages.
 
     With ``keep_meta`` the message's ``topic``, ``timestamp`` and envelope
     ``op`` stay as extra columns for downstream stream jobs.
     """
-    kept = _record_columns(classify(msgs).filter(F.col("reason").isNull()))
-    extra = ["topic", "timestamp", "op", "is_obj"] if keep_meta else []
-    return kept.select(*RECORD_COLUMNS, *extra)
+    return kept_records(classify(msgs), keep_meta)
 
 
 def event_rejects(msgs: DataFrame) -> DataFrame:
     """Messages the stream path drops, with the first reason that applies."""
-    return classify(msgs).filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", "value"
-    )
+    return rejected(classify(msgs))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import landing, warehouse
+from ..operators import enrich, landing, warehouse
 from ..session import run_dir
 from ..sources.tables import content_log, distinct_messages, engagement_log
 from ..streaming import keyed_table, logfiles
@@ -69,6 +69,45 @@ def warehouse_stream(spark: SparkSession, data_dir: str, now: dt.datetime | None
     return WS.read_published(spark, paths).select("key", "seq", "value")
 
 
+def _warehouse_batch(spark: SparkSession, data_dir: str, name: str, steps: tuple[str, ...],
+                     now: dt.datetime | None = None) -> WS.WarehousePaths:
+    """Run the warehouse chain over the whole logs as one batch, up to the named steps."""
+    paths = WS.WarehousePaths(run_dir(spark, name))
+    both = distinct_messages(content_log(spark, data_dir).unionByName(engagement_log(spark, data_dir)))
+    WS.land_batch(spark, both, 0, paths)
+    if "transform" in steps:
+        WS.transform_step(spark, 0, paths, now)
+    if "publish" in steps:
+        WS.publish_step(spark, 0, paths)
+    if "serve" in steps:
+        WS.serving_step(spark, 0, paths)
+    return paths
+
+
+def warehouse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages the landing refuses, written to their own rejects table; read back."""
+    paths = _warehouse_batch(spark, data_dir, "warehouse_rejects", ())
+    return WS.read_rejects(spark, paths).select(*landing.REJECT_COLUMNS)
+
+
+def warehouse_transform(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Landed events joined to every landed content version, appended to the transformed table."""
+    paths = _warehouse_batch(spark, data_dir, "warehouse_transform", ("transform",), now)
+    return WS.read_transformed(spark, paths)
+
+
+def warehouse_topic_publish(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Transformed rows published to the transformed topic's log files; read back."""
+    paths = _warehouse_batch(spark, data_dir, "warehouse_publish", ("transform", "publish"), now)
+    return WS.read_published(spark, paths).select("key", "seq", "value")
+
+
+def serving_upsert(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Serving documents written to the keyed serving table, one per engagement id; read back."""
+    paths = _warehouse_batch(spark, data_dir, "serving_upsert", ("transform", "publish", "serve"), now)
+    return WS.read_serving(spark, paths).select(*warehouse.DOC_COLUMNS)
+
+
 def engagement_leaderboard(spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
                            prefix: str = warehouse.SERVING_PREFIX) -> DataFrame:
     """Flagship: content types ranked by engaged seconds over all serving documents.
@@ -77,10 +116,7 @@ def engagement_leaderboard(spark: SparkSession, data_dir: str, now: dt.datetime
     documents and reads them back by key prefix, in one batch over the whole
     logs.
     """
-    paths = WS.WarehousePaths(run_dir(spark, "leaderboard"))
-    both = distinct_messages(content_log(spark, data_dir).unionByName(engagement_log(spark, data_dir)))
-    WS.land_batch(spark, both, 0, paths)
-    WS.transform_batch(spark, 0, paths, now)
+    paths = _warehouse_batch(spark, data_dir, "leaderboard", ("transform", "publish", "serve"), now)
     docs = WS.read_serving(spark, paths)
     return warehouse.leaderboard(warehouse.scan(docs, prefix))
 
@@ -108,6 +144,20 @@ def _enrich_run(spark: SparkSession, data_dir: str, name: str, cut_points: list
     return paths, runs
 
 
+def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream path run as a streaming query over both logs; the enriched rows written."""
+    paths, _ = _enrich_run(spark, data_dir, "stream_enrich")
+    return SP.read_enriched(spark, paths).select(*enrich.ENRICHED_COLUMNS)
+
+
+def enriched_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream-path rows written as JSON records to the enriched topic's log files; read back."""
+    paths, _ = _enrich_run(spark, data_dir, "enriched_publish")
+    topic_dir = f"{paths.root}/topics/enriched"
+    enrich.publish_records(SP.read_enriched(spark, paths)).write.mode("overwrite").parquet(topic_dir)
+    return spark.read.parquet(topic_dir).select("partition", "offset", "key", "value")
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str,
                       cut: dt.datetime = dt.datetime(2024, 5, 16, tzinfo=UTC)) -> DataFrame:
     """The stream path stopped mid-log and restarted from its checkpoint; all emitted rows."""

@@ -130,3 +130,21 @@ def test_dedup_across_many_batches_equals_batch_rule(spark, small_dir):
     _, edir = streams.stage_logs(spark, small_dir, root, cuts)
     got = stream_dedup.run_dedup(spark, edir, root, 86_400, max_files_per_trigger=2)
     same(got, stream_path.stream_event_dedup(spark, small_dir))
+
+
+def test_published_topics_equal_batch_forms(spark, small_dir):
+    assert _parsed(streams.warehouse_topic_publish(spark, small_dir)) == _parsed(
+        warehouse_path.warehouse_topic_publish(spark, small_dir)
+    )
+    got = sorted((r["partition"], r["offset"], r["key"], json.dumps(json.loads(r["value"]), sort_keys=True))
+                 for r in streams.enriched_topic_publish(spark, small_dir).collect())
+    want = sorted((r["partition"], r["offset"], r["key"], json.dumps(json.loads(r["value"]), sort_keys=True))
+                  for r in stream_path.enriched_topic_publish(spark, small_dir).collect())
+    assert got == want
+
+
+def test_enriched_values_hold_every_field(spark, small_dir):
+    fields = {"id", "user_id", "event_type", "event_ts", "duration_ms", "device", "raw_payload",
+              "content_type", "length_seconds", "engagement_seconds", "engagement_pct"}
+    for r in stream_path.enriched_topic_publish(spark, small_dir).collect():
+        assert fields <= set(json.loads(r["value"]))
