@@ -148,3 +148,28 @@ def test_enriched_values_hold_every_field(spark, small_dir):
               "content_type", "length_seconds", "engagement_seconds", "engagement_pct"}
     for r in stream_path.enriched_topic_publish(spark, small_dir).collect():
         assert fields <= set(json.loads(r["value"]))
+
+
+def test_landing_resumes_without_loss_or_repeats(spark, small_dir):
+    import datetime as dt
+
+    from changelens.operators import landing
+    from changelens.sources.tables import engagement_log
+    from changelens.streaming import warehouse as WS
+
+    utc = dt.timezone.utc
+    root = run_dir(spark, "t_land")
+    edir = f"{root}/topics/engagement"
+    paths = WS.WarehousePaths(root)
+    bounds = [None, dt.datetime(2024, 5, 12, tzinfo=utc), dt.datetime(2024, 5, 24, tzinfo=utc), None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        seg = engagement_log(spark, small_dir)
+        if lo:
+            seg = seg.filter(F.col("timestamp") >= F.lit(lo))
+        if hi:
+            seg = seg.filter(F.col("timestamp") < F.lit(hi))
+        logfiles.append_log(seg, edir)
+        WS.run_landing(spark, edir, "events", paths)  # stop after each segment, restart from the checkpoint
+    got = keyed_table.read_all(spark, paths.table("landing_events")).select(*landing.EVENTS_LANDED)
+    same(got, warehouse_path.landed_events(spark, small_dir))
+    assert got.count() == got.select("partition", "offset").distinct().count()
