@@ -22,15 +22,29 @@ from ..functions import time as T
 EARLIEST = "0001-01-01 00:00:00"
 
 
-def validity_intervals(states: DataFrame, time_col: str, order: list[str]) -> DataFrame:
+def validity_intervals(states: DataFrame, time_col: str, order: list[str],
+                       bucket_micros: int = T.MICROS_PER_HOUR) -> DataFrame:
     """Add ``valid_from``/``valid_to`` to content states ordered by ``(time_col, *order)``.
 
     Ties on ``time_col`` leave the earlier message an empty interval, so the
-    latest message at an instant decides.
+    latest message at an instant decides.  The successor of each message is
+    found within its (id, hour) bucket; the last message of a bucket takes the
+    first time of the id's next non-empty bucket.  So an item with a huge
+    change log is spread over many tasks instead of one, and the only
+    per-item window runs over its bucket list, bounded by the time span.
     """
-    w = Window.partitionBy("id").orderBy(time_col, *order)
-    return states.withColumn("valid_from", F.col(time_col)).withColumn(
-        "valid_to", F.lead(time_col).over(w)
+    s = states.withColumn(
+        "_bk", F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_micros)).cast("long")
+    )
+    w = Window.partitionBy("id", "_bk").orderBy(time_col, *order)
+    s = s.withColumn("_next", F.lead(time_col).over(w))
+    firsts = s.groupBy("id", "_bk").agg(F.min(time_col).alias("_first"))
+    firsts = firsts.withColumn("_next_first", F.lead("_first").over(Window.partitionBy("id").orderBy("_bk")))
+    s = s.join(firsts.select("id", "_bk", "_next_first"), ["id", "_bk"], "left")
+    return (
+        s.withColumn("valid_from", F.col(time_col))
+        .withColumn("valid_to", F.coalesce("_next", "_next_first"))
+        .drop("_bk", "_next", "_next_first")
     )
 
 

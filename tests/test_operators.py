@@ -184,3 +184,21 @@ def test_version_history_skips_rereads(spark):
     hist = changelog.version_history(changelog.content_states(content)).orderBy("valid_from").collect()
     assert [(h["content_type"], h["is_current"]) for h in hist] == [("video", False), ("podcast", False), ("podcast", True)]
     assert hist[0]["valid_to"] == hist[1]["valid_from"]
+
+
+def test_validity_intervals_across_buckets(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        cid = rng.choice(["A", "B", "C"])
+        rows.append((cid, i, at(rng.randrange(0, 400))))
+    df = spark.createDataFrame(rows, "id string, offset long, t timestamp").withColumn("partition", F.lit(0))
+    # Buckets of 7 seconds: most successors sit in a later bucket, some buckets are empty.
+    got = {(r["id"], r["offset"]): r["valid_to"]
+           for r in enrich.validity_intervals(df, "t", ["offset", "partition"], 7_000_000).collect()}
+    for cid in "ABC":
+        seq = sorted((r for r in rows if r[0] == cid), key=lambda r: (r[2], r[1]))
+        for cur, nxt in zip(seq, seq[1:] + [None]):
+            want = nxt[2] if nxt else None
+            g = got[(cid, cur[1])]
+            assert (g is None and want is None) or g.replace(tzinfo=None) == want.astimezone(dt.timezone.utc).replace(tzinfo=None) or g == want
