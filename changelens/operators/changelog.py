@@ -67,6 +67,37 @@ def changelog_table(states: DataFrame) -> DataFrame:
     )
 
 
+# Messages of one item are ordered within buckets of this many offsets, so an
+# item with a huge change log is spread over many tasks.
+OFFSET_BUCKET = 100_000
+
+
+def _with_prev(df: DataFrame, key: str, order: list[str], value: F.Column, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the previous row of the same ``key`` by ``order``.
+
+    Rows are grouped in (key, offset bucket); the first row of a bucket takes
+    the last value of the key's previous non-empty bucket.
+    """
+    d = df.withColumn("_v", value).withColumn("_bk", F.floor(F.col("offset") / OFFSET_BUCKET).cast("long"))
+    w = Window.partitionBy(key, "_bk").orderBy(*order)
+    d = d.withColumn("_in", F.lag(F.struct(F.col("_v").alias("v"))).over(w))
+    lasts = d.groupBy(key, "_bk").agg(F.max_by(F.struct(F.col("_v").alias("v")), F.struct(*order)).alias("_last"))
+    lasts = lasts.withColumn("_before", F.lag("_last").over(Window.partitionBy(key).orderBy("_bk")))
+    d = d.join(lasts.select(key, "_bk", "_before"), [key, "_bk"], "left")
+    return d.withColumn(name, F.coalesce("_in", "_before")["v"]).drop("_v", "_bk", "_in", "_before")
+
+
+def _with_next(df: DataFrame, key: str, order: list[str], value: F.Column, name: str) -> DataFrame:
+    """Add ``name``: struct(v) of the next row of the same ``key`` by ``order`` (NULL for the last)."""
+    d = df.withColumn("_v", value).withColumn("_bk", F.floor(F.col("offset") / OFFSET_BUCKET).cast("long"))
+    w = Window.partitionBy(key, "_bk").orderBy(*order)
+    d = d.withColumn("_in", F.lead(F.struct(F.col("_v").alias("v"))).over(w))
+    firsts = d.groupBy(key, "_bk").agg(F.min_by(F.struct(F.col("_v").alias("v")), F.struct(*order)).alias("_first"))
+    firsts = firsts.withColumn("_after", F.lead("_first").over(Window.partitionBy(key).orderBy("_bk")))
+    d = d.join(firsts.select(key, "_bk", "_after"), [key, "_bk"], "left")
+    return d.withColumn(name, F.coalesce("_in", "_after")).drop("_v", "_bk", "_in", "_after")
+
+
 def version_history(states: DataFrame) -> DataFrame:
     """Validity intervals of each item's distinct versions, from messages in offset order.
 
@@ -76,34 +107,20 @@ def version_history(states: DataFrame) -> DataFrame:
     ignored, as are unparsable values.
     """
     s = states.filter(F.col("op").isNotNull() | F.col("has_after"))
-    w = Window.partitionBy("id").orderBy("offset", "partition")
-    image = F.struct(*CONTENT_FIELDS)
-    is_image = ~F.col("deleted")
-    marked = (
-        s.withColumn("img", F.when(is_image, image))
-        .withColumn("prev_img", F.lag("img").over(w))
-        .withColumn("prev_deleted", F.lag("deleted").over(w))
-        .withColumn(
-            "opens",
-            is_image
-            & (
-                F.col("prev_deleted").isNull()
-                | F.col("prev_deleted")
-                | ~F.col("img").eqNullSafe(F.col("prev_img"))
-            ),
-        )
-        .filter(F.col("opens") | F.col("deleted"))
+    order = ["offset", "partition"]
+    image = F.when(~F.col("deleted"), F.struct(*CONTENT_FIELDS))
+    s = _with_prev(s, "id", order, F.struct(F.col("deleted").alias("deleted"), image.alias("img")), "_prev")
+    opens = ~F.col("deleted") & (
+        F.col("_prev").isNull()
+        | F.col("_prev.deleted")
+        | ~image.eqNullSafe(F.col("_prev.img"))
     )
-    w2 = Window.partitionBy("id").orderBy("offset", "partition")
+    marked = s.withColumn("opens", opens).filter(F.col("opens") | F.col("deleted"))
     ts = F.timestamp_millis(F.col("ts_ms"))
-    out = (
-        marked.withColumn("valid_from", ts)
-        .withColumn("valid_to", F.lead(ts).over(w2))
-        .withColumn("closed", F.lead("offset").over(w2).isNotNull())
-        .filter(F.col("opens"))
-    )
+    out = _with_next(marked, "id", order, ts, "_next").filter(F.col("opens"))
     return out.select(
-        "id", "valid_from", "valid_to", *CONTENT_FIELDS, (~F.col("closed")).alias("is_current")
+        "id", ts.alias("valid_from"), F.col("_next.v").alias("valid_to"), *CONTENT_FIELDS,
+        F.col("_next").isNull().alias("is_current"),
     )
 
 

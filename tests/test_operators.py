@@ -202,3 +202,15 @@ def test_validity_intervals_across_buckets(spark):
             want = nxt[2] if nxt else None
             g = got[(cid, cur[1])]
             assert (g is None and want is None) or g.replace(tzinfo=None) == want.astimezone(dt.timezone.utc).replace(tzinfo=None) or g == want
+
+
+def test_version_history_independent_of_offset_buckets(spark, data_dir, monkeypatch):
+    from changelens.plans import stream_path
+
+    from .oracle import rows
+
+    wide = stream_path.content_version_history(spark, data_dir)
+    want = rows(wide.toPandas(), wide.columns)
+    monkeypatch.setattr(changelog, "OFFSET_BUCKET", 3)
+    narrow = stream_path.content_version_history(spark, data_dir)
+    assert rows(narrow.toPandas(), narrow.columns) == want
