@@ -133,19 +133,39 @@ def events_before_content(event_log: DataFrame, content_msgs: DataFrame) -> Data
 
 
 def backfill_audit(msgs: DataFrame) -> DataFrame:
-    """Per topic and capture day: backfill re-reads, and how many differ from what consumers had."""
+    """Per topic and capture day: backfill re-reads, and how many differ from what consumers had.
+
+    Each message needs the count of earlier messages of its row id and the
+    latest earlier image.  Both are computed within (topic, id, hour) buckets
+    and completed from per-bucket totals of the earlier buckets, so a row id
+    with a huge history is spread over many tasks.
+    """
     d = messages.decode(msgs).filter(messages.is_envelope())
     d = d.withColumn("rid", messages.row_id_text()).filter(F.col("rid").isNotNull())
-    w = Window.partitionBy("topic", "rid").orderBy("timestamp", "offset", "partition")
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    img = F.when(F.col("has_after"), J.compact("after"))
-    d = (
-        d.withColumn("img", img)
-        .withColumn("n_before", F.count(F.lit(1)).over(prior))
-        .withColumn("prev_img", F.last("img", ignorenulls=True).over(prior))
+    d = d.withColumn("img", F.when(F.col("has_after"), J.compact("after"))).withColumn(
+        "_bk", F.floor(F.unix_micros("timestamp") / F.lit(T.MICROS_PER_HOUR)).cast("long")
+    )
+    key = ["topic", "rid"]
+    order = ["timestamp", "offset", "partition"]
+    prior = Window.partitionBy(*key, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_n_in", F.count(F.lit(1)).over(prior)).withColumn(
+        "_img_in", F.last("img", ignorenulls=True).over(prior)
+    )
+    buckets = d.groupBy(*key, "_bk").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by("img", F.when(F.col("img").isNotNull(), F.struct(*order))).alias("_last_img"),
+    )
+    earlier = Window.partitionBy(*key).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        *key, "_bk",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+        F.last("_last_img", ignorenulls=True).over(earlier).alias("_img_before"),
     )
-    rereads = d.filter((F.col("op") == "r") & (F.col("n_before") > 0))
-    changed = F.col("prev_img").isNull() | ~F.col("img").eqNullSafe(F.col("prev_img"))
+    d = d.join(buckets, [*key, "_bk"], "left")
+    n_before = F.col("_n_in") + F.col("_n_before")
+    prev_img = F.coalesce("_img_in", "_img_before")
+    rereads = d.filter((F.col("op") == "r") & (n_before > 0))
+    changed = prev_img.isNull() | ~F.col("img").eqNullSafe(prev_img)
     g = rereads.groupBy("topic", T.utc_date("timestamp").alias("capture_date")).agg(
         F.count(F.lit(1)).alias("rereads"),
         F.count(F.when(changed, 1)).alias("changed"),
