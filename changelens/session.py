@@ -35,3 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of the job ``name``."""
     return f"{shared_dir(spark)}/changelens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def unique_name(name: str) -> str:
+    """A streaming query name that cannot clash with another active query of the same job."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
