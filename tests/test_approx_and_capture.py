@@ -115,3 +115,24 @@ def test_request_backfill_ids_are_fresh(spark, data_dir):
     for r in out:
         assert json.loads(r["data"]) == {"data-collections": [r["collection"]], "type": "incremental"}
     assert capture.request_backfill(spark, data_dir, tables=[]).count() == 0
+
+
+def test_incremental_backfill_lets_live_changes_win(spark, data_dir):
+    at = dt.datetime(2024, 5, 25, tzinfo=dt.timezone.utc)
+    out = capture.incremental_backfill(spark, data_dir, snapshot_date="2024-06-01", window_start=at)
+    ids = [json.loads(r["key"])["id"] for r in out.collect()]
+    assert len(ids) == len(set(ids))
+    log = read_table(spark, data_dir, "content_topic").filter(F.col("timestamp") >= F.lit(at))
+    live = {json.loads(r["key"])["id"] for r in log.select("key").collect()}
+    extract = {r["id"] for r in read_table(spark, data_dir, "content_snapshots")
+               .filter(F.col("snapshot_date") == F.lit("2024-06-01").cast("date")).collect()}
+    assert set(ids) == extract - live
+    assert all(r["op"] == "r" for r in out.collect())
+
+
+def test_start_streams_runs_every_stage(spark, small_dir):
+    from changelens.plans import streams
+
+    got = {r["stage"]: r["rows"] for r in streams.start_streams(spark, small_dir).collect()}
+    assert set(got) == {"warehouse_published", "serving_documents", "stream_enriched", "running_totals_keys"}
+    assert all(v > 0 for v in got.values())
