@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelens.session import run_dir
+
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg|select|object"
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -135,6 +137,11 @@ def extract(pages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("votes", "path"))["path"].alias("_path"))
     )
 
+    # Written first, so that a host with very many pages can be split when they are joined.
+    path = run_dir(pages.sparkSession, "host-paths")
+    winners.write.parquet(path)
+    winners = pages.sparkSession.read.parquet(path)
+
     @F.pandas_udf("string")
     def read(html: pd.Series, path: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, p) for h, p in zip(html, path)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelens.llm import extraction, language, mixing, packing, pseudonyms, sharding, topk, warc
+from changelens.llm import extraction, jaccard, language, mixing, packing, pseudonyms, sharding, topk, warc
 from changelens.sources.tables import read_table
 
 #: The key that pseudonyms are made with unless a deployment sets its own.
@@ -17,6 +17,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.page_records(spark, read_table(spark, data_dir, "pages"))
 
 
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share 85% of their 4-word n-grams, as components."""
+    return jaccard.link_documents(spark, read_table(spark, data_dir, "documents"), width=4, share=(85, 100))
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the personal data in its text replaced by pseudonyms."""
     docs = read_table(spark, data_dir, "documents")

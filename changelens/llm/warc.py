@@ -219,6 +219,9 @@ def archive_pages(spark: SparkSession, pages: DataFrame, smallest: int = 1000) -
         .agg(F.max(F.struct("key", "record_id")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
     )
+    # Written first, so that a digest with very many records can be split when it is joined.
+    first.write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
     revisits = (
         listing.join(first, "digest")
         .where(F.col("record_id") != F.col("first.record_id"))
