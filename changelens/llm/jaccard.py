@@ -161,7 +161,7 @@ def choose_boundary(sizes: dict[int, int], share: tuple[int, int]) -> int:
     return min(range(1, SMALL * share[0] // share[1]), key=lambda b: (cost(b), b))
 
 
-def _few(spark: SparkSession, path: str) -> DataFrame:
+def few(spark: SparkSession, path: str) -> DataFrame:
     """A written list of ids, to be broadcast if it has at most SENT rows, else joined by shuffle."""
     rows = spark.read.parquet(path)
     return F.broadcast(rows) if rows.count() <= SENT else rows
@@ -231,9 +231,9 @@ def _shared(spark: SparkSession, docs: DataFrame, sets: DataFrame, width: int, p
             grams = [shingle(t) for t in batch["text"]]
             yield pd.DataFrame({"key": [set_key(g) for g in grams], "grams": [g.view(np.int64) for g in grams]})
 
-    chosen = docs.join(_few(spark, f"{pairs_path}-docs"), "doc_id", "left_semi").select("text")
+    chosen = docs.join(few(spark, f"{pairs_path}-docs"), "doc_id", "left_semi").select("text")
     grams = chosen.mapInPandas(run, "key long, grams array<long>")
-    left = grams.toDF("a", "a_grams").join(_few(spark, pairs_path), "a")
+    left = grams.toDF("a", "a_grams").join(few(spark, pairs_path), "a")
     return left.join(grams.join(F.broadcast(hubs) if (hubs := pairs.select(F.col("b").alias("key")).distinct()).count() <= SENT else hubs, "key", "left_semi").toDF("b", "b_grams"), "b").select(
         "a", "b", F.size("a_grams").alias("a_n"), F.size("b_grams").alias("b_n"), F.size(F.array_intersect("a_grams", "b_grams")).alias("both")
     )

@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelens.llm import extraction, jaccard, language, mixing, packing, pseudonyms, sharding, topk, warc
+from changelens.llm import cleaning, extraction, fingerprints, jaccard, language, mixing, packing, pseudonyms, sharding, topk, warc
 from changelens.sources.tables import read_table
 
-#: The key that pseudonyms are made with unless a deployment sets its own.
-DEMO_KEY = "changelens"
-
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record after archiving: payload size and digest, and whether it revisits another."""
@@ -25,8 +22,7 @@ def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the personal data in its text replaced by pseudonyms."""
     docs = read_table(spark, data_dir, "documents")
-    key = spark.conf.get("spark.changelens.pseudonymKey", DEMO_KEY)
-    return pseudonyms.pseudonymise(docs.select("doc_id", "text"), key)
+    return pseudonyms.pseudonymise(docs.select("doc_id", "text"), cleaning.pseudonym_key(spark))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +50,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_report(read_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, and how like they are."""
+    return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.page_texts(read_table(spark, data_dir, "pages"))
