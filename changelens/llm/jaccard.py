@@ -6,15 +6,16 @@ Similarity Joins with Theoretical Guarantees", 2018):
 
 * Small sets that link share a subset of a fixed size, the overlap their sizes
   ask for.  All subsets of that size are enumerated and matched by hash.
-* For large sets that would be too many.  Their n-grams are dealt by hash into
-  more blocks than linked sets can have differences, so two of them share a
-  whole block.  Blocks are the tokens of an inverted index, and its lists are
-  scanned.  A phrase that many documents share fills no block, so frequent
-  n-grams make no long lists.
+* For large sets that would be too many.  Their n-grams are put in one common
+  order, rare ones first, and the lists of an inverted index are scanned for as
+  many of the first as linked sets need to have one in common.  A phrase that
+  many documents share comes last, so it makes no long lists, and the places at
+  which two sets meet bound how much they can share.
 
 The size at which the second way gets cheaper is computed from the set sizes.
-A list of n near copies gives n candidate pairs, each with the list's first
-member, not n * n / 2.  Only where a list still holds several components after
+A list of n near copies gives n candidate pairs, not n * n / 2: each with the
+list's head, the member with the fewest n-grams of its own, thus the closest to
+what they were copied from.  Only where a list still holds several components after
 these are checked are its other pairs looked at, so no link is lost.
 """
 
@@ -36,6 +37,8 @@ from changelens.session import run_dir
 
 #: Largest set size for which subsets may be enumerated.
 SMALL = 24
+#: Entries in the table of n-gram frequencies, a power of two.
+COUNTERS = 1 << 22
 #: Rows up to which a list of ids (8 or 16 bytes each) is broadcast.
 SENT = 1_000_000
 
@@ -114,40 +117,28 @@ class Signatures:
     def subsets(self, size: int, n: int) -> np.ndarray:
         return np.array([*combinations(range(size), n)], np.int64).reshape(-1, n)
 
-    @lru_cache(maxsize=None)
-    def ranges(self, size: int) -> tuple[tuple[int, int, int], ...]:
-        """The size ranges in which a large set is compared: number, most differences, blocks.
-
-        Ranges end where the sets that link with the previous range's do, so
-        linked sets are in one range or in neighbours; each joins the next too.
-        """
-        number, top = 0, max(1, self.boundary)
-        while size > top:
-            number, top = number + 1, max(top + 1, self.whole * top // self.part)
-        tops = (top, max(top + 1, self.whole * top // self.part))
-        differences = [2 * t * (self.whole - self.part) // (self.whole + self.part) for t in tops]
-        return tuple((number + i, d, d + 2 + d // 8) for i, d in enumerate(differences))
-
-    def __call__(self, grams: np.ndarray) -> np.ndarray:
+    def leading(self, size: int) -> int:
+        """How many of a set's first n-grams two linked sets must have one in common of."""
+        return size - -(-self.part * size // self.whole) + 1
+
+    def __call__(self, grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Signatures and the places of their n-grams in the common order (0 for subsets)."""
         size, values, out = len(grams), mix(grams), []
         for other in self.partners(size) if size * self.part <= self.boundary * self.whole else ():
             low, high = sorted((size, other))
             sums = values[self.subsets(size, self.overlap(size, other))].sum(1, dtype=np.uint64)
             out.append(mix(sums ^ np.uint64(low << 20 | high)))
+        found = distinct(np.concatenate(out)) if out else np.zeros(0, np.uint64)
+        places = np.zeros(len(found), np.int64)
         if size > self.boundary:
-            for number, differences, blocks in self.ranges(size):
-                # Hashes are sorted, so the members of a block lie side by side.
-                block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-                starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-                tag = lambda b: b.astype(np.uint64) | np.uint64(number << 40 | 1 << 56)
-                out.append(mix(np.add.reduceat(values, starts) ^ tag(block[starts])))
-                if len(starts) <= differences:  # then two linked sets may share only empty blocks
-                    out.append(mix(tag(np.setdiff1d(np.arange(blocks), block[starts].astype(np.int64)))))
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
+            # Sorted by hash already, so a stable sort by frequency gives the same order everywhere.
+            first = np.argsort(counts[grams & np.uint64(len(counts) - 1)], kind="stable")[: self.leading(size)]
+            found, places = np.concatenate([found, values[first]]), np.concatenate([places, np.arange(len(first))])
+        return found, places
 
 
 def choose_boundary(sizes: dict[int, int], share: tuple[int, int]) -> int:
-    """The size up to which enumerating subsets costs less than index entries for blocks.
+    """The size up to which enumerating subsets costs less than index entries for n-grams.
 
     ``sizes`` counts the sets of each size up to SMALL.  The cost of a boundary
     is the number of signatures that all these sets get with it.
@@ -156,7 +147,7 @@ def choose_boundary(sizes: dict[int, int], share: tuple[int, int]) -> int:
     def cost(boundary: int) -> int:
         kind = Signatures(share, boundary)
         subsets = lambda s: sum(comb(s, kind.overlap(s, other)) for other in kind.partners(s))
-        return sum(n * (subsets(s) + (sum(blocks for _, _, blocks in kind.ranges(s)) if s > boundary else 0)) for s, n in sizes.items())
+        return sum(n * (subsets(s) + (kind.leading(s) if s > boundary else 0)) for s, n in sizes.items())
 
     return min(range(1, SMALL * share[0] // share[1]), key=lambda b: (cost(b), b))
 
@@ -178,8 +169,41 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInPandas(run, "doc_id long, n long, key long")
 
 
-def _postings(docs: DataFrame, width: int, signatures: Signatures) -> DataFrame:
-    """Index entries (sig, key, n, first).
+def frequencies(docs: DataFrame, width: int) -> np.ndarray:
+    """About how many texts each n-gram is in, on a logarithmic scale, by the low bits of its hash.
+
+    The table has COUNTERS entries of one byte at any size of the corpus.  Where
+    n-grams share an entry, rare ones look more frequent, which costs time but
+    never a link: any order that is the same for all sets will do.
+    """
+    part = COUNTERS // 64
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingle, total = Shingler(width), np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, (shingle(text) & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
+        own = np.minimum(total, 255).astype(np.uint8)
+        yield pd.DataFrame({"part": range(64), "counts": [own[i * part : (i + 1) * part].tobytes() for i in range(64)]})
+
+    def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in parts:
+            for i, counts in zip(batch["part"], batch["counts"]):
+                totals[i] = totals.get(i, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+        for i, total in totals.items():
+            yield pd.DataFrame({"part": [i], "counts": [(np.log2(total + 1.0) * 6).astype(np.uint8).tobytes()]})
+
+    schema = "part int, counts binary"
+    rows = docs.select("text").mapInPandas(count, schema).repartition(64, "part").mapInPandas(add, schema).collect()
+    table = np.zeros(COUNTERS, np.uint8)
+    for r in rows:
+        table[r["part"] * part : (r["part"] + 1) * part] = np.frombuffer(r["counts"], np.uint8)
+    return table
+
+
+def _postings(docs: DataFrame, width: int, signatures: Signatures, counts: np.ndarray) -> DataFrame:
+    """Index entries (sig, key, n, place, first).
 
     Within a batch, the entries of a list refer to the first of them, so that
     of a very long list only one entry per batch has to meet the others.
@@ -188,14 +212,15 @@ def _postings(docs: DataFrame, width: int, signatures: Signatures) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle, seen = Shingler(width), set()
         for batch in batches:
-            sigs, keys, sizes = [], [], []
+            sigs, keys, sizes, places = [], [], [], []
             for text in batch["text"]:
                 grams = shingle(text)
                 if not len(grams) or (key := set_key(grams)) in seen:
                     continue
                 seen.add(key)
-                own = distinct(signatures(grams))
+                own, at = signatures(grams, counts)
                 sigs.append(own)
+                places.append(at)
                 keys.append(np.full(len(own), key))
                 sizes.append(np.full(len(own), len(grams)))
             if len(seen) > 1_000_000:  # copies are dropped to save work; those missed do no harm
@@ -203,17 +228,21 @@ def _postings(docs: DataFrame, width: int, signatures: Signatures) -> DataFrame:
             if not sigs:
                 continue
             sig, key, n = np.concatenate(sigs).view(np.int64), np.concatenate(keys), np.concatenate(sizes)
-            order = np.lexsort((key, sig))
-            sig, key, n = sig[order], key[order], n[order]
+            place = np.concatenate(places)
+            order = np.lexsort((key, place, sig))
+            sig, key = sig[order], key[order]
             starts = np.flatnonzero(np.concatenate([[True], sig[1:] != sig[:-1]]))
             lengths = np.diff(np.append(starts, len(sig)))
             first = pd.array(np.repeat(key[starts], lengths), "Int64")
             first[np.repeat(lengths == 1, lengths)] = pd.NA
+            # Back in the order of the documents, whose equal keys then lie together and shuffle as fewer bytes.
+            back = np.argsort(order)
+            sig, key, first = sig[back], key[back], first[back]
             for at in range(0, len(sig), 200_000):
                 cut = slice(at, at + 200_000)
-                yield pd.DataFrame({"sig": sig[cut], "key": key[cut], "n": n[cut], "first": first[cut]})
+                yield pd.DataFrame({"sig": sig[cut], "key": key[cut], "n": n[cut], "place": place[cut], "first": first[cut]})
 
-    return docs.select("text").mapInPandas(run, "sig long, key long, n long, first long")
+    return docs.select("text").mapInPandas(run, "sig long, key long, n long, place long, first long")
 
 
 def _shared(spark: SparkSession, docs: DataFrame, sets: DataFrame, width: int, pairs_path: str) -> DataFrame:
@@ -260,13 +289,15 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, share:
     signatures = Signatures(share, choose_boundary(sizes, share))
 
     # Entries that refer to an earlier one of their batch are spread by their own key.
-    met = Window.partitionBy("sig", F.when(F.col("key") != F.col("first"), F.col("key")))
+    met = Window.partitionBy("sig", "apart")
     lists = (
-        _postings(named, width, signatures)
+        _postings(named, width, signatures, frequencies(named, width))
+        .withColumn("apart", F.when(F.col("key") != F.col("first"), F.col("key")))
         .withColumn("low", F.min("key").over(met))
         .withColumn("high", F.max("key").over(met))
+        .withColumn("head", F.min(F.struct("place", "key")).over(met)["key"])
         .where("first is not null or low != high")
-        .select("sig", "key", "n", F.when(F.col("key") != F.col("first"), F.col("first")).otherwise(F.col("low")).alias("hub"))
+        .select("sig", "key", "n", "place", F.when(F.col("key") != F.col("first"), F.col("first")).otherwise(F.col("head")).alias("hub"))
     )
     lists.write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
@@ -284,19 +315,27 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, share:
     distance = 1 - F.col("both") / (F.col("a_n") + F.col("b_n") - F.col("both"))
     known = compared.groupBy(F.col("a").alias("key")).agg(F.first("b").alias("head"), F.first(distance).alias("far"))
     members = (
-        lists.select("sig", "key", "n")
+        lists.withColumn("before", F.row_number().over(Window.partitionBy("key").orderBy("place", "sig")) - 1)
+        .withColumn("behind", F.count("*").over(Window.partitionBy("key")) - F.col("before") - 1)
+        .select("sig", "key", "n", "place", "before", "behind")
         .join(spark.read.parquet(f"{folder}/roots").withColumnRenamed("node", "key"), "key", "left")
         .join(known, "key", "left")
-        .select("sig", "key", "n", F.coalesce("root", "key").alias("root"), F.coalesce("head", "key").alias("head"), F.coalesce("far", F.lit(0.0)).alias("far"))
+        .select("sig", "key", "n", "place", "before", "behind", F.coalesce("root", "key").alias("root"), F.coalesce("head", "key").alias("head"), F.coalesce("far", F.lit(0.0)).alias("far"))
     )
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     several = members.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("sig")
     several.write.parquet(f"{folder}/several")
     open_ = members.join(spark.read.parquet(f"{folder}/several"), "sig", "left_semi")
-    x, y = (open_.select("sig", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "n", "root", "head", "far")]) for side in "xy")
+    x, y = (open_.select("sig", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "n", "place", "before", "behind", "root", "head", "far")]) for side in "xy")
     near = 1 - share[0] / share[1] + 1e-9
-    fits = F.least("x_n", "y_n") * share[1] >= F.greatest("x_n", "y_n") * share[0]
+    # Where two sets meet, they share no more than what lies after, and before only n-grams that are in a list.
+    most = F.least("x_before", "y_before") + F.least(F.col("x_n") - F.col("x_place"), F.col("y_n") - F.col("y_place"))
+    # Of their first n-grams they share only listed ones; the others are what one of them has beyond its first.
+    later = lambda n: F.ceil(n * share[0] / share[1] - 1e-9) - 1
+    first = F.least("x_before", "y_before") + 1 + F.least("x_behind", "y_behind") + F.greatest(later(F.col("x_n")), later(F.col("y_n")))
+    enough = lambda shared: shared * (share[0] + share[1]) >= (F.col("x_n") + F.col("y_n")) * share[0]
+    fits = enough(most) & (enough(first) | (F.least("x_n", "y_n") <= signatures.boundary))
     ruled_out = (F.col("x_head") == F.col("y_head")) & (F.abs(F.col("x_far") - F.col("y_far")) > near)
     rest = x.join(y, "sig").where((F.col("x_root") < F.col("y_root")) & fits & ~ruled_out).select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct()
     rest.write.parquet(f"{folder}/rest")
