@@ -126,6 +126,8 @@ def publish_records(enriched: DataFrame) -> DataFrame:
         F.parse_json(F.to_json(F.struct(*_PUBLISHED_FIELDS), {"ignoreNullFields": "false"})),
         "$", "map<string,variant>",
     )
-    others = F.transform_values("other_fields", lambda _, v: F.parse_json(v))
+    # A message may carry a field named like a computed one; the computed value is published.
+    carried = F.map_filter("other_fields", lambda k, _: ~k.isin(_PUBLISHED_FIELDS))
+    others = F.transform_values(carried, lambda _, v: F.parse_json(v))
     value = F.to_json(F.map_concat(others, named))
     return enriched.select("partition", "offset", F.col("content_key").alias("key"), value.alias("value"))

@@ -23,7 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        # Only a session without the setting (a local run) gets a folder of its own.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        # Only a local run gets a folder of its own.
         path = tempfile.mkdtemp(prefix="changelens-")
         log.warning("%s is unset; using %s for this session", CHECKPOINT_CONF, path)
         spark.conf.set(CHECKPOINT_CONF, path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import LOG_SCHEMA
+from ..sources.tables import LOG_SCHEMA, MESSAGE_ID
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -54,13 +54,11 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def dedupe_stream(log: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a message on a stream.
+def dedupe_stream(log: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a message on a stream, however late they come.
 
-    Copies are identical, so they share their broker timestamp; state for a
-    message id is kept only while copies can still arrive, bounded by the
-    watermark on ``timestamp``.
+    The ids of all messages are kept as streaming state.  There is no watermark:
+    a partition may lag behind another by any time, and Spark would drop its
+    messages, not only copies, once they are older than the watermark.
     """
-    return log.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
+    return log.dropDuplicates(MESSAGE_ID)
