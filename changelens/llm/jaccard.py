@@ -16,7 +16,9 @@ The size at which the second way gets cheaper is computed from the set sizes.
 A list of n near copies gives n candidate pairs, not n * n / 2: each with the
 list's head, the member with the fewest n-grams of its own, thus the closest to
 what they were copied from.  Only where a list still holds several components after
-these are checked are its other pairs looked at, so no link is lost.
+these are checked are its other pairs looked at, so no link is lost.  There, a short
+bitmap of each set bounds what two sets can share (Sandes, Teodoro and Melo, "Bitmap
+Filter", 2020), so that near copies below the threshold are told apart in the join.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ from changelens.session import run_dir
 SMALL = 24
 #: Entries in the table of n-gram frequencies, a power of two.
 COUNTERS = 1 << 22
+#: 64-bit words in a set's bitmap.
+WORDS = 8
 #: Rows up to which a list of ids (8 or 16 bytes each) is broadcast.
 SENT = 1_000_000
 
@@ -97,6 +101,16 @@ def set_key(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh64_intdigest(grams.tobytes())).astype(np.int64))
 
 
+def parity(grams: np.ndarray) -> np.ndarray:
+    """A bitmap whose bits tell if an odd number of the n-grams fall on them.
+
+    Shared n-grams cancel out between two sets, so their bitmaps differ in no
+    more bits than the sets do in n-grams.
+    """
+    odd = np.bincount((grams >> np.uint64(32)).astype(np.int64) % (64 * WORDS), minlength=64 * WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 class Signatures:
     """What two linked sets must have in common, as 64-bit hashes."""
 
@@ -164,9 +178,10 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             grams = [shingle(t) for t in batch["text"]]
             keys = [set_key(g) if len(g) else None for g in grams]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(g) for g in grams], "key": pd.array(keys, "Int64")})
+            bits = [parity(g) if len(g) else None for g in grams]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(g) for g in grams], "key": pd.array(keys, "Int64"), "bits": bits})
 
-    return docs.mapInPandas(run, "doc_id long, n long, key long")
+    return docs.mapInPandas(run, "doc_id long, n long, key long, bits array<long>")
 
 
 def frequencies(docs: DataFrame, width: int) -> np.ndarray:
@@ -327,7 +342,10 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, share:
     several = members.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("sig")
     several.write.parquet(f"{folder}/several")
     open_ = members.join(spark.read.parquet(f"{folder}/several"), "sig", "left_semi")
-    x, y = (open_.select("sig", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "n", "place", "before", "behind", "root", "head", "far")]) for side in "xy")
+    open_.select("key").distinct().write.parquet(f"{folder}/open")
+    bitmaps = sets.join(few(spark, f"{folder}/open"), "key", "left_semi").groupBy("key").agg(F.first("bits").alias("bits"))
+    open_ = open_.join(bitmaps, "key")
+    x, y = (open_.select("sig", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "n", "place", "before", "behind", "root", "head", "far", "bits")]) for side in "xy")
     near = 1 - share[0] / share[1] + 1e-9
     # Where two sets meet, they share no more than what lies after, and before only n-grams that are in a list.
     most = F.least("x_before", "y_before") + F.least(F.col("x_n") - F.col("x_place"), F.col("y_n") - F.col("y_place"))
@@ -335,7 +353,8 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, share:
     later = lambda n: F.ceil(n * share[0] / share[1] - 1e-9) - 1
     first = F.least("x_before", "y_before") + 1 + F.least("x_behind", "y_behind") + F.greatest(later(F.col("x_n")), later(F.col("y_n")))
     enough = lambda shared: shared * (share[0] + share[1]) >= (F.col("x_n") + F.col("y_n")) * share[0]
-    fits = enough(most) & (enough(first) | (F.least("x_n", "y_n") <= signatures.boundary))
+    apart = sum(F.bit_count(F.col("x_bits")[i].bitwiseXOR(F.col("y_bits")[i])) for i in range(WORDS))
+    fits = enough(most) & (enough(first) | (F.least("x_n", "y_n") <= signatures.boundary)) & enough((F.col("x_n") + F.col("y_n") - apart) / 2)
     ruled_out = (F.col("x_head") == F.col("y_head")) & (F.abs(F.col("x_far") - F.col("y_far")) > near)
     rest = x.join(y, "sig").where((F.col("x_root") < F.col("y_root")) & fits & ~ruled_out).select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct()
     rest.write.parquet(f"{folder}/rest")
