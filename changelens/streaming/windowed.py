@@ -1,12 +1,14 @@
 """Event-time window totals and rankings on a stream, emitted once a window closes.
 
 A row counts in a window only if it arrives (broker ``timestamp``) no later
-than the window end plus the allowed lateness, so a window is final -- closed
--- once a message with a later arrival time has been seen.  Each micro-batch
-appends its on-time window contributions to a contributions table, records
-the highest arrival time seen, and emits the windows that this batch closed:
-those whose end plus lateness lies between the previous and the new highest
-arrival time.  All writes overwrite the batch's own folder, so a retried batch
+than the window end plus the allowed lateness, so a window is closed once a
+message with a later arrival time has been seen.  Each micro-batch appends its
+on-time window contributions to a contributions table, records the highest
+arrival time seen, and emits the windows that this batch closed: those whose
+end plus lateness lies between the previous and the new highest arrival time.
+A partition that lags behind the others may still bring on-time rows for a
+closed window; the batch that reads them emits that window anew, and readers
+take the latest emission of each window.  All writes overwrite the batch's own folder, so a retried batch
 changes nothing; the checkpoint carries the stream position across restarts.
 After a bounded replay (``availableNow``) ``flush`` emits the windows still
 open, since no more input can reach them.
@@ -26,15 +28,23 @@ def _emit(spark: SparkSession, root: str, batch_id: int, group: str, k: int | No
           lo_micros: int | None, hi_micros: int | None, lateness_seconds: int) -> None:
     contrib = keyed_table.read_all(spark, f"{root}/contrib").filter(F.col("batch_id") <= batch_id)
     close = F.unix_micros("window_end") + F.lit(lateness_seconds * 1_000_000)
-    if lo_micros is not None:
-        contrib = contrib.filter(close >= F.lit(lo_micros))
     if hi_micros is not None:
         contrib = contrib.filter(close < F.lit(hi_micros))
+    if lo_micros is not None:
+        due = (close >= F.lit(lo_micros)) | (F.col("batch_id") == batch_id)
+        contrib = contrib.join(contrib.filter(due).select("window_end").distinct(), "window_end", "left_semi")
     totals = ranking.window_totals(ranking.earliest_per_window_event(contrib.drop("batch_id"), group), group)
     out = ranking.top_per_window(totals, k, group) if k else totals
     keyed_table.write_batch(out, f"{root}/windows", batch_id)
 
 
+def latest_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every emitted window as last emitted."""
+    emitted = keyed_table.read_all(spark, f"{root}/windows")
+    last = emitted.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
+    return emitted.join(last, ["window_end", "batch_id"], "left_semi").drop("batch_id")
+
+
 def _max_arrival(spark: SparkSession, root: str, before_batch: int) -> int | None:
     if not keyed_table.exists(spark, f"{root}/progress"):
         return None
@@ -69,4 +79,4 @@ def run_windowed(spark: SparkSession, enriched_dir: str, root: str, span: str, s
     if flush and last["batch"] >= 0:
         done = _max_arrival(spark, root, last["batch"] + 1)
         _emit(spark, root, last["batch"] + 1, group, k, done, None, lateness_seconds)
-    return keyed_table.read_all(spark, f"{root}/windows").drop("batch_id")
+    return latest_windows(spark, root)

@@ -65,6 +65,21 @@ def test_windows_emitted_only_when_closed(spark, small_dir):
     assert late_close == 0
 
 
+def test_windows_count_on_time_rows_of_a_lagging_partition(spark, small_dir):
+    paths, _ = streams._enrich_run(spark, small_dir, "t_lag")
+    from changelens.streaming import keyed_table, windowed
+
+    run = lambda source, root: windowed.run_windowed(spark, source, root, "1 hour", "1 hour", 7200, "content_type")
+    enriched = keyed_table.read_all(spark, paths.enriched).drop("batch_id")
+    lagging = F.col("partition") == enriched.agg(F.max("partition")).first()[0]
+    split = f"{paths.root}/split"
+    keyed_table.write_batch(enriched.filter(~lagging), split, 0)
+    run(split, f"{paths.root}/w_split")
+    # The other partition's rows, all of them older than what has been read, come after a restart.
+    keyed_table.write_batch(enriched.filter(lagging), split, 1)
+    same(run(split, f"{paths.root}/w_split"), run(paths.enriched, f"{paths.root}/w_whole"))
+
+
 def _parsed(df):
     return sorted((r["key"], r["seq"], json.dumps(json.loads(r["value"]), sort_keys=True)) for r in df.collect())
 
