@@ -267,7 +267,8 @@ def _shared(spark: SparkSession, docs: DataFrame, sets: DataFrame, width: int, p
     """
     pairs = spark.read.parquet(pairs_path)
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    sets.join(wanted, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").write.parquet(f"{pairs_path}-docs")
+    # Copies are combined before the shuffle, so a large group of them doesn't meet in one task.
+    sets.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(wanted, "key", "left_semi").select("doc_id").write.parquet(f"{pairs_path}-docs")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle = Shingler(width)
@@ -343,7 +344,7 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, share:
     several.write.parquet(f"{folder}/several")
     open_ = members.join(spark.read.parquet(f"{folder}/several"), "sig", "left_semi")
     open_.select("key").distinct().write.parquet(f"{folder}/open")
-    bitmaps = sets.join(few(spark, f"{folder}/open"), "key", "left_semi").groupBy("key").agg(F.first("bits").alias("bits"))
+    bitmaps = sets.groupBy("key").agg(F.first("bits").alias("bits")).join(few(spark, f"{folder}/open"), "key", "left_semi")
     open_ = open_.join(bitmaps, "key")
     x, y = (open_.select("sig", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "n", "place", "before", "behind", "root", "head", "far", "bits")]) for side in "xy")
     near = 1 - share[0] / share[1] + 1e-9
