@@ -73,5 +73,7 @@ def exact_sum(col, scale: int = 6) -> Column:
     seconds) and summed as a decimal, so the total does not depend on how rows
     are split over tasks or micro-batches.
     """
-    d = F.coalesce(_c(col), F.lit(0.0)).try_cast(f"decimal(30,{scale})")
-    return F.sum(d).cast("double")
+    value = F.coalesce(_c(col), F.lit(0.0))
+    d = value.try_cast(f"decimal(30,{scale})")
+    # Values too large for the decimal are added as they are.
+    return F.coalesce(F.sum(d).cast("double"), F.lit(0.0)) + F.sum(F.when(d.isNull(), value).otherwise(0.0))

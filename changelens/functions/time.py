@@ -13,8 +13,9 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
-# A zone designator at the end of ISO-8601 text: Z, +hh:mm, +hhmm or +hh.
-_ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+# A zone designator at the end of ISO-8601 text, after a time: Z, +hh:mm, +hhmm or +hh.
+_ZONE_SUFFIX = r"(Z|z|[T ]\d.*[+-]\d{2}(:?\d{2})?)$"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def _c(col) -> Column:
@@ -38,14 +39,22 @@ def parse_iso_utc(text) -> Column:
     Unparsable text gives NULL instead of failing the job.
     """
     t = F.trim(_c(text))
-    zoned = F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    zoned = (
+        F.when(t.rlike(_ZONE_SUFFIX), t)
+        .when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00Z")))
+        .otherwise(F.concat(t, F.lit("Z")))
+    )
     return F.try_to_timestamp(zoned)
 
 
 def iso_utc_text(ts) -> Column:
     """ISO-8601 UTC text with microseconds and a trailing Z, e.g. 2024-05-01T00:00:00.000000Z."""
-    as_utc = F.to_utc_timestamp(_c(ts), F.current_timezone())
-    return F.date_format(as_utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    micros = F.pmod(F.unix_micros(_c(ts)), F.lit(MICROS_PER_DAY))
+    hour = F.floor(micros / MICROS_PER_HOUR)
+    minute = F.pmod(F.floor(micros / MICROS_PER_MINUTE), F.lit(60))
+    second = F.pmod(F.floor(micros / 1_000_000), F.lit(60))
+    time = F.format_string("T%02d:%02d:%02d.%06dZ", hour, minute, second, F.pmod(micros, F.lit(1_000_000)))
+    return F.concat(utc_date(ts).cast("string"), time)
 
 
 def epoch_millis(ts) -> Column:

@@ -87,9 +87,17 @@ def _with_prev(df: DataFrame, key: str, order: list[str], value: F.Column, name:
     return d.withColumn(name, F.coalesce("_in", "_before")["v"]).drop("_v", "_bk", "_in", "_before")
 
 
-def _with_next(df: DataFrame, key: str, order: list[str], value: F.Column, name: str) -> DataFrame:
-    """Add ``name``: struct(v) of the next row of the same ``key`` by ``order`` (NULL for the last)."""
-    d = df.withColumn("_v", value).withColumn("_bk", F.floor(F.col("offset") / OFFSET_BUCKET).cast("long"))
+def with_next(df: DataFrame, key: str, order: list[str], value: F.Column, name: str,
+              bucket: F.Column | None = None) -> DataFrame:
+    """Add ``name``: struct(v) of the next row of the same ``key`` by ``order`` (NULL for the last).
+
+    Rows are grouped in (key, ``bucket``), which must rise with ``order``
+    (default: buckets of offsets); the last row of a bucket takes the first
+    value of the key's next non-empty bucket.
+    """
+    if bucket is None:
+        bucket = F.floor(F.col("offset") / OFFSET_BUCKET).cast("long")
+    d = df.withColumn("_v", value).withColumn("_bk", bucket)
     w = Window.partitionBy(key, "_bk").orderBy(*order)
     d = d.withColumn("_in", F.lead(F.struct(F.col("_v").alias("v"))).over(w))
     firsts = d.groupBy(key, "_bk").agg(F.min_by(F.struct(F.col("_v").alias("v")), F.struct(*order)).alias("_first"))
@@ -117,7 +125,7 @@ def version_history(states: DataFrame) -> DataFrame:
     )
     marked = s.withColumn("opens", opens).filter(F.col("opens") | F.col("deleted"))
     ts = F.timestamp_millis(F.col("ts_ms"))
-    out = _with_next(marked, "id", order, ts, "_next").filter(F.col("opens"))
+    out = with_next(marked, "id", order, ts, "_next").filter(F.col("opens"))
     return out.select(
         "id", ts.alias("valid_from"), F.col("_next.v").alias("valid_to"), *CONTENT_FIELDS,
         F.col("_next").isNull().alias("is_current"),

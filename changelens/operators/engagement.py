@@ -21,7 +21,7 @@ def _seconds() -> F.Column:
     return F.col("duration_ms").cast("decimal(12,0)") / F.lit(1000).cast("decimal(4,0)")
 
 
-def _sum_seconds() -> F.Column:
+def sum_seconds() -> F.Column:
     return F.sum(_seconds()).cast("double")
 
 
@@ -45,7 +45,7 @@ def by_content_item(events: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
         F.count(F.when(F.col("event_type") == "finish", 1)).alias("finishes"),
-        _sum_seconds().alias("engagement_seconds"),
+        sum_seconds().alias("engagement_seconds"),
         F.avg(pct).alias("avg_pct"),
     )
 
@@ -71,7 +71,7 @@ def daily_rollup(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
-        _sum_seconds().alias("engagement_seconds"),
+        sum_seconds().alias("engagement_seconds"),
     )
 
 
@@ -85,8 +85,8 @@ def daily_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def distinct_users_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """HyperLogLog estimate of distinct users per item (relative standard error ~0.8% at k=14).
+def distinct_users_approx(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct users per item (relative standard error ~0.4% at k=16).
 
     Sketches are built map-side and merged, so a heavily engaged item never
     gathers its users in one task.
@@ -129,7 +129,7 @@ def age_cohorts(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     return e.groupBy(cohort.alias("cohort")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("content_id").alias("items"),
-        _sum_seconds().alias("engagement_seconds"),
+        sum_seconds().alias("engagement_seconds"),
     )
 
 
@@ -140,7 +140,7 @@ def user_summary(events: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_distinct("content_id").alias("items"),
-            _sum_seconds().alias("engagement_seconds"),
+            sum_seconds().alias("engagement_seconds"),
             F.min("event_ts").alias("first_event_ts"),
             F.max("event_ts").alias("last_event_ts"),
             F.array_sort(F.collect_set("device")).alias("devices"),

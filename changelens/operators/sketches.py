@@ -1,76 +1,17 @@
-"""Heavy hitters with guaranteed recall from mergeable per-partition summaries.
+"""Keys that hold a large share of all rows.
 
-Each task counts its own keys and keeps the ``capacity`` most frequent,
-together with ``floor`` = the largest count it dropped (every key outside the
-summary occurred at most ``floor`` times there).  Summing, per key, the kept
-count or the task's floor over all tasks over-estimates each key by at most
-``sum(floor) <= n / (capacity + 1)``, and a key holding a share ``s`` of all
-rows holds at least share ``s`` in some task, where it ranks within the top
-``1/s`` and is therefore kept.  Only ``capacity`` rows per task are shuffled,
-however skewed the keys are.
+Counts are combined in each task before they are shuffled, so a key with most
+of the rows costs one row per task.  The counts are exact.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
-
-_SUMMARY_SCHEMA = "key string, cnt long, floor long, part_rows long, is_total boolean"
-
-
-def _summaries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        rows = 0
-        for pdf in batches:
-            keys = pdf["key"].dropna()
-            rows += len(keys)
-            counts.update(keys.value_counts().to_dict())
-        top = counts.most_common(capacity + 1)
-        floor = top[capacity][1] if len(top) > capacity else 0
-        kept = top[:capacity]
-        out = pd.DataFrame(
-            {
-                "key": [k for k, _ in kept] + [None],
-                "cnt": [c for _, c in kept] + [0],
-                "floor": [floor] * (len(kept) + 1),
-                "part_rows": [rows] * (len(kept) + 1),
-                "is_total": [False] * len(kept) + [True],
-            }
-        )
-        yield out
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key: str, report_share: float = 0.01, capacity: int = 2000) -> DataFrame:
-    """Keys whose estimated count reaches ``report_share`` of the non-NULL rows.
 
-    Estimates never undercount and overcount by at most ``n / (capacity + 1)``;
-    with the defaults every key with 1% of rows is reported, none under
-    0.95%, and no estimate exceeds the truth by more than 0.05% of ``n``.
-    """
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _summaries(capacity), _SUMMARY_SCHEMA
-    )
-    # The summaries hold at most capacity + 1 rows per task; checkpointing
-    # them (to the shared checkpoint folder) lets the totals and the per-key
-    # sums read one materialized copy instead of rescanning the input.
-    shared_dir(df.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    totals = summaries.filter("is_total")
-    n = totals.agg(F.sum("part_rows")).scalar()
-    slack = totals.agg(F.sum("floor")).scalar()
-    per_key = (
-        summaries.filter(~F.col("is_total"))
-        .groupBy("key")
-        .agg(F.sum(F.col("cnt") - F.col("floor")).alias("over_floor"))
-    )
-    est = per_key.select(F.col("key").alias(key), (F.col("over_floor") + slack).alias("estimated_events"))
-    return est.filter(F.col("estimated_events") >= F.lit(report_share) * n)
+def heavy_hitters(df: DataFrame, key: str, report_share: float = 0.01) -> DataFrame:
+    """Keys with at least ``report_share`` of the rows whose key is not NULL, and their number of rows."""
+    known = df.agg(F.count(key)).scalar()
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("estimated_events"))
+    return counts.filter(F.col("estimated_events") >= F.lit(report_share) * known)

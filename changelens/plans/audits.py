@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audit, order_stats
+from ..operators import audit, order_stats, schema_profile
 from ..sources.tables import both_logs, content_log, distinct_messages, engagement_log
 from pyspark.sql import functions as F
 
@@ -19,6 +19,11 @@ def change_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.change_volume(both_logs(spark, data_dir))
 
 
+def message_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types that producers send on each topic, and since when."""
+    return schema_profile.profile(both_logs(spark, data_dir))
+
+
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute: arriving engagement messages and capture-to-broker delivery time."""
     return audit.lag_monitor(engagement_log(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import engagement as E
-from ..operators import ranking, sketches
+from ..operators import journeys, ranking, sketches
 from ..sources.tables import read_table
 
 
@@ -82,3 +82,22 @@ def trending_content_daily(spark: SparkSession, data_dir: str, days: int = 7, k:
     """Per day, items ranked by events over the trailing ``days`` days."""
     return ranking.trending_daily(_events(spark, data_dir), days, k)
 
+
+def content_engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per content item, the users that played, then paused, then finished it."""
+    return journeys.funnel(_events(spark, data_dir))
+
+
+def user_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the users first seen in a week that come back in each later week."""
+    return journeys.weekly_retention(_events(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's engagement split into sessions at pauses longer than ``gap_seconds``."""
+    return journeys.sessions(_events(spark, data_dir), gap_seconds)
+
+
+def watch_next_content(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each content item, the items users turn to next."""
+    return journeys.watch_next(_events(spark, data_dir), k)

@@ -100,3 +100,45 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY events
            FROM win)
 SELECT event_date, CAST(rank AS INTEGER) AS rank, content_id, events FROM ranked WHERE rank <= 5
 """
+
+CONTENT_ENGAGEMENT_FUNNEL_SQL = """
+WITH e AS (SELECT * FROM engagement_source WHERE content_id IS NOT NULL AND user_id IS NOT NULL),
+paused AS (SELECT DISTINCT p.content_id, p.user_id, p.event_ts FROM e p JOIN e a USING (content_id, user_id)
+           WHERE p.event_type = 'pause' AND a.event_type = 'play' AND p.event_ts > a.event_ts),
+finished AS (SELECT DISTINCT f.content_id, f.user_id FROM e f JOIN paused p USING (content_id, user_id)
+             WHERE f.event_type = 'finish' AND f.event_ts > p.event_ts)
+SELECT i.content_id,
+       (SELECT count(DISTINCT user_id) FROM e WHERE e.content_id = i.content_id AND event_type = 'play') AS played,
+       (SELECT count(DISTINCT user_id) FROM paused p WHERE p.content_id = i.content_id) AS paused,
+       (SELECT count(*) FROM finished f WHERE f.content_id = i.content_id) AS finished
+FROM (SELECT DISTINCT content_id FROM engagement_source WHERE content_id IS NOT NULL) i
+"""
+
+USER_RETENTION_WEEKLY_SQL = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', event_ts)) AS DATE) AS week
+           FROM engagement_source WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY 1),
+n AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS users,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM w JOIN c USING (user_id) JOIN n USING (cohort_week) GROUP BY 1, 2
+"""
+
+USER_SESSIONS_SQL = """
+WITH o AS (SELECT *, CASE WHEN event_ts - lag(event_ts) OVER u <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+           FROM engagement_source WHERE user_id IS NOT NULL WINDOW u AS (PARTITION BY user_id ORDER BY event_ts)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_ts) AS session FROM o)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
+       count(DISTINCT content_id) AS items, sum(duration_ms / 1000.0) AS engagement_seconds
+FROM s GROUP BY user_id, session
+"""
+
+WATCH_NEXT_CONTENT_SQL = """
+WITH m AS (SELECT content_id, lead(content_id) OVER (PARTITION BY user_id ORDER BY event_ts, id) AS next_content_id
+           FROM engagement_source WHERE user_id IS NOT NULL AND content_id IS NOT NULL),
+p AS (SELECT content_id, next_content_id, count(*) AS transitions FROM m
+      WHERE next_content_id <> content_id GROUP BY 1, 2),
+r AS (SELECT *, transitions / sum(transitions) OVER (PARTITION BY content_id) AS share,
+             row_number() OVER (PARTITION BY content_id ORDER BY transitions DESC, next_content_id) AS rank FROM p)
+SELECT content_id, CAST(rank AS INTEGER) AS rank, next_content_id, transitions, share FROM r WHERE rank <= 5
+"""

@@ -108,6 +108,12 @@ def serving_upsert(spark: SparkSession, data_dir: str, now: dt.datetime | None =
     return WS.read_serving(spark, paths).select(*warehouse.DOC_COLUMNS)
 
 
+def serving_document_history(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """The sequence of documents each serving key held, to see which record overwrote which."""
+    paths = _warehouse_batch(spark, data_dir, "document_history", ("transform", "publish"), now)
+    return warehouse.document_history(WS.read_published(spark, paths))
+
+
 def engagement_leaderboard(spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
                            prefix: str = warehouse.SERVING_PREFIX) -> DataFrame:
     """Flagship: content types ranked by engaged seconds over all serving documents.
@@ -187,7 +193,7 @@ def external_export(spark: SparkSession, data_dir: str) -> DataFrame:
     paths, _ = _enrich_run(spark, data_dir, "export")
     export_dir = f"{paths.root}/export"
     state_jobs.run_export(spark, paths.enriched, export_dir)
-    back = spark.read.json(export_dir)
+    back = spark.read.schema("partition int, offset long, content_key string, event_date date").json(export_dir)
     return back.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset"),
