@@ -69,7 +69,7 @@ def engagement_seconds_quantiles_approx(spark: SparkSession, data_dir: str) -> D
 
 
 def heavy_hitter_content_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Content items drawing at least 1% of events, with never-under estimates."""
+    """Content items drawing at least 1% of events, with their number of events."""
     return sketches.heavy_hitters(_events(spark, data_dir), "content_id")
 
 
