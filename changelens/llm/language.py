@@ -22,6 +22,8 @@ WIDTH = 1024
 SYMBOLS = 1024
 #: Texts bundled in one matrix product.
 TOGETHER = 128
+#: Texts whose profiles a task holds at a time.
+HELD = 8 * TOGETHER
 
 _TABLE: list[np.ndarray] = []
 
@@ -82,9 +84,11 @@ def learn(labelled: DataFrame, most: int = 4000) -> dict[str, np.ndarray]:
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            made = profiles(batch["text"].tolist())
-            for lang, at in batch.groupby("lang").indices.items():
-                sums[lang] = sums.get(lang, 0) + made[at].sum(0, dtype=np.float64)
+            for start in range(0, len(batch), HELD):
+                held = batch.iloc[start : start + HELD]
+                made = profiles(held["text"].tolist())
+                for lang, at in held.groupby("lang").indices.items():
+                    sums[lang] = sums.get(lang, 0) + made[at].sum(0, dtype=np.float64)
         for lang, total in sums.items():
             yield pd.DataFrame({"lang": lang, "at": np.arange(WIDTH, dtype=np.int32), "value": total})
 
@@ -109,9 +113,8 @@ def identify(text: Column, learned: dict[str, np.ndarray]) -> Column:
     own = known - common
     own = (own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
-    @F.pandas_udf("lang string, score double")
-    def name(texts: pd.Series) -> pd.DataFrame:
-        made = profiles(texts.tolist())
+    def compare(texts: list[str | None]) -> pd.DataFrame:
+        made = profiles(texts)
         empty = ~made.any(axis=1)
         if not len(own):
             return pd.DataFrame({"lang": ["und"] * len(texts), "score": 0.0})
@@ -120,6 +123,11 @@ def identify(text: Column, learned: dict[str, np.ndarray]) -> Column:
         best = np.where(empty, len(own), cosines.argmax(1))
         return pd.DataFrame({"lang": names[best], "score": np.where(empty, 0.0, np.clip(cosines.max(1), 0, 1)).astype(float)})
 
+    @F.pandas_udf("lang string, score double")
+    def name(texts: pd.Series) -> pd.DataFrame:
+        starts = range(0, max(1, len(texts)), HELD)
+        return pd.concat([compare(texts.iloc[at : at + HELD].tolist()) for at in starts], ignore_index=True)
+
     return name(text)
 
 
