@@ -107,10 +107,10 @@ def best_path(found: list[tuple[str, str, int]]) -> tuple[str, float]:
 
 
 def main_text(html: str | None, path: str | None) -> str:
-    """The blocks under ``path``, or under the page's own best path if it has none there."""
+    """The blocks under ``path``, or under the page's own best path if it has none there, an empty line between them."""
     found = blocks(html)
     under = lambda p: [text for at, text, _ in found if at == p or at.startswith(p + "/")]
-    return "\n".join((under(path) if path else []) or under(best_path(found)[0]))
+    return "\n\n".join((under(path) if path else []) or under(best_path(found)[0]))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -155,4 +155,4 @@ def test_main_text_follows_the_host(spark):
     page = '<html><body><nav><a href="/">Home</a></nav><div class="post-{i}"><h1>T &amp; t</h1><p><b>One\n two<br>three<p>Four</div><div class="comments"><p>{noise}</p></div><script>x="</p>"</script></body>'
     rows = [(i, "http://h.example/x", page.format(i=i, noise="noise " * 50)) for i in range(3)] + [(3, None, None), (4, "", "plain")]
     got = {r["page_id"]: r["text"] for r in extraction.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {**dict.fromkeys(range(3), "T & t\nOne two three\nFour"), 3: "", 4: "plain"}
+    assert got == {**dict.fromkeys(range(3), "T & t\n\nOne two three\n\nFour"), 3: "", 4: "plain"}
