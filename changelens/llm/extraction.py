@@ -27,30 +27,90 @@ _CONTAINERS = frozenset("html body main article section div header footer nav as
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre address figcaption caption summary hr".split())
 #: Elements and names of what surrounds an article.
 _OUTSIDE = frozenset("head nav footer aside form button menu dialog".split())
-_OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|adbox|banner|sponsor(?:ed)?|promo(?:tion)?|nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|side|footer|masthead|site-header|page-header|topbar|"
-    r"comments?|respond|disqus|replies|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|toolbar|pagination|pager|search|complementary|contentinfo)(?:$|[\s_-]|\d)",
-    re.I,
+#: What holds text of its own, often more than the article has.
+_OTHERS = r"comments?|respond|disqus|replies|cookies?|consent|gdpr|related|recommended"
+_LISTED = (
+    rf"(?:{_OTHERS}|ads?|adverts?|advertisements?|adbox|banner|sponsor(?:ed)?|promo(?:tion)?|nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|side|footer|masthead|site-header|page-header|topbar|"
+    r"notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|widget|toolbar|pagination|pager|search|complementary|contentinfo)"
 )
+_OUTSIDE_NAMES = re.compile(rf"(?:^|[_-]){_LISTED}(?:$|[_-]|\d)", re.I)
+_WHOLE_NAME = re.compile(rf"{_LISTED}\d*", re.I)
+_OTHERS_NAMES = re.compile(rf"(?:^|[_-])(?:{_OTHERS})(?:$|[_-]|\d)", re.I)
+#: Names that tell what an element contains or how it is shown, not what it is.
+_STATE = re.compile(r"(?:has|have|with|without|no|is)[_-].*|.*[_-](?:open|closed|enabled|disabled|on|off)", re.I)
+#: How surely an element is outside the article: part of a name says so, a whole name, the name of others' text, its tag.
+_PART, _WHOLE, _OTHER, _TAG = 1, 2, 3, 4
+#: An element so marked is not outside if it holds more than this share of the page's text.
+_SHARES = {_PART: 0.5, _WHOLE: 0.9}
 _FIGURES = re.compile(r"\d+")
 
 
+def _mark(tag: str, names: dict[str, str], in_article: bool) -> int:
+    """How surely an element is outside the article, 0 if nothing says so.
+
+    Headings and the sections of an article often have their title as id, such
+    as "related-work"; of those ids only a whole name of others' text counts.
+    """
+    if tag in _OUTSIDE and tag != "form" or tag == "header" and not in_article:
+        return _TAG
+    mark = _PART if tag == "form" else 0
+    if tag in ("html", "body"):
+        return mark
+    titled = re.fullmatch(r"h[1-6]", tag) or in_article and (tag == "section" or "section" in names.get("class", "").lower().split())
+    for kind, value in names.items():
+        for name in value.split():
+            if not _OUTSIDE_NAMES.search(name) or _STATE.fullmatch(name):
+                continue
+            if kind == "id" and titled:
+                mark = max(mark, _OTHER if tag[0] != "h" and re.fullmatch(_OTHERS, name, re.I) else 0)
+            else:
+                mark = max(mark, _OTHER if _OTHERS_NAMES.search(name) else _WHOLE if _WHOLE_NAME.fullmatch(name) else _PART)
+    return mark
+
+
+def _outside(nodes: list[tuple[int, str, int, int]], free: list[int]) -> list[bool]:
+    """Which elements (parent, path, mark, greatest mark around it that it overrides) are outside the article.
+
+    ``free`` has the characters of each element's own text that aren't linked.
+    A name is overruled if most of the page's text is in the element.
+    """
+
+    def spread(marks: list[int]) -> list[int]:
+        """The greatest mark in force at each element."""
+        found: list[int] = []
+        for (parent, _, _, clears), mark in zip(nodes, marks):
+            above = found[parent] if found else 0
+            found.append(max(mark, above if above > clears else 0))
+        return found
+
+    marks = [mark for _, _, mark, _ in nodes]
+    held = [n if sure < _OTHER else 0 for n, sure in zip(free, spread(marks))]
+    for i in range(len(nodes) - 1, 0, -1):
+        held[nodes[i][0]] += held[i]
+    marks = [0 if mark in _SHARES and held[i] > _SHARES[mark] * held[0] else mark for i, mark in enumerate(marks)]
+    out = spread(marks)
+    if not any(n for n, sure in zip(free, out) if not sure):
+        out = spread([mark if mark == _TAG else 0 for mark in marks])
+    return [sure > 0 for sure in out]
+
+
 def blocks(html: str | None) -> list[tuple[str, str, int]]:
     """The text blocks outside menus, adverts and the like: container path, text, characters in links.
 
     Character references are decoded, white space becomes single spaces, and
     elements may be left open, as in most pages.
     """
-    found: list[tuple[str, str, int]] = []
-    open_: list[tuple[str, str, bool]] = []  # tag, path, outside the article
+    found: list[tuple[int, str, int]] = []
+    nodes = [(0, "", 0, 0)]
+    open_: list[tuple[str, int]] = []  # tag, place in nodes
     text: list[str] = []
     linked = in_link = 0
 
     def end_block() -> None:
         nonlocal linked
         whole = " ".join(unescape("".join(text)).split())
-        if whole and not (open_ and open_[-1][2]):
-            found.append((open_[-1][1] if open_ else "", whole, linked))
+        if whole:
+            found.append((open_[-1][1] if open_ else 0, whole, linked))
         text.clear()
         linked = 0
 
@@ -80,14 +140,27 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
                 if not _NAMES.search(m[4]):
                     continue
             names = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m[4])}
-            above, out = (open_[-1][1], open_[-1][2]) if open_ else ("", False)
-            inside = re.search(r"\b(?:article|main)\b", above)
-            out = out or tag in _OUTSIDE or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and any(_OUTSIDE_NAMES.search(x) for x in names.values())
-            step = above if tag in _BLOCKS else f"{above}/{tag}" + "".join(f".{c}" for c in sorted(_FIGURES.sub("#", names.get("class", "")).split()))
-            open_.append((tag, step, out))
+            parent = open_[-1][1] if open_ else 0
+            above = nodes[parent][1]
+            mark = _mark(tag, names, bool(re.search(r"\b(?:article|main)\b", above)))
+            kind = "main" if names.get("role", "").lower() == "main" else tag
+            clears = 0
+            if kind == "main":
+                mark, clears = 0, _TAG
+            elif tag == "article":
+                # Comments and teasers can be articles too.
+                mark = mark if mark == _OTHER else 0
+                clears = 0 if mark or re.search(r"/article\b", above) else _WHOLE
+            step = above if tag in _BLOCKS else f"{above}/{kind}" + "".join(f".{c}" for c in sorted(_FIGURES.sub("#", names.get("class", "")).replace("/", "|").split()))
+            open_.append((tag, len(nodes)))
+            nodes.append((parent, step, mark, clears))
     text.append(page[at:])
     end_block()
-    return found
+    free = [0] * len(nodes)
+    for node, whole, n in found:
+        free[node] += max(0, len(whole) - n)
+    out = _outside(nodes, free)
+    return [(nodes[node][1], whole, n) for node, whole, n in found if not out[node]]
 
 
 def best_path(found: list[tuple[str, str, int]]) -> tuple[str, float]:

@@ -156,3 +156,24 @@ def test_main_text_follows_the_host(spark):
     rows = [(i, "http://h.example/x", page.format(i=i, noise="noise " * 50)) for i in range(3)] + [(3, None, None), (4, "", "plain")]
     got = {r["page_id"]: r["text"] for r in extraction.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {**dict.fromkeys(range(3), "T & t\n\nOne two three\n\nFour"), 3: "", 4: "plain"}
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="has-sidebar"><article>{text}</article><div class="sidebar"><p>Other</div></div>',
+        '<div class="content-sidebar-wrap"><div class="content">{text}</div><div class="sidebar"><p>Other</div></div>',
+        '<div class="widget"><main>{text}</main><p>Other</div>',
+        '<form id="search-form"><div>{text}</div></form><div class="comments"><p>{noise}</div>',
+        '<article>{text}</article><div id="comments"><article class="comment-body"><p>{noise}</article></div>',
+    ],
+)
+def test_names_around_an_article_do_not_hide_it(page):
+    text = '<h1>Title</h1><p>Some text of the article<h2 id="side-effects">Side effects</h2><p>None'
+    want = "Title\n\nSome text of the article\n\nSide effects\n\nNone"
+    assert extraction.main_text(page.format(text=text, noise="noise " * 50), None) == want
+
+
+def test_sections_of_an_article_are_not_judged_by_their_titles():
+    page = '<article><p>Text<section id="related-work"><h2>Related work</h2><p>Much</section><section id="comments"><p>Other</section></article>'
+    assert [text for _, text, _ in extraction.blocks(page)] == ["Text", "Related work", "Much"]
