@@ -1,8 +1,8 @@
 """Main text of web pages, by paths that the pages of a host agree on.
 
-A page's text blocks are scored by the container that holds them.  Each page
-votes for its best container's generalised path (tags and classes, figures
-removed), Spark counts the votes per host, and every page is read again with its
+A page's text blocks are scored by the container that holds them.  From the best
+one, a page climbs to the element that holds the whole article and votes for its
+generalised path (tags and classes, figures removed).  Spark counts the votes per host, and every page is read again with its
 host's winning path.  A page with an odd layout follows its siblings.
 """
 
@@ -42,6 +42,8 @@ _STATE = re.compile(r"(?:has|have|with|without|no|is)[_-].*|.*[_-](?:open|closed
 _PART, _WHOLE, _OTHER, _TAG = 1, 2, 3, 4
 #: An element so marked is not outside if it holds more than this share of the page's text.
 _SHARES = {_PART: 0.5, _WHOLE: 0.9}
+#: Characters from which an unlinked block counts as prose.
+PROSE = 80
 _FIGURES = re.compile(r"\d+")
 
 
@@ -94,23 +96,24 @@ def _outside(nodes: list[tuple[int, str, int, int]], free: list[int]) -> list[bo
     return [sure > 0 for sure in out]
 
 
-def blocks(html: str | None) -> list[tuple[str, str, int]]:
-    """The text blocks outside menus, adverts and the like: container path, text, characters in links.
+def blocks(html: str | None) -> list[tuple[str, str, int, bool]]:
+    """The text blocks outside menus, adverts and the like: container path, text, characters in links, whether it is a main heading.
 
     Character references are decoded, white space becomes single spaces, and
     elements may be left open, as in most pages.
     """
-    found: list[tuple[int, str, int]] = []
+    found: list[tuple[int, str, int, bool]] = []
     nodes = [(0, "", 0, 0)]
     open_: list[tuple[str, int]] = []  # tag, place in nodes
     text: list[str] = []
     linked = in_link = 0
+    heading = False
 
     def end_block() -> None:
         nonlocal linked
         whole = " ".join(unescape("".join(text)).split())
         if whole:
-            found.append((open_[-1][1] if open_ else 0, whole, linked))
+            found.append((open_[-1][1] if open_ else 0, whole, linked, heading))
         text.clear()
         linked = 0
 
@@ -127,6 +130,7 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
             text.append(" ")
         elif tag in _BLOCKS or tag in _OUTSIDE or tag in _CONTAINERS:
             end_block()
+            heading = tag == "h1" and not m[2]
             if tag in _BLOCKS and (not m[4] or not _NAMES.search(m[4])) and not any(x[0] == tag for x in open_[-1:]):
                 continue
             if m[2]:
@@ -157,33 +161,68 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
     text.append(page[at:])
     end_block()
     free = [0] * len(nodes)
-    for node, whole, n in found:
+    for node, whole, n, _ in found:
         free[node] += max(0, len(whole) - n)
     out = _outside(nodes, free)
-    return [(nodes[node][1], whole, n) for node, whole, n in found if not out[node]]
+    return [(nodes[node][1], *block) for node, *block in found if not out[node]]
 
 
-def best_path(found: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """The container path with the most text, and its score.
+def _under(at: str, path: str) -> bool:
+    return at == path or at.startswith(path + "/")
+
+
+def whole_article(found: list[tuple[str, str, int, bool]], path: str) -> str:
+    """The path of the element around ``path`` that holds the whole article.
+
+    That is the outermost article element, or else the main element.  Without
+    either, it is the last parent whose other blocks belong to the text: most of
+    it isn't linked, and there is prose or the main heading.  A main heading
+    beside an article element belongs to it, too.
+    """
+    steps = path.split("/")
+    tags = [step.partition(".")[0] for step in steps]
+    for tag in ("article", "main"):
+        if tag in tags:
+            path = "/".join(steps[: tags.index(tag) + 1])
+            break
+    else:
+        tag = ""
+    best = path
+    while path and tag != "main":
+        path = path.rpartition("/")[0]
+        others = [(len(text), linked, heading) for at, text, linked, heading in found if _under(at, path) and not _under(at, best)]
+        mostly_free = sum(n for n, _, _ in others) > 2 * sum(linked for _, linked, _ in others)
+        if mostly_free and any(not linked and (heading or n >= PROSE and not tag) for n, linked, heading in others):
+            best = path
+        if path.rpartition("/")[2].partition(".")[0] == "main":
+            break
+    return best
+
+
+def best_path(found: list[tuple[str, str, int, bool]]) -> tuple[str, float]:
+    """The path of the article around the container with the most text, and that one's score.
 
     A block counts for its container and half for the one around it, less what
     is linked; an article or main element counts a half more.
     """
     scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in found:
+    for path, text, linked, _ in found:
         own = max(0, len(text) - 2 * linked)
         scores[path] += own
         scores[path.rpartition("/")[0]] += own / 2
     weigh = lambda path: scores[path] * (1.5 if re.match(r"(?:article|main)\b", path.rpartition("/")[2]) else 1)
     best = max(scores, key=lambda path: (weigh(path), path), default="")
-    return best, weigh(best) if scores else 0.0
+    return whole_article(found, best), weigh(best) if scores else 0.0
 
 
 def main_text(html: str | None, path: str | None) -> str:
-    """The blocks under ``path``, or under the page's own best path if it has none there, an empty line between them."""
+    """The article at ``path``, or at the page's own best path if it has none there; an empty line between blocks."""
     found = blocks(html)
-    under = lambda p: [text for at, text, _ in found if at == p or at.startswith(p + "/")]
-    return "\n\n".join((under(path) if path else []) or under(best_path(found)[0]))
+    if path and any(_under(at, path) for at, *_ in found):
+        path = whole_article(found, path)
+    else:
+        path = best_path(found)[0]
+    return "\n\n".join(text for at, text, *_ in found if _under(at, path))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -176,4 +176,19 @@ def test_names_around_an_article_do_not_hide_it(page):
 
 def test_sections_of_an_article_are_not_judged_by_their_titles():
     page = '<article><p>Text<section id="related-work"><h2>Related work</h2><p>Much</section><section id="comments"><p>Other</section></article>'
-    assert [text for _, text, _ in extraction.blocks(page)] == ["Text", "Related work", "Much"]
+    assert [text for _, text, *_ in extraction.blocks(page)] == ["Text", "Related work", "Much"]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article><h1>Title</h1><p>{lead}</p><div class="body"><p>{long}</div></article><div><a href="/">More</a></div>',
+        '<main><h1>Title</h1><article><p>{lead}</p><div class="w-1/2"><p>{long}</div></article></main><p>Imprint',
+        '<div class="page"><h1>Title</h1><div class="intro"><p>{lead}</div><div class="body"><p>{long}</div></div><div><a href="/">More</a></div>',
+    ],
+)
+def test_main_text_is_the_whole_article(spark, page):
+    lead, long = "lead " * 20, "long " * 200
+    rows = [(i, "http://h.example/x", page.format(lead=lead, long=long)) for i in range(2)]
+    got = extraction.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in got] == [f"Title\n\n{lead.strip()}\n\n{long.strip()}"] * 2
