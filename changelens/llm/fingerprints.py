@@ -1,13 +1,15 @@
 """Document fingerprints that tell which paragraphs differ between versions.
 
-A text is cut into paragraphs where its own words say so, thus a change moves
-only the cuts beside it.  The paragraphs' digests go into an invertible Bloom
-lookup table: each is added to one cell in each of three tables, and a cell keeps
-the number, the exclusive-or of its digests and that of their checks.  Taking
-one fingerprint from another leaves the digests in which the versions differ;
-cells that hold a single one are peeled off until none is left (Eppstein,
-Goodrich, Uyeda and Varghese, "What's the Difference?", 2011).  If too many
-differ to be peeled, larger tables are tried.  All of it is Spark SQL.
+A text is cut into paragraphs of a few words where its own words say so, thus a
+change moves only the cuts beside it.  The paragraphs' digests are dealt by
+their first bits into groups, more of them for a longer text, and each group goes
+into an invertible Bloom lookup table: a digest is added to one cell in each of
+three tables, and a cell keeps the number, the exclusive-or of its digests and
+that of their checks.  Taking one group from another leaves the digests in which
+the versions differ; cells that hold a single one are peeled off until none is
+left (Eppstein, Goodrich, Uyeda and Varghese, "What's the Difference?", 2011).
+Where the digests themselves are at hand they are compared as sets, which counts
+the same without a limit on the differences.  All of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -16,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TABLES = 3
-#: Cells in each table of a stored fingerprint.
+#: Cells in each table of a group.
 CELLS = 8
-#: A text has about this many paragraphs, up to twice as many.
-PARAGRAPHS = 8
+#: Words in a typical paragraph, a power of two.
+WORDS = 8
+#: A group has about this many paragraphs, up to twice as many.
+GROUP = 32
 LONG_MIN = -(1 << 63)
 
 
@@ -35,19 +39,10 @@ def word_hashes(text: Column) -> Column:
     return F.when(F.length(trimmed) > 0, words).otherwise(F.array().cast("array<long>"))
 
 
-def span(hashes: Column) -> Column:
-    """Words in a typical paragraph: the power of two that gives PARAGRAPHS to twice as many."""
-    return F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(F.greatest(F.size(hashes), F.lit(1)) / PARAGRAPHS)))).cast("long")
-
-
-def cuts(hashes: Column, words: Column) -> Column:
-    """Ends of the runs of about ``words`` words, a power of two: where two neighbours' hashes say so."""
+def cuts(hashes: Column) -> Column:
+    """Ends of the runs of about WORDS words: where two neighbours' hashes say so."""
     places = F.when(F.size(hashes) > 1, F.sequence(F.lit(1), F.size(hashes) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.filter(places, lambda i: is_cut(hashes, i, words))
-
-
-def is_cut(hashes: Column, i: Column, words: Column) -> Column:
-    return hashes[i - 1].bitwiseXOR(hashes[i]).bitwiseAND(words - 1) == 0
+    return F.filter(places, lambda i: hashes[i - 1].bitwiseXOR(hashes[i]).bitwiseAND(F.lit(WORDS - 1)) == 0)
 
 
 def paragraphs(hashes: Column, ends: Column) -> Column:
@@ -120,52 +115,40 @@ def peel(difference: Column, cells: Column, rounds: int = 12) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common paragraphs among all of two fingerprints (structs of ``fingerprint``), 0 to 1.
+    """Share of common paragraphs among all of two texts, 0 to 1, by their distinct digests."""
+    share = lambda common: common / (F.size(a) + F.size(b) - common)
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(let(F.size(F.array_intersect(a, b)), share))
 
-    Fingerprints keep paragraphs of two lengths, so texts of up to about twice
-    the other's length are compared at a common one; others have the likeness 0.
-    The stored cells are tried first, then tables large enough for all
-    paragraphs, then twice and four times as large.
-    """
 
-    def compare(pair: Column) -> Column:
-        p, q = pair["p"], pair["q"]
-        total = F.size(p["digests"]) + F.size(q["digests"])
+def groups(digests: Column) -> Column:
+    """The cells of each group of sorted digests that isn't empty, as structs of ``group`` and ``cells``."""
+    count = F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(F.greatest(F.size(digests), F.lit(1)) / GROUP))))
 
-        def attempt(found: Column, times: Column) -> Column:
-            cells = F.when(times == 0, F.lit(CELLS)).otherwise((total * 0.6).cast("int") * times + 3).cast("long")
-            stored = subtract(p["cells"], q["cells"])
-            larger = lambda c: subtract(sketch(p["digests"], c), sketch(q["digests"], c))
-            return F.when(found.isNotNull(), found).otherwise(let(cells, lambda c: peel(F.when(times == 0, stored).otherwise(larger(c)), c)))
+    def made(width: Column) -> Column:
+        group = lambda d: F.floor(F.shiftrightunsigned(d, 32) / width)
+        last = F.filter(F.sequence(F.lit(1), F.size(digests)), lambda i: (i == F.size(digests)) | (group(digests[i - 1]) != group(F.get(digests, i))))
 
-        none = F.lit(None).cast("struct<a:int,b:int>")
-        found = F.aggregate(F.array(*[F.lit(t) for t in (0, 1, 2, 4)]), none, attempt)
-        return let(found, lambda d: F.when(total == 0, 1.0).otherwise((F.size(p["digests"]) - d["a"]) / (F.size(p["digests"]) + d["b"])))
+        def one(ends: Column) -> Column:
+            start = lambda i: F.when(i == 0, 0).otherwise(F.get(ends, i - 1))
+            cells = lambda end, first: sketch(F.slice(digests, first + 1, end - first), F.lit(CELLS).cast("long"))
+            return F.transform(ends, lambda end, i: F.struct(group(digests[end - 1]).alias("group"), let(start(i), lambda first: cells(end, first)).alias("cells")))
 
-    own = F.when(a["span"] < b["span"], a["coarse"]).otherwise(a["fine"])
-    other = F.when(b["span"] < a["span"], b["coarse"]).otherwise(b["fine"])
-    near = F.greatest(a["span"], b["span"]) <= 2 * F.least(a["span"], b["span"])
-    return F.coalesce(F.when(near, let(F.struct(own.alias("p"), other.alias("q")), compare)), F.lit(0.0))
+        return let(last, one)
 
+    return F.when(F.size(digests) > 0, let(F.lit(2.0**32) / count, made))
 
-def fingerprint(text: Column) -> Column:
-    """A struct of ``span`` and, for that and the double length, the paragraphs' ``digests`` and ``cells``."""
-    cells = F.lit(CELLS).cast("long")
-
-    def made(s: Column) -> Column:
-        level = lambda ends: let(paragraphs(s["hashes"], ends), lambda d: F.struct(d.alias("digests"), sketch(d, cells).alias("cells")))
-        coarse = lambda ends: F.filter(ends, lambda i: is_cut(s["hashes"], i, s["words"] * 2))
-        both = lambda ends: F.struct(s["words"].alias("span"), level(ends).alias("fine"), let(coarse(ends), level).alias("coarse"))
-        return let(cuts(s["hashes"], s["words"]), both)
 
-    hashed = let(word_hashes(F.coalesce(text, F.lit(""))), lambda h: F.struct(h.alias("hashes"), span(h).alias("words")))
-    return let(hashed, made)
+def fingerprint(text: Column) -> Column:
+    """A struct of the paragraphs' sorted ``digests`` and the cells of their ``groups``, null without any."""
+    digests = let(word_hashes(F.coalesce(text, F.lit(""))), lambda h: let(cuts(h), lambda ends: F.sort_array(paragraphs(h, ends))))
+    return let(digests, lambda d: F.struct(d.alias("digests"), groups(d).alias("groups")))
 
 
 def as_text(print_: Column) -> Column:
     """A fingerprint's cells in hexadecimal; equal texts have equal ones."""
     cell = lambda p: F.concat(F.hex(p["n"]), F.lit("."), F.hex(p["x"]), F.lit("."), F.hex(p["c"]))
-    return F.concat_ws("/", print_["span"].cast("string"), *[F.array_join(F.transform(print_[k]["cells"], cell), ",") for k in ("fine", "coarse")])
+    group = lambda g: F.concat(F.hex(g["group"]), F.lit(":"), F.array_join(F.transform(g["cells"], cell), ","))
+    return F.coalesce(F.array_join(F.transform(print_["groups"], group), "/"), F.lit(""))
 
 
 def with_next(docs: DataFrame, rows_together: int = 4000, most: int = 4096) -> DataFrame:
@@ -208,13 +191,13 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         .withColumn("changed", F.when(~F.col("extra"), fingerprint(F.col("edited"))))
         .withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
         .drop("text", "next_text", "edited")
-        .withColumn("next_own", F.lead("own").over(order))
+        .withColumn("fingerprint", as_text(F.col("own")))
+        .withColumn("edited_fingerprint", as_text(F.col("changed")))
+        .withColumn("digests", F.col("own.digests"))
+        .withColumn("near_edited", likeness(F.col("digests"), F.col("changed.digests")))
+        .drop("own", "changed")
+        .withColumn("next_digests", F.lead("digests").over(order))
         .where(~F.col("extra"))
     )
-    return prints.select(
-        "doc_id", "n_chars", "edited_sha256",
-        as_text(F.col("own")).alias("fingerprint"),
-        as_text(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next_own")).alias("near_next"),
-    )
+    near_next = likeness(F.col("digests"), F.col("next_digests"))
+    return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", F.coalesce(near_next, F.lit(0.0)).alias("near_next"))

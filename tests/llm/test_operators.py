@@ -192,3 +192,18 @@ def test_main_text_is_the_whole_article(spark, page):
     rows = [(i, "http://h.example/x", page.format(lead=lead, long=long)) for i in range(2)]
     got = extraction.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r["text"] for r in got] == [f"Title\n\n{lead.strip()}\n\n{long.strip()}"] * 2
+
+
+def test_scattered_edits_leave_long_texts_alike(spark):
+    words = [f"w{i}" for i in range(1600)]
+    edited = [f"x{i}" if i % 40 == 20 else w for i, w in enumerate(words)]
+    rows = docs(spark, [" ".join(t) for t in (words[:127], words[:256], edited, words)])
+    got = {r["doc_id"]: r for r in fingerprints.edited_fingerprints(rows).collect()}
+    assert got[3]["near_next"] > 0.4 and got[1]["near_next"] > 0.35 and got[2]["near_next"] < 0.2
+    assert len(got[3]["fingerprint"]) > 2 * len(got[0]["fingerprint"])
+
+
+def test_groups_give_the_digests_that_differ(spark):
+    made = spark.range(1).select(*[F.transform(F.sequence(F.lit(a), F.lit(a + 29)), lambda i: F.xxhash64(i)).alias(n) for n, a in (("a", 0), ("b", 4))])
+    cells = [fingerprints.groups(F.sort_array(n))[0]["cells"] for n in ("a", "b")]
+    assert tuple(made.select(fingerprints.peel(fingerprints.subtract(*cells), F.lit(8).cast("long")).alias("d")).first()["d"]) == (4, 4)
