@@ -20,7 +20,8 @@ DAY_DATE = r"(?<![\d./])[0-3]\d([./])[01]\d\1(?:19|20)\d\d(?![\d/])"
 SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)(?:\(\d{3}\) |\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
+#: All digits in a row, up to a date or the like; a card may be a part of them.
+CARD = rf"(?<![\d.-])\d(?:[ -]?(?!{ISO_DATE}|{SECURITY}|(?<!\d)\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}(?!\d))\d){{12,}}(?![\d-])"
 SECRET = r"(?<=[=:] ?[\"'])[0-9a-f]{32,64}(?=[\"'])"
 #: The first that fits at a place counts.  What starts with a digit, sign or bracket is tried only there.
 ANY = "|".join((rf"(?=[\d+(])(?:{'|'.join((DAY_DATE, ADDRESS, ISO_DATE, SECURITY, PHONE, CARD))})", EMAIL, rf"(?=[A-Z]{{2}}\d){ACCOUNT}", rf"(?=[0-9a-f]{{32}}){SECRET}"))
@@ -108,6 +109,37 @@ def _mod97(account: Column) -> Column:
     return F.aggregate(F.filter(F.split(turned, ""), lambda c: c != ""), F.lit(0), add)
 
 
+def _is_card(m: Column) -> Column:
+    return _let(_digits(m), lambda d: F.length(d).between(13, 19) & d.rlike("[1-9]") & (F.pmod(luhn_sum(d, 1), F.lit(10)) == 0))
+
+
+def _parts(m: Column) -> Column:
+    """A matched value as structs of ``value`` and ``kept``: whether it stays as it is.
+
+    Of digits in a row, from the left, the longest part between separators that
+    is a valid card is a value of its own; what lies beside it is kept.
+    """
+    part = lambda value, kept: F.struct(value.alias("value"), F.lit(kept).alias("kept"))
+
+    def split(numbers: Column) -> Column:
+        run = lambda i, n: F.array_join(F.slice(numbers, i, n), "")
+
+        def step(s: Column, i: Column) -> Column:
+            most = F.least(F.lit(19), F.size(numbers) - i + 1)
+            fits = F.filter(F.sequence(most, F.lit(1), F.lit(-1)), lambda n: _is_card(run(i, n)))
+            add = lambda n: F.struct(
+                F.concat(s["parts"], F.array(F.when(n.isNull(), part(numbers[i - 1], True)).otherwise(part(run(i, n), False)))).alias("parts"),
+                (i + F.coalesce(n, F.lit(1))).alias("next"),
+            )
+            return F.when(i < s["next"], s).otherwise(_let(F.get(fits, F.lit(0)), add))
+
+        start = F.struct(F.array().cast("array<struct<value:string,kept:boolean>>").alias("parts"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(numbers)), start, step, lambda s: s["parts"])
+
+    in_a_row = m.rlike(r"^\d[\d -]*$") & (F.length(_digits(m)) >= 13)
+    return F.when(in_a_row, _let(F.regexp_extract_all(m, F.lit(r"\d+[ -]?"), F.lit(0)), split)).otherwise(F.array(part(m, False)))
+
+
 def _card(key: str, m: Column) -> Column:
     body = F.substr(_digits(m), F.lit(2), F.length(_digits(m)) - 2)
     new = F.concat(F.substr(_digits(m), F.lit(1), F.lit(1)), permute_digits(key, "card", body))
@@ -149,7 +181,6 @@ def pseudonym(key: str, m: Column) -> Column:
     secret = F.substr(F.sha2(F.concat_ws(":", F.lit(key), F.lit("secret"), m), 256), F.lit(1), F.length(m))
     octets = F.forall(F.split(m, r"\."), lambda x: x.cast("int") < 256)
     dated = lambda form: F.try_to_timestamp(m, F.lit(form)).isNotNull()
-    is_card = (F.length(_digits(m)) >= 13) & (F.pmod(luhn_sum(_digits(m), 1), F.lit(10)) == 0) & (_digits(m).rlike("[1-9]"))
     return (
         F.when(F.contains(m, F.lit("@")), F.concat(name, F.lit("@"), F.substring_index(m, "@", -1)))
         .when(whole(r"\d{1,3}(?:\.\d{1,3}){3}"), F.when(octets, _address(key, m)).otherwise(m))
@@ -159,7 +190,7 @@ def pseudonym(key: str, m: Column) -> Column:
         .when(whole(r"\d{3}-\d\d-\d{4}"), _refill(m, permute_digits(key, "security", _digits(m))))
         .when(whole(r"[A-Z]{2}\d\d.*"), F.when((_mod97(m) == 1) & (F.length(_digits(m)) >= 6), _account(key, m)).otherwise(m))
         .when(whole(r"[0-9a-f]{32,64}"), secret)
-        .when(whole(r"\d[\d -]*") & (F.length(_digits(m)) >= 13), F.when(is_card, _card(key, m)).otherwise(m))
+        .when(whole(r"\d[\d -]*") & (F.length(_digits(m)) >= 13), F.when(_is_card(m), _card(key, m)).otherwise(m))
         .otherwise(F.concat(country, _refill(rest, permute_digits(key, "phone", _digits(rest)))))
     )
 
@@ -177,12 +208,12 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str = "n_
     found = F.when(own.rlike("[0-9@]") & own.rlike(ANY), F.regexp_extract_all(own, F.lit(ANY), F.lit(0)))
     between = F.split(own, ANY, -1)
     new = F.col("_new")
-    changed = F.size(F.filter(F.zip_with("_found", new, lambda a, b: a != b), lambda changed: changed))
-    joined = F.concat(F.array_join(F.zip_with(F.slice("_between", 1, F.size(new)), new, lambda a, b: F.concat(a, b)), ""), F.element_at("_between", -1))
+    changed = F.size(F.filter(F.zip_with(F.flatten("_found"), F.flatten(new), lambda a, b: a["value"] != b), lambda changed: changed))
+    joined = F.concat(F.array_join(F.zip_with(F.slice("_between", 1, F.size(new)), new, lambda a, b: F.concat(a, F.array_join(b, ""))), ""), F.element_at("_between", -1))
     return (
         docs.drop(*([count] if count in docs.columns else []))
-        .withColumn("_found", found)
-        .withColumn("_new", F.transform("_found", lambda m: pseudonym(key, m)))
+        .withColumn("_found", F.transform(found, _parts))
+        .withColumn("_new", F.transform("_found", lambda parts: F.transform(parts, lambda p: F.when(p["kept"], p["value"]).otherwise(pseudonym(key, p["value"])))))
         .withColumn("_between", F.when(F.col("_found").isNotNull(), between))
         .withColumn(count, F.when(F.col("_found").isNull(), 0).otherwise(changed).cast("int"))
         .withColumn(text, F.when(F.col("_found").isNull(), own).otherwise(joined))

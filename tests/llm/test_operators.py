@@ -207,3 +207,12 @@ def test_groups_give_the_digests_that_differ(spark):
     made = spark.range(1).select(*[F.transform(F.sequence(F.lit(a), F.lit(a + 29)), lambda i: F.xxhash64(i)).alias(n) for n, a in (("a", 0), ("b", 4))])
     cells = [fingerprints.groups(F.sort_array(n))[0]["cells"] for n in ("a", "b")]
     assert tuple(made.select(fingerprints.peel(fingerprints.subtract(*cells), F.lit(8).cast("long")).alias("d")).first()["d"]) == (4, 4)
+
+
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Well-known test numbers, no real cards.
+    texts = ["4111 1111 1111 1111 123", "4111111111111111 12/27", "12 4111111111111111", "12 34 56 4111-1111-1111-1111", "4111 1111 1111 1111 5500 0000 0000 0004", "4111 1111 1111 1112 123"]
+    got = [(r["text"], r["n_replaced"]) for r in pseudonyms.pseudonymise(docs(spark, texts), "key").orderBy("doc_id").collect()]
+    assert [n for _, n in got] == [1, 1, 1, 1, 2, 0] and got[5][0] == texts[5]
+    assert not any("1111111111" in text.replace(" ", "").replace("-", "") for text, _ in got[:5])
+    assert got[0][0].endswith(" 123") and got[1][0].endswith(" 12/27") and got[2][0].startswith("12 ") and got[3][0].startswith("12 34 56 ")
