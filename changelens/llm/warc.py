@@ -228,7 +228,10 @@ def archive_pages(spark: SparkSession, pages: DataFrame, smallest: int = 1000) -
         .groupBy("archive")
         .agg(F.collect_list(F.struct("place", F.col("first.record_id").alias("record_id"))).alias("revisits"))
     )
-    archives = listing.select("archive").distinct().join(revisits, "archive", "left")
+    names = listing.select("archive").distinct()
+    # The table is tiny but stands for all payloads, so its rows are spread over as many tasks.
+    # By another hash than the join's: Spark leaves out a shuffle that seems to repeat one.
+    archives = names.join(revisits, "archive", "left").repartition(max(1, names.count()), F.xxhash64("archive"))
     normalise(archives, f"{folder}/streams", f"{folder}/records").write.parquet(f"{folder}/archives")
     return spark.read.parquet(f"{folder}/archives"), f"{folder}/records"
 

@@ -216,3 +216,9 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert [n for _, n in got] == [1, 1, 1, 1, 2, 0] and got[5][0] == texts[5]
     assert not any("1111111111" in text.replace(" ", "").replace("-", "") for text, _ in got[:5])
     assert got[0][0].endswith(" 123") and got[1][0].endswith(" 12/27") and got[2][0].startswith("12 ") and got[3][0].startswith("12 34 56 ")
+
+
+def test_archives_are_rewritten_in_several_tasks(spark):
+    rows = spark.range(80).repartition(8).select(F.col("id").alias("key"), F.lit("u").alias("uri"), F.col("id").cast("string").alias("payload"))
+    archives, _ = warc.archive_pages(spark, rows)
+    assert archives.count() == 8 and len(archives.inputFiles()) > 1
