@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelens.llm import cleaning, extraction, fingerprints, jaccard, language, mixing, packing, pseudonyms, sharding, topk, warc
+from changelens.llm import alignment, cleaning, extraction, fingerprints, jaccard, language, mixing, packing, phrases, pieces, pseudonyms, sharding, topk, warc
 from changelens.sources.tables import read_table
 
 
@@ -58,3 +58,20 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.page_texts(read_table(spark, data_dir, "pages"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return alignment.aligned_texts(spark, read_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than by chance."""
+    return phrases.collocations(spark, read_table(spark, data_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's piece ids and what they decode to, as digests."""
+    made = pieces.round_trip(read_table(spark, data_dir, "documents"))
+    ids = F.sha2(F.array_join("ids", ","), 256)
+    return made.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
