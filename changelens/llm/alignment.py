@@ -17,16 +17,15 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm import pieces, tokens
+from changelens.llm.slices import slices
 from changelens.session import run_dir
 
-#: Texts, and about how many of their characters, aligned at a time.
-TEXTS, CHARACTERS = 500, 1_000_000
+ALIGNED = "n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>"
 #: The most id pairs whose counts are sent to all tasks.
 FREQUENT = 1 << 20
 
@@ -51,22 +50,18 @@ class Aligner:
         library = self._b.library
         piece = lambda i: bytes([int(library.id_to_piece(i)[3:5], 16)]) if library.is_byte(i) else library.id_to_piece(i).replace(pieces.BLANK, " ").encode()
         b = [piece(i) for i in range(self._b.size)]
-        self._spelled = a, b
         self._lengths = np.array([*map(len, a)]), np.array([*map(len, b)])
         # An id with what may follow it: another of its side, the other side, or the next group.
         most = max(len(a), len(b))
         self._written = np.array([[f"{i}{mark}" for i in range(most)] for mark in ",|;"], dtype=object)
 
-    def __call__(self, texts: list[str | None]) -> pd.DataFrame:
+    def __call__(self, texts: list[str | None]) -> list[pa.Array]:
         """Per text: token numbers, groups as text, and each linked id pair with its number of links."""
-        found = []
-        for text, a, b in zip(texts, self._a([f" {t or ''}" for t in texts]), self._b(texts)):
-            a, b = np.frombuffer(a, "<u4").astype(np.int64), np.frombuffer(b, "<i4").astype(np.int64)
-            whole = f" {text}".encode() if text else None
-            same = whole and all(b"".join(map(s.__getitem__, ids.tolist())) == whole for s, ids in zip(self._spelled, (a, b)))
-            found.append((a, b) if same else (a[:0], b[:0]))
-        a, b = (np.concatenate(side) for side in zip(*found))
-        n_a, n_b = (np.array([*map(len, side)]) for side in zip(*found))
+        # Blanks written as such in a text come back as spaces from the pieces.
+        usable = [t if t and pieces.BLANK not in t else None for t in texts]
+        found = self._a([f" {t}" if t else "" for t in usable]), self._b(usable)
+        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in found)
+        n_a, n_b = (np.array([len(ids) // 4 for ids in side]) for side in found)
         # Both sides of a text have the same bytes, so all texts can lie in one row.
         a_ends, b_ends = np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b])
         to_b, to_a = np.searchsorted(b_ends, a_ends), np.searchsorted(a_ends, b_ends)
@@ -80,26 +75,19 @@ class Aligner:
         bounds = np.append(0, np.cumsum(n_a + n_b)).tolist()
         groups = ["".join(written[x:y])[:-1] for x, y in zip(bounds, bounds[1:])]
 
-        # Each stretch between two ends, of whichever side, lies in one token of both.
-        cuts = np.union1d(a_ends, b_ends)
-        at_a = np.searchsorted(a_ends, cuts)
-        doc = np.searchsorted(np.cumsum(n_a), at_a, "right")
-        pair = a[at_a] * self._b.size + b[np.searchsorted(b_ends, cuts)]
-        span = np.int64(len(self._spelled[0]) * self._b.size)
-        distinct, times = np.unique(doc * span + pair, return_counts=True)
-        split = np.searchsorted(distinct, np.arange(len(texts) + 1) * span).tolist()
-        distinct %= span
-        per_text = lambda x: [x[i:j] for i, j in zip(split, split[1:])]
-        return pd.DataFrame(
-            {
-                "n_a": n_a,
-                "n_b": n_b,
-                "n_groups": np.diff(np.append(0, np.cumsum(last_a))[np.append(0, np.cumsum(n_a))]),
-                "groups": groups,
-                "pairs": per_text(distinct),
-                "times": per_text(times.astype(np.int32)),
-            }
-        )
+        # Each token is linked with the one of the other side in which it ends; common ends count once.
+        alone = np.flatnonzero(~last_b)
+        pair = np.concatenate([a * self._b.size + b[to_b], a[to_a[alone]] * self._b.size + b[alone]])
+        span = np.int64(len(self._lengths[0]) * self._b.size)
+        doc = np.arange(len(texts))
+        pair += np.concatenate([np.repeat(doc, n_a), np.repeat(doc, n_b)[alone]]) * span
+        pair.sort()
+        first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])) if len(pair) else pair
+        times = np.diff(np.append(first, len(pair))).astype(np.int32)
+        split = pa.array(np.searchsorted(pair[first], np.arange(len(texts) + 1) * span).astype(np.int32))
+        n_groups = np.diff(np.append(0, np.cumsum(last_a))[np.append(0, np.cumsum(n_a))])
+        lists = (pa.ListArray.from_arrays(split, x) for x in (pair[first] % span, times))
+        return [pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(groups, pa.string()), *lists]
 
 
 @lru_cache(maxsize=1)
@@ -107,23 +95,23 @@ def aligner(tokenizer_file: str, model_file: str) -> Aligner:
     return Aligner(tokenizer_file, model_file)
 
 
-def align(text: Column, tokenizer_file: str | None = None, model_file: str | None = None) -> Column:
-    """A struct of ``n_a``, ``n_b``, ``n_groups``, ``groups``, ``pairs`` and ``times`` for each whole text.
+def align(docs: DataFrame, tokenizer_file: str | None = None, model_file: str | None = None) -> DataFrame:
+    """Per document ``n_a``, ``n_b``, ``n_groups``, ``groups``, ``pairs`` and ``times``.
 
-    Side a is the byte-level tokenizer's, given a space and the text; side b is the
-    piece model's.  ``groups`` reads ``a1,a2|b1;a3|b2,b3``: ids in order.  A pair
-    (a, b) of linked ids is a * (number of b ids) + b.  A text that is null or
-    empty, or that the tokens of one side don't give back, has no tokens.
+    Side a is the byte-level tokenizer's, given a space and the whole text; side b is
+    the piece model's.  ``groups`` reads ``a1,a2|b1;a3|b2,b3``: ids in order.  A pair
+    (a, b) of linked ids is a * (number of b ids) + b.  A text that is null or empty,
+    or that the pieces don't give back, has no tokens.
     """
     files = tokenizer_file or tokens.default_file(), model_file or pieces.default_model()
 
-    @F.pandas_udf("n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>")
-    def aligned(texts: pd.Series) -> pd.DataFrame:
-        sizes = texts.str.len().fillna(0).to_numpy(np.int64)
-        cut = np.maximum.accumulate(np.maximum(np.cumsum(sizes) // CHARACTERS, np.arange(len(sizes)) // TEXTS))
-        return pd.concat([aligner(*files)(some.tolist()) for _, some in texts.groupby(cut)], ignore_index=True)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = aligner(*files)
+        for some in slices(batches):
+            yield pa.RecordBatch.from_arrays([some["doc_id"], *own(some["text"].to_pylist())], names=["doc_id", *names])
 
-    return aligned(text)
+    names = [column.split()[0] for column in ALIGNED.split(", ")]
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {ALIGNED}")
 
 
 def link_counts(spark: SparkSession, aligned: DataFrame, ids: int) -> DataFrame:
@@ -182,7 +170,7 @@ def aligned_texts(spark: SparkSession, docs: DataFrame, tokenizer_file: str | No
     ``groups_sha256`` is the digest of the groups written out, '' for a text without tokens.
     """
     model_file = model_file or pieces.default_model()
-    rows = docs.select("doc_id", align(F.col("text"), tokenizer_file, model_file).alias("found")).select("doc_id", "found.*")
+    rows = align(docs, tokenizer_file, model_file)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     n_links = F.aggregate("times", F.lit(0).cast("long"), lambda total, n: total + n)
     rows = rows.select("doc_id", "n_a", "n_b", "n_groups", n_links.alias("n_links"), digest.alias("groups_sha256"), "pairs", "times")

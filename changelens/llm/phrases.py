@@ -18,14 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelens.llm.jaccard import mix
+from changelens.llm.slices import slices
 from changelens.session import run_dir
 
 #: Characters of a shard, and of the texts read at a time.
-SHARD, SLICE = 48_000_000, 2_000_000
+SHARD, SLICE = 24_000_000, 500_000
 #: Bits of the map that tells which phrases to count.
 BITS = 1 << 26
 #: What ends a run of words that can form a phrase, and what else lies between words.
@@ -61,12 +63,14 @@ class Words:
         self.langs = langs[np.searchsorted(np.cumsum(sizes), self.starts, "right")]
 
 
-def _slices(batches: Iterator[pd.DataFrame], names: list[str]) -> Iterator[Words]:
+def _words(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[Words]:
     code = {lang: i for i, lang in enumerate(names)}
-    for batch in batches:
-        cut = np.cumsum(batch["text"].str.len()) // SLICE
-        for _, some in batch.groupby(cut):
-            yield Words(some["text"].tolist(), some["lang"].map(code).to_numpy(np.uint16))
+    for some in slices(batches, size=SLICE):
+        yield Words(some["text"].to_pylist(), np.array([code[lang] for lang in some["lang"].to_pylist()], np.uint16))
+
+
+def _rows(**columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def _names(hashes: np.ndarray, langs: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -77,32 +81,39 @@ def _names(hashes: np.ndarray, langs: np.ndarray, longest: int) -> Iterator[tupl
         yield size, lambda at, sums=sums, size=size: mix(sums[at] + np.uint64(size))
 
 
-def _mined(shard: list[tuple[np.ndarray, ...]], names: list[str], totals: np.ndarray, support: int, longest: int) -> Iterator[pd.DataFrame]:
+def _mined(shard: list[tuple[np.ndarray, ...]], names: list[str], totals: np.ndarray, support: int, longest: int) -> Iterator[pa.RecordBatch]:
     """Every phrase with its part of the support in a shard: (lang, phrase, n, missed)."""
     hashes, left, langs = (np.concatenate(x) for x in zip(*shard))
     shard.clear()
-    names = np.array(names, dtype=object)
     part = support * np.bincount(langs, minlength=len(names)).astype(np.int64)
-    missed = np.maximum(0, -(-part // totals) - 1)  # the most places of a phrase that isn't named
-    yield pd.DataFrame({"lang": names, "phrase": pd.array([None] * len(names), "Int64"), "n": 0, "missed": missed})
+    least = np.maximum(1, -(-part // totals))
+    missed = least - 1  # the most places of a phrase that isn't named
+    listed = np.array(names, dtype=object)
+    yield _rows(lang=pa.array(names), phrase=pa.nulls(len(names), pa.int64()), n=missed * 0, missed=missed)
     frequent = np.ones(len(hashes) + 1, bool)
     for size, name in _names(hashes, langs, longest):
         # Of a frequent phrase, what is left without its first or last word is frequent too.
-        may = (left >= size) & frequent[:-1] & (frequent[1:] | (size == 1))
-        at = np.flatnonzero(may)
+        at = np.flatnonzero((left >= size) & frequent[:-1] & (frequent[1:] | (size == 1)))
+        frequent[:] = False
+        if not len(at):
+            break
         found = name(at)
-        order = np.argsort(found)
-        found, at = found[order], at[order]
-        starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(at) else at
+        ordered = np.sort(found)
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
         n = np.diff(np.append(starts, len(at)))
-        lang = langs[at[starts]]
-        enough = n * totals[lang] >= part[lang]
-        frequent[:] = False
-        frequent[at] = np.repeat(enough, n)
-        found, n, lang = found[starts][enough].view(np.int64), n[enough], lang[enough]
+        enough = n >= least[np.unique(langs)].min()
+        chosen, n = ordered[starts[enough]], n[enough]
+        del ordered, starts, enough
+        place = pd.Index(chosen).get_indexer(found)
+        at, place = at[place >= 0], place[place >= 0]
+        lang = np.zeros(len(chosen), np.uint16)
+        lang[place] = langs[at]
+        enough = n >= least[lang]
+        frequent[at[enough[place]]] = True
+        chosen, n, lang = chosen[enough].view(np.int64), n[enough], lang[enough]
         for i in range(0, len(n), 500_000):
             cut = slice(i, i + 500_000)
-            yield pd.DataFrame({"lang": names[lang[cut]], "phrase": pd.array(found[cut], "Int64"), "n": n[cut], "missed": missed[lang[cut]]})
+            yield _rows(lang=pa.array(listed[lang[cut]]), phrase=chosen[cut], n=n[cut], missed=missed[lang[cut]])
 
 
 def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 100, longest: int = 5) -> DataFrame:
@@ -127,9 +138,9 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 100, l
     shards = max(2 * spark.sparkContext.defaultParallelism, int(known["length"].sum()) // SHARD)
     rows = rows.where(F.col("lang").isin(names)).coalesce(shards)
 
-    def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, length = [], 0
-        for words in _slices(batches, names):
+        for words in _words(batches, names):
             shard.append((words.hashes, words.left, words.langs))
             length += len(words.text)
             if length > 2 * SHARD:
@@ -138,7 +149,7 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 100, l
         if shard:
             yield from _mined(shard, names, totals, support, longest)
 
-    rows.mapInPandas(mine, "lang string, phrase long, n long, missed long").write.parquet(f"{folder}/mined")
+    rows.mapInArrow(mine, "lang string, phrase long, n long, missed long").write.parquet(f"{folder}/mined")
     mined = spark.read.parquet(f"{folder}/mined")
     missed = mined.where("phrase is null").groupBy("lang").agg(F.sum("missed").alias("all_missed"))
     most = mined.where("phrase is not null").groupBy("lang", "phrase").agg(F.sum(F.col("n") - F.col("missed")).alias("most"))
@@ -151,9 +162,9 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 100, l
         bits[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
     sent = spark.sparkContext.broadcast(bits.ravel())
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = sent.value
-        for words in _slices(batches, names):
+        for words in _words(batches, names):
             for size, name in _names(words.hashes, words.langs, longest):
                 at = np.flatnonzero(words.left >= size)
                 found = name(at)
@@ -163,11 +174,12 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 100, l
                     continue
                 found, first, n = np.unique(found[wanted], return_index=True, return_counts=True)
                 first = at[wanted][first]
+                lang = pa.array(np.array(names, dtype=object)[words.langs[first]])
                 begin, end = words.starts[first].tolist(), words.ends[first + size - 1].tolist()
                 spelled = [b" ".join(w for w in words.text[a:b].replace(b"\t", b" ").split(b" ") if w).decode() for a, b in zip(begin, end)]
-                yield pd.DataFrame({"lang": np.array(names, dtype=object)[words.langs[first]], "name": found.view(np.int64), "phrase": spelled, "size": size, "n": n})
+                yield _rows(lang=lang, name=found.view(np.int64), phrase=spelled, size=np.full(len(n), size, np.int32), n=n)
 
-    counted = rows.mapInPandas(count, "lang string, name long, phrase string, size int, n long").groupBy("lang", "name")
+    counted = rows.mapInArrow(count, "lang string, name long, phrase string, size int, n long").groupBy("lang", "name")
     places = counted.agg(F.min("phrase").alias("phrase"), F.first("size").alias("size"), F.sum("n").alias("places")).where(F.col("places") >= support)
     places.drop("name").join(F.broadcast(spark.createDataFrame(known[["lang", "words"]])), "lang").select("lang", "phrase", "size", "places", "words").write.parquet(f"{folder}/counted")
     return spark.read.parquet(f"{folder}/counted")

@@ -12,18 +12,22 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelens.llm.slices import slices
+
 BLANK = "▁"
 #: The rank of two symbols that make no piece.
 NONE = np.int64(1 << 40)
-#: Characters merged, and texts encoded, at a time.
-CHARACTERS, TEXTS = 1_000_000, 500
+#: Characters merged at a time.
+CHARACTERS = 400_000
 
 
 def default_model() -> str:
@@ -62,9 +66,9 @@ class PieceEncoder:
                 a, b = (pieces.get(part, size + ord(part) if len(part) == 1 else None) for part in (p[:cut], p[cut:]))
                 if a is not None and b is not None:
                     made[a << 32 | b] = ranks[scores[p]], i
-        self._near = np.array(sorted(near), np.int64)
-        self._pairs = np.array(sorted(made), np.int64)
-        self._ranks, self._made = np.array([made[key] for key in self._pairs.tolist()], np.int64).reshape(-1, 2).T
+        self._near, self._pairs = pd.Index(near, dtype=np.int64), pd.Index(made, dtype=np.int64)
+        # The last entry is for pairs that aren't found.
+        self._ranks, self._made = np.array([*made.values(), (NONE, 0)], np.int64).T.copy()
         # Pieces of blanks alone have the same, worst score: a long run gives the longest ones from the left.
         blanks = [p for p in pieces if not p.strip(BLANK)]
         longest = max(map(len, blanks), default=1)
@@ -76,16 +80,14 @@ class PieceEncoder:
 
     def _look(self, left: np.ndarray, right: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranks of pairs (NONE where they make no piece or aren't ``joined``) and the pieces made."""
-        keys = left << 32 | right
-        at = np.minimum(np.searchsorted(self._pairs, keys), len(self._pairs) - 1)
-        return np.where(joined & (self._pairs[at] == keys), self._ranks[at], NONE), self._made[at]
+        at = self._pairs.get_indexer(left << 32 | right)
+        return np.where(joined, self._ranks[at], NONE), self._made[at]
 
     def merge(self, words: list[str]) -> list[bytes]:
         """The ids of each word, in which blanks are written as ``BLANK``."""
         points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        pairs = points[:-1] << 32 | points[1:]
-        joined = self._near[np.minimum(np.searchsorted(self._near, pairs), len(self._near) - 1)] == pairs
+        joined = self._near.get_indexer(points[:-1] << 32 | points[1:]) >= 0
         joined[ends[:-1] - 1] = False
         part = np.concatenate([[0], np.cumsum(~joined)])
         place, symbol, out = np.arange(len(points)), self._first[points], np.full(len(points), -1)
@@ -160,7 +162,7 @@ class PieceEncoder:
                         runs = (len(w) - len(w.lstrip(" "))) // self._run
                         self._known[w] = full * runs + self.merge([BLANK + w[runs * self._run :].replace(" ", BLANK)])[0]
         new, length = [], 0
-        for word in {w for words in split for w in words}.difference(self._known):
+        for word in set().union(*split).difference(self._known):
             new.append(word)
             length += len(word) + 1
             if length > CHARACTERS:
@@ -177,38 +179,24 @@ def encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
 
-def encode(text: Column, model_file: str | None = None) -> Column:
-    """The piece ids of each whole text, without ids for its begin or end; an empty array for null."""
-    model_file = model_file or default_model()
-
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        found = []
-        for start in range(0, len(texts), TEXTS):
-            found += encoder(model_file)(texts.iloc[start : start + TEXTS].tolist())
-        return pd.Series([np.frombuffer(x, "<i4") for x in found], dtype=object)
-
-    return ids(text)
-
-
-def decode(ids: Column, model_file: str | None = None) -> Column:
-    """The text that piece ids stand for, by the library."""
-    model_file = model_file or default_model()
-
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
-        library = encoder(model_file).library
-        return pd.Series([library.decode(x.tolist()) if len(x) else "" for x in ids], dtype=object)
-
-    return text(ids)
-
-
 def round_trip(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Per document its piece ``ids`` and the text ``decoded`` from them.
+    """Per document its piece ``ids`` and the text ``decoded`` from them by the library.
 
-    Whole texts are encoded.  A null text counts as empty and has no ids.  Each row
-    is treated alone: repeated ones are repeated in the result, an empty table gives
-    an empty one, and further columns of ``docs`` play no part.
+    Whole texts are encoded, without ids for their begin or end.  A null text counts
+    as empty and has no ids.  Each row is treated alone: repeated ones are repeated in
+    the result, an empty table gives an empty one, and further columns of ``docs``
+    play no part.
     """
-    rows = docs.select("doc_id", encode(F.col("text"), model_file).alias("ids"))
-    return rows.withColumn("decoded", decode(F.col("ids"), model_file))
+    model_file = model_file or default_model()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(model_file)
+        for some in slices(batches):
+            found = encode(some["text"].to_pylist())
+            ids = np.frombuffer(b"".join(found), "<i4")
+            ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
+            decoded = encode.library.decode([ids[a:b].tolist() for a, b in zip(ends, ends[1:])])
+            columns = [some["doc_id"], pa.ListArray.from_arrays(ends, ids), pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")

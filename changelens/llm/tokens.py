@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 #: New words encoded in one call.
-WORDS = 50_000
+WORDS = 20_000
 
 
 def default_file() -> str:
@@ -49,11 +48,11 @@ class WordEncoder:
         if len(self._known) > self._most:
             self._known.clear()
         split = [self._words(t) for t in texts]
-        new = [*{w for words in split for w in words}.difference(self._known)]
+        new = [*set().union(*split).difference(self._known)]
         for start in range(0, len(new), WORDS):
             some = new[start : start + WORDS]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
+                self._known[word] = array("I", found.ids).tobytes()
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
