@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,12 @@ from changelens.session import run_dir
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret of the pseudonyms, from the session's configuration."""
-    return spark.conf.get("spark.changelens.pseudonymKey", "changelens")
+    """The secret of the pseudonyms, from the session's configuration.
+
+    Where it is unset, each run draws its own, so nobody can undo the pseudonyms,
+    and those of different runs don't match.
+    """
+    return spark.conf.get("spark.changelens.pseudonymKey", None) or secrets.token_hex(32)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected
+from changelens.llm.slices import frames
 from changelens.session import run_dir
 
 #: Largest set size for which subsets may be enumerated.
@@ -175,7 +176,7 @@ def few(spark: SparkSession, path: str) -> DataFrame:
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle = Shingler(width)
-        for batch in batches:
+        for batch in frames(batches):
             grams = [shingle(t) for t in batch["text"]]
             keys = [set_key(g) if len(g) else None for g in grams]
             bits = [parity(g) if len(g) else None for g in grams]
@@ -220,13 +221,13 @@ def frequencies(docs: DataFrame, width: int) -> np.ndarray:
 def _postings(docs: DataFrame, width: int, signatures: Signatures, counts: np.ndarray) -> DataFrame:
     """Index entries (sig, key, n, place, first).
 
-    Within a batch, the entries of a list refer to the first of them, so that
-    of a very long list only one entry per batch has to meet the others.
+    Within a slice of the texts, the entries of a list refer to the first of them, so
+    that of a very long list only one entry per slice has to meet the others.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle, seen = Shingler(width), set()
-        for batch in batches:
+        for batch in frames(batches, 1000):
             sigs, keys, sizes, places = [], [], [], []
             for text in batch["text"]:
                 grams = shingle(text)
@@ -238,7 +239,7 @@ def _postings(docs: DataFrame, width: int, signatures: Signatures, counts: np.nd
                 places.append(at)
                 keys.append(np.full(len(own), key))
                 sizes.append(np.full(len(own), len(grams)))
-            if len(seen) > 1_000_000:  # copies are dropped to save work; those missed do no harm
+            if len(seen) > 200_000:  # copies are dropped to save work; those missed do no harm
                 seen.clear()
             if not sigs:
                 continue
@@ -272,7 +273,7 @@ def _shared(spark: SparkSession, docs: DataFrame, sets: DataFrame, width: int, p
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle = Shingler(width)
-        for batch in batches:
+        for batch in frames(batches):
             grams = [shingle(t) for t in batch["text"]]
             yield pd.DataFrame({"key": [set_key(g) for g in grams], "grams": [g.view(np.int64) for g in grams]})
 

@@ -24,6 +24,8 @@ SYMBOLS = 1024
 TOGETHER = 128
 #: Texts whose profiles a task holds at a time.
 HELD = 8 * TOGETHER
+#: Letter triples bound into vectors at a time.
+BOUND = 2048
 
 _TABLE: list[np.ndarray] = []
 
@@ -39,9 +41,9 @@ def triples(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of a text's letter triples; what lies between words counts as one space."""
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), "<u4")
     letters = _symbols()[np.minimum(points, 0xFFFF)]
-    beyond = points > 0xFFFF
-    if beyond.any():
-        letters = np.where(beyond, points % (SYMBOLS - 1) + 1, letters)
+    beyond = np.flatnonzero(points > 0xFFFF)
+    if len(beyond):
+        letters[beyond] = [p % (SYMBOLS - 1) + 1 if chr(p).isalpha() else 0 for p in points[beyond].tolist()]
     if not letters.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     letters = np.concatenate([[0], letters, [0]])
@@ -60,10 +62,10 @@ def profiles(texts: list[str | None]) -> np.ndarray:
         counts = np.zeros((len(found), len(codes)), np.float32)
         for row, (own, n) in enumerate(found):
             counts[row, np.searchsorted(codes, own)] = n
-        for a in range(0, len(codes), 8192):  # bounded memory, however many triples the texts have
-            c = codes[a : a + 8192]
+        for a in range(0, len(codes), BOUND):  # bounded memory, however many triples the texts have
+            c = codes[a : a + BOUND]
             bound = shifted[0][c // SYMBOLS**2] * shifted[1][c // SYMBOLS % SYMBOLS] * shifted[2][c % SYMBOLS]
-            out[at : at + len(found)] += counts[:, a : a + 8192] @ bound.astype(np.float32)
+            out[at : at + len(found)] += counts[:, a : a + BOUND] @ bound.astype(np.float32)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -137,7 +139,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def document_languages(docs: DataFrame) -> DataFrame:
-    """The predicted language of every document, learned from the documents not held out."""
+    """The predicted language of every document, learned from the documents not held out.
+
+    Each row is treated alone, repeated ones too; an empty table gives an empty result.
+    """
     learned = learn(docs.where(~held_out(F.col("doc_id"))))
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), identify(F.col("text"), learned).alias("_found"))
     return found.select("doc_id", "held_out", F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
@@ -146,4 +151,6 @@ def document_languages(docs: DataFrame) -> DataFrame:
 def with_language(docs: DataFrame) -> DataFrame:
     """The documents whose text has a language; those without any letter (null, empty, figures only) go."""
     learned = learn(docs.where(~held_out(F.col("doc_id"))))
-    return docs.withColumn("_found", identify(F.col("text"), learned)).where("_found.lang != 'und'").drop("_found")
+    # Together in one column, the documents' own names can't clash with another.
+    found = docs.select(F.struct(*docs.columns).alias("own"), identify(F.col("text"), learned).alias("found"))
+    return found.where("found.lang != 'und'").select("own.*")

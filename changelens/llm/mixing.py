@@ -84,7 +84,8 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``."""
-    sized = docs.withColumn("_own_size", F.col("size")) if "size" in docs.columns else docs
-    taken = mix_copies(sized.withColumn("size", word_count(F.col("text")))).where("copies > 0")
-    repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*[F.col("_own_size").alias(c) if c == "size" else F.col(c) for c in docs.columns])
+    # Together in one column, the documents' own names can't clash with those used here.
+    id_ = F.col("doc_id") if "doc_id" in docs.columns else F.xxhash64("text")
+    sized = docs.select(F.struct(*docs.columns).alias("own"), id_.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    taken = mix_copies(sized).where("copies > 0")
+    return taken.select("own", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("own.*")

@@ -8,55 +8,28 @@ the pieces out by their rank among those of equal length.
 
 from __future__ import annotations
 
-import os
-import re
+import logging
 import zlib
-from base64 import b64decode
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelens.llm import tokens
 from changelens.llm.numbering import number_rows
+from changelens.llm.slices import slices
 from changelens.session import run_dir
 
-#: How the tokenizer's vocabulary cuts text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+log = logging.getLogger(__name__)
 
+PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
-class Encoder(dict):
-    """Text to token ids, as little-endian unsigned 32-bit numbers.
 
-    A space always begins a new piece of the vocabulary's split, unless white
-    space follows it, so a text can be cut before its spaces and each distinct
-    word is encoded once.  The words seen are kept up to ``most``.
-    """
-
-    def __init__(self, ranks_file: str, most: int = 300_000):
-        import tiktoken
-
-        with open(ranks_file, "rb") as lines:
-            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._most = most
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(self._encode(word), "<u4").tobytes()
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        if re.search(r" \s|\0", text):
-            return np.array(self._encode(text), "<u4").tobytes()
-        if len(self) > self._most:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
-
-
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end: int = 2) -> DataFrame:
     """Each document's tokens and the ``end`` id, in pieces of at most ``capacity``.
 
     Longer documents are cut into full pieces, of which the first may be
@@ -64,20 +37,20 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end: in
     """
     closing = np.array([end], "<u4").tobytes()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(ranks_file)
-        for batch in batches:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = tokens.encoder(tokenizer_file)
+        for some in slices(batches):
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.ids(text or "") + closing
+            for doc, ids in zip(some["doc_id"].to_pylist(), encoder([t or "" for t in some["text"].to_pylist()])):
+                ids += closing
                 first = (len(ids) // 4 - 1) % capacity + 1
                 cuts = [0, *range(first, len(ids) // 4 + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((doc, piece, a, b - a, zlib.crc32(ids[4 * a : 4 * b])))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), PIECES)], schema=PIECES)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, PIECES)
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
 def _fillings(left: np.ndarray, gap: int) -> list[tuple[int, ...]]:
@@ -120,6 +93,35 @@ def _fillings(left: np.ndarray, gap: int) -> list[tuple[int, ...]]:
     return sorted(out, key=lambda f: (-sum(f), len(f), f))
 
 
+def _holds(pieces: tuple[int, ...], others: tuple[int, ...]) -> bool:
+    """Whether ``others`` fit into ``pieces``, each of them into one."""
+    if not others:
+        return True
+    return any(others[0] <= p and _holds((*pieces[:i], p - others[0], *pieces[i + 1 :]), others[1:]) for i, p in enumerate(pieces))
+
+
+def all_fillings(left: np.ndarray, gap: int) -> list[tuple[int, ...]]:
+    """Every undominated way to fill ``gap``, the fullest first; for few pieces, as there can be very many."""
+    found = []
+
+    def extend(filling: tuple[int, ...], free: int) -> None:
+        own = Counter(filling)
+        fits = [int(s) for s in np.flatnonzero(left[: free + 1]) if left[s] > own[int(s)]]
+        if not fits:
+            found.append(filling)
+        for size in fits:
+            if not filling or size <= filling[-1]:
+                extend((*filling, size), free - size)
+
+    extend((), gap)
+    found.sort(key=lambda f: (-sum(f), len(f), f))
+    kept: list[tuple[int, ...]] = []
+    for filling in found:
+        if not any(_holds(other, filling) for other in kept):
+            kept.append(filling)
+    return kept
+
+
 def fewest_bins(left: np.ndarray, capacity: int) -> int:
     """A lower bound on the bins for ``left`` (pieces by length), after Martello and Toth.
 
@@ -135,7 +137,7 @@ def fewest_bins(left: np.ndarray, capacity: int) -> int:
     return int((number[-1] - number[half] + -(-more // capacity)).max(initial=0))
 
 
-def complete_bins(lengths: dict[int, int], capacity: int, effort: int = 2_000) -> list[tuple[tuple[int, ...], int]]:
+def complete_bins(lengths: dict[int, int], capacity: int, effort: int | None = 2_000) -> list[tuple[tuple[int, ...], int]]:
     """Pack ``lengths`` (length -> pieces) into bins; returns (lengths in a bin, number of such bins).
 
     Bin completion: the longest free piece opens a bin, and the search branches
@@ -143,8 +145,11 @@ def complete_bins(lengths: dict[int, int], capacity: int, effort: int = 2_000) -
     counts allow.  The first descent takes the best fit everywhere and is the
     first incumbent.  A branch ends when its waste leaves no room for a better
     packing; the search ends at the lower bound or, once there is an incumbent,
-    after ``effort`` kinds of bins.  Every piece is packed.
+    after ``effort`` kinds of bins.  Every piece is packed.  With ``effort`` None
+    the search looks at every undominated filling of one bin after the other until it
+    has proved the fewest bins, which takes exponential time.
     """
+    limited, effort = effort is not None, np.inf if effort is None else effort
     start = np.zeros(capacity + 1, np.int64)
     for length, n in lengths.items():
         start[length] = n
@@ -165,10 +170,10 @@ def complete_bins(lengths: dict[int, int], capacity: int, effort: int = 2_000) -
         longest = int(np.flatnonzero(left)[-1])
         rest = left.copy()
         rest[longest] -= 1
-        branches = _fillings(rest, capacity - longest)
+        branches = (_fillings if limited else all_fillings)(rest, capacity - longest)
         for filling in reversed(branches if effort > 0 else branches[:1]):
             kind = (longest, *filling)
-            times = min(int(left[size]) // n for size, n in Counter(kind).items())
+            times = min(int(left[size]) // n for size, n in Counter(kind).items()) if limited else 1
             after = left.copy()
             np.subtract.at(after, list(kind), times)
             stack.append((after, (kind, times, made), wasted + times * (capacity - sum(kind))))
@@ -176,27 +181,27 @@ def complete_bins(lengths: dict[int, int], capacity: int, effort: int = 2_000) -
     while best:
         kind, times, best = best
         kinds.append((kind, times))
+    log.info("%s sequences; no packing has fewer than %s", sum(times for _, times in kinds), least)
     return kinds[::-1]
 
 
-def pack(spark: SparkSession, docs: DataFrame, ranks_file: str | None = None, capacity: int = 1024) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 1024, effort: int | None = 2_000) -> DataFrame:
     """Place every document's pieces: ``sequence_id`` and ``offset``, gapless from 0 in each sequence.
 
-    ``ranks_file`` is the byte-pair vocabulary; by default byte_bpe_50k.tiktoken
-    in the folder that TOKENIZER_DIR names.  Texts are encoded once; the narrow
+    ``tokenizer_file`` is by default byte_bpe_50k.json in the folder that
+    TOKENIZER_DIR names; ``effort`` limits the search, as in ``complete_bins``.  Texts are encoded once; the narrow
     piece table is written to the shared folder, so a lost executor costs no
     second encoding.  Repeated documents are packed each; an empty table gives
     an empty result.
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     path = run_dir(spark, "pieces")
-    token_pieces(docs, ranks_file, capacity).write.parquet(path)
+    token_pieces(docs, tokenizer_file or tokens.default_file(), capacity).write.parquet(path)
     pieces = spark.read.parquet(path)
     # At most ``capacity`` rows, whatever the size of the corpus.
     lengths = {int(r["length"]): int(r["n"]) for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     slots: dict[int, list[tuple[int, int, int]]] = {length: [] for length in lengths}
     taken, sequence = Counter(), 0
-    for kind, times in complete_bins(lengths, capacity):
+    for kind, times in complete_bins(lengths, capacity, effort):
         offset = 0
         for length in kind:
             slots[length].append((taken[length], sequence, offset))

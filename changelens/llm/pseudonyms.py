@@ -13,19 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"(?<![^\s<>()\[\],;:\"'])[^\s@<>()\[\],;:\"']++@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![^\s<>()\[\],;:\"'])[^\s@<>()\[\],;:\"']++@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9-]+)++"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])"
 DAY_DATE = r"(?<![\d./])[0-3]\d([./])[01]\d\1(?:19|20)\d\d(?![\d/])"
 SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)(?:\(\d{3}\) |\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
-#: All digits in a row, up to a date or the like; a card may be a part of them.
-CARD = rf"(?<![\d.-])\d(?:[ -]?(?!{ISO_DATE}|{SECURITY}|(?<!\d)\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}(?!\d))\d){{12,}}(?![\d-])"
+#: All digits in a row, up to a date or the like; a card may be a part of them.  Without
+#: a way back in the loops (+), texts of any length are searched in bounded memory.
+CARD = rf"(?<![\d.-])\d(?:[ -]?(?!{ISO_DATE}|{SECURITY}|(?<!\d)\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}(?!\d))\d){{12,}}+"
 SECRET = r"(?<=[=:] ?[\"'])[0-9a-f]{32,64}(?=[\"'])"
 #: The first that fits at a place counts.  What starts with a digit, sign or bracket is tried only there.
 ANY = "|".join((rf"(?=[\d+(])(?:{'|'.join((DAY_DATE, ADDRESS, ISO_DATE, SECURITY, PHONE, CARD))})", EMAIL, rf"(?=[A-Z]{{2}}\d){ACCOUNT}", rf"(?=[0-9a-f]{{32}}){SECRET}"))
 
+#: Numbers in a row that are looked through at a time.
+BLOCK = 500
+
 FIRST_DAY, LAST_DAY = "1900-01-01", "2099-12-31"
 #: The number of days from FIRST_DAY to LAST_DAY, as a product.
 DAYS = (17, 4297)
@@ -133,8 +137,14 @@ def _parts(m: Column) -> Column:
             )
             return F.when(i < s["next"], s).otherwise(_let(F.get(fits, F.lit(0)), add))
 
-        start = F.struct(F.array().cast("array<struct<value:string,kept:boolean>>").alias("parts"), F.lit(1).alias("next"))
-        return F.aggregate(F.sequence(F.lit(1), F.size(numbers)), start, step, lambda s: s["parts"])
+        # Parts are gathered in blocks, as adding to one long list would copy it each time.
+        def block(s: Column, first: Column) -> Column:
+            own = F.struct(F.array().cast("array<struct<value:string,kept:boolean>>").alias("parts"), s["next"].alias("next"))
+            made = F.aggregate(F.sequence(first, F.least(first + BLOCK - 1, F.size(numbers))), own, step)
+            return _let(made, lambda m: F.struct(F.concat(s["parts"], F.array(m["parts"])).alias("parts"), m["next"].alias("next")))
+
+        start = F.struct(F.array().cast("array<array<struct<value:string,kept:boolean>>>").alias("parts"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(numbers), F.lit(BLOCK)), start, block, lambda s: F.flatten(s["parts"]))
 
     in_a_row = m.rlike(r"^\d[\d -]*$") & (F.length(_digits(m)) >= 13)
     return F.when(in_a_row, _let(F.regexp_extract_all(m, F.lit(r"\d+[ -]?"), F.lit(0)), split)).otherwise(F.array(part(m, False)))
@@ -204,18 +214,21 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str = "n_
     """
     if not key:
         raise ValueError("a secret key is needed")
-    own = F.col(text)
+    own = F.col("own")[text]
     found = F.when(own.rlike("[0-9@]") & own.rlike(ANY), F.regexp_extract_all(own, F.lit(ANY), F.lit(0)))
     between = F.split(own, ANY, -1)
-    new = F.col("_new")
-    changed = F.size(F.filter(F.zip_with(F.flatten("_found"), F.flatten(new), lambda a, b: a["value"] != b), lambda changed: changed))
-    joined = F.concat(F.array_join(F.zip_with(F.slice("_between", 1, F.size(new)), new, lambda a, b: F.concat(a, F.array_join(b, ""))), ""), F.element_at("_between", -1))
-    return (
-        docs.drop(*([count] if count in docs.columns else []))
-        .withColumn("_found", F.transform(found, _parts))
-        .withColumn("_new", F.transform("_found", lambda parts: F.transform(parts, lambda p: F.when(p["kept"], p["value"]).otherwise(pseudonym(key, p["value"])))))
-        .withColumn("_between", F.when(F.col("_found").isNotNull(), between))
-        .withColumn(count, F.when(F.col("_found").isNull(), 0).otherwise(changed).cast("int"))
-        .withColumn(text, F.when(F.col("_found").isNull(), own).otherwise(joined))
-        .drop("_found", "_new", "_between")
+    new = F.col("new")
+    changed = F.size(F.filter(F.zip_with(F.flatten("found"), F.flatten(new), lambda a, b: a["value"] != b), lambda changed: changed))
+    joined = F.concat(F.array_join(F.zip_with(F.slice("between", 1, F.size(new)), new, lambda a, b: F.concat(a, F.array_join(b, ""))), ""), F.element_at("between", -1))
+    kept = [c for c in docs.columns if c != count]
+    # Together in one column, the documents' own names can't clash with those used here.
+    rows = (
+        docs.select(F.struct(*kept).alias("own"))
+        .withColumn("found", F.transform(found, _parts))
+        .withColumn("new", F.transform("found", lambda parts: F.transform(parts, lambda p: F.when(p["kept"], p["value"]).otherwise(pseudonym(key, p["value"])))))
+        .withColumn("between", F.when(F.col("found").isNotNull(), between))
+    )
+    return rows.select(
+        *[F.when(F.col("found").isNull(), own).otherwise(joined).alias(c) if c == text else F.col("own")[c].alias(c) for c in kept],
+        F.when(F.col("found").isNull(), 0).otherwise(changed).cast("int").alias(count),
     )

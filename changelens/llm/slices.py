@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -23,3 +24,10 @@ def slices(batches: Iterator[pa.RecordBatch], texts: int = 500, size: int = 1_00
             end = min(start + texts, max(start + 1, int(np.searchsorted(bytes_, before + size, "right"))))
             yield batch.slice(start, min(end, len(batch)) - start)
             start = end
+
+
+def frames(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same for batches that come as data frames: at most ``rows`` of them at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]

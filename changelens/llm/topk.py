@@ -72,16 +72,18 @@ def top_k(spark: SparkSession, vectors: DataFrame, queries: Column, k: int, id_c
     smaller id; a query with fewer candidates gets all of them.  Rows whose id
     or vector is null, or whose vector holds a null or non-finite component,
     take no part; vectors of different length aren't compared; of rows that
-    repeat an id, each is a candidate.  Queries and candidates meet in blocks,
+    repeat an id, each is a candidate, but only one of
+    them, that with the smallest vector, is a query.  Queries and candidates meet in blocks,
     dealt out over a grid, so no task holds more than two blocks at a time.
     """
     path = run_dir(spark, "vectors")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), scaled(F.col(vector_col), scale).alias("vector"), queries.alias("asks")).where("id is not null and vector is not null")
     rows.write.parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
-    asked = rows.where("asks").count()
+    asking = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = asking.count()
     lanes = max(1, -(-asked // QUERIES))
-    _blocks(rows.where("asks").repartition(lanes, F.xxhash64("id")), QUERIES, "q_").write.parquet(f"{path}/queries")
+    _blocks(asking.repartition(lanes, F.xxhash64("id")), QUERIES, "q_").write.parquet(f"{path}/queries")
     _blocks(rows, BLOCK, "v_").write.parquet(f"{path}/blocks")
     q = spark.read.parquet(f"{path}/queries")
     v = spark.read.parquet(f"{path}/blocks")

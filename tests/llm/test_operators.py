@@ -1,12 +1,15 @@
 """The corpus operators on small rows made up for these tests, odd ones included."""
 
 import itertools
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from changelens.llm import cleaning, extraction, fingerprints, jaccard, language, mixing, packing, pseudonyms, sharding, topk, warc
+from changelens.llm import cleaning, extraction, fingerprints, jaccard, language, mixing, packing, pseudonyms, sharding, tokens, topk, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -81,7 +84,6 @@ def test_feistel_is_a_permutation(spark):
 
 
 def test_packing_is_gapless_and_complete(spark):
-    pytest.importorskip("tiktoken")
     rows = docs(spark, [None, "", "word " * 3000, "a\n b  c", *["some words here " * n for n in range(1, 60)]])
     got = packing.pack(spark, rows, capacity=128).toPandas()
     assert got.groupby("doc_id").length.sum()[0] == 1 and set(got.doc_id) == set(range(63))
@@ -90,16 +92,29 @@ def test_packing_is_gapless_and_complete(spark):
     assert got.sequence_id.nunique() <= -(-got.length.sum() // 128) + 1
 
 
-def test_encoder_gives_the_tokenizer_s_ids():
-    import os
+def test_packed_ids_are_the_tokenizer_s(spark):
+    whole = Tokenizer.from_file(tokens.default_file())
+    texts = [None, "It's  two\n\n spaces ", "an <|endoftext|> inside", " " * 50_000, "word " * 700]
+    for r in packing.pack(spark, docs(spark, texts), capacity=512).collect():
+        ids = [*whole.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids, 2][r["start"] : r["start"] + r["length"]]
+        assert len(ids) == r["length"] and r["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
 
-    from tokenizers import Tokenizer
 
-    folder = os.environ["TOKENIZER_DIR"]
-    whole = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    encoder = packing.Encoder(f"{folder}/byte_bpe_50k.tiktoken")
-    for text in ("It's  two\n\n spaces ", "\tü 12.5€ 日本  x", "a b\n c", ""):
-        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+def fewest(pieces, capacity, bins=()):
+    """The fewest bins, by trying every place for every piece."""
+    if not pieces:
+        return len(bins)
+    here = [fewest(pieces[1:], capacity, (*bins[:i], b + pieces[0], *bins[i + 1 :])) for i, b in enumerate(bins) if b + pieces[0] <= capacity and b not in bins[:i]]
+    return min([*here, fewest(pieces[1:], capacity, (*bins, pieces[0]))])
+
+
+def test_bins_equal_the_best_of_all_packings():
+    random = np.random.default_rng(8)
+    for _ in range(60):
+        pieces = random.integers(1, 20, 8).tolist()
+        kinds = packing.complete_bins(dict(Counter(pieces)), 20, effort=None)
+        assert sorted(size for kind, times in kinds for size in kind * times) == sorted(pieces)
+        assert sum(times for _, times in kinds) == fewest(pieces, 20) <= sum(times for _, times in packing.complete_bins(dict(Counter(pieces)), 20))
 
 
 def test_bins_are_optimal_for_small_cases():
@@ -222,3 +237,50 @@ def test_archives_are_rewritten_in_several_tasks(spark):
     rows = spark.range(80).repartition(8).select(F.col("id").alias("key"), F.lit("u").alias("uri"), F.col("id").cast("string").alias("payload"))
     archives, _ = warc.archive_pages(spark, rows)
     assert archives.count() == 8 and len(archives.inputFiles()) > 1
+
+
+def test_clashing_columns_keep_their_values(spark):
+    rows = docs(spark, ["the house 4111111111111111"] * 3).select("*", *[F.lit("own").alias(c) for c in ("found", "_found", "new", "size", "target", "copies", "source_size", "own")])
+    stages = (cleaning.known_language, cleaning.one_of_each, cleaning.pseudonymised, cleaning.mixed_sources)
+    for stage in stages:
+        got = stage(spark, rows, "").collect()
+        assert got and all(r[rows.columns.index(c)] == "own" for r in got for c in rows.columns[5:]) and list(got[0].asDict()) == rows.columns
+
+
+def test_pseudonyms_in_documents_follow_their_texts(spark):
+    rows = docs(spark, ["card 4111 1111 1111 1111", "none", None]).withColumn("n_chars", F.lit(7).cast("long"))
+    got = {r["doc_id"]: r for r in cleaning.pseudonymised(spark, rows, "").collect()}
+    assert got[0]["n_chars"] == len(got[0]["text"]) and "4111 1111 1111 1111" not in got[0]["text"]
+    assert (got[1]["text"], got[1]["n_chars"], got[2]["text"]) == ("none", 7, None)
+
+
+LONG = {"digits": "7" * 1_000_000, "spaces": " " * 1_000_000, "letters": "ab" * 500_000, "numbers": "12 " * 333_000, "domains": "a@b" + ".c" * 300_000}
+
+
+@pytest.mark.parametrize("name", LONG)
+def test_very_long_texts(spark, name):
+    rows = docs(spark, [LONG[name], "the house"])
+    assert jaccard.link_documents(spark, rows).count() == 2
+    assert language.document_languages(rows).count() == 2
+    assert packing.pack(spark, rows).where("doc_id = 0").agg(F.sum("length")).first()[0] > 1000
+    assert mixing.mix_report(rows).count() == 2
+    got = {r["doc_id"]: r["text"] for r in pseudonyms.pseudonymise(rows, "key").collect()}
+    assert len(got[0]) > 1000 and got[1] == "the house"
+
+
+def test_a_card_before_a_number_and_a_hyphen_is_replaced(spark):
+    # A well-known test number, no real card.
+    got = pseudonyms.pseudonymise(docs(spark, ["4111 1111 1111 1111 12-x", "4111111111111111-"]), "key").collect()
+    assert [r["n_replaced"] for r in got] == [1, 1]
+
+
+def test_marks_beyond_the_basic_plane_are_no_letters(spark):
+    rows = docs(spark, ["the house", "🙂🙂 🙂", "𐐨𐐩𐐪"])
+    assert [r["lang_pred"] for r in language.document_languages(rows).orderBy("doc_id").collect()][1] == "und"
+    assert len(language.triples("𐐨𐐩𐐪")[0]) > 0
+
+
+def test_a_repeated_query_is_asked_once(spark):
+    rows = [(0, [1.0, 0.5]), (0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, [0.1, 1.0])]
+    got = topk.top_k(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 5)
+    assert [(r["rank"], r["vec_id"]) for r in got.orderBy("rank").collect()] == [(1, 1), (2, 2)]
