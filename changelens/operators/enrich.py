@@ -1,18 +1,16 @@
 """Joining engagement records to the content version valid at a point in time.
 
-Spark has no as-of join, so it is composed from built-in operators: each
-content message becomes a validity interval ``[from, next_from)`` of its item
-(a window over the content log, whose groups are one item's changes), and
-each event matches the interval holding its time through an equi-join on the
-content id with a range condition.  The content side per id is small, the
-event side may be skewed (one item can draw a large share of events); the
-sort-merge join on the id lets adaptive execution split a skewed partition
-and replicate the matching few intervals.
+Spark has no as-of join, so it is composed from built-in operators.  Time is cut
+into buckets.  Within a bucket each content message is valid until the item's next
+one, and the version in force when a bucket begins is carried into every bucket in
+which the item has events.  So records and versions meet on (item, bucket): a record
+is compared with the versions of its own bucket only, and an item that draws a large
+share of all events is spread over as many keys as there are buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import metrics as M
@@ -22,49 +20,45 @@ from ..functions import time as T
 EARLIEST = "0001-01-01 00:00:00"
 
 
-def validity_intervals(states: DataFrame, time_col: str, order: list[str],
-                       bucket_micros: int = T.MICROS_PER_HOUR) -> DataFrame:
-    """Add ``valid_from``/``valid_to`` to content states ordered by ``(time_col, *order)``.
+def _bucket(time: str, bucket_micros: int) -> Column:
+    return F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_micros)).cast("long")
 
-    Ties on ``time_col`` leave the earlier message an empty interval, so the
-    latest message at an instant decides.  The successor of each message is
-    found within its (id, hour) bucket; the last message of a bucket takes the
-    first time of the id's next non-empty bucket.  So an item with a huge
-    change log is spread over many tasks instead of one, and the only
-    per-item window runs over its bucket list, bounded by the time span.
-    """
-    s = states.withColumn(
-        "_bk", F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_micros)).cast("long")
-    )
-    w = Window.partitionBy("id", "_bk").orderBy(time_col, *order)
-    s = s.withColumn("_next", F.lead(time_col).over(w))
-    firsts = s.groupBy("id", "_bk").agg(F.min(time_col).alias("_first"))
-    firsts = firsts.withColumn("_next_first", F.lead("_first").over(Window.partitionBy("id").orderBy("_bk")))
-    s = s.join(firsts.select("id", "_bk", "_next_first"), ["id", "_bk"], "left")
-    return (
-        s.withColumn("valid_from", F.col(time_col))
-        .withColumn("valid_to", F.coalesce("_next", "_next_first"))
-        .drop("_bk", "_next", "_next_first")
-    )
 
+def asof_join(events: DataFrame, states: DataFrame, key: str, at: str, time_col: str, order: list[str],
+              bucket_micros: int = T.MICROS_PER_HOUR) -> DataFrame:
+    """Left-join each event to the state of ``states.id == events[key]`` in force at ``events[at]``.
 
-def asof_join(events: DataFrame, intervals: DataFrame, key: str, at: str) -> DataFrame:
-    """Left-join each event to the interval of ``intervals.id == events[key]`` holding ``events[at]``.
-
+    That is the last state by ``(time_col, *order)`` whose time isn't later.
     Returns the event columns plus ``content_type`` and ``length_seconds``
-    (NULL without a match or when the matching state is a delete).
+    (NULL without such a state, or when it is a delete).
     """
-    iv = intervals.select(
-        F.col("id").alias("_cid"), "valid_from", "valid_to",
-        F.when(~F.col("deleted"), F.col("content_type")).alias("content_type"),
-        F.when(~F.col("deleted"), F.col("length_seconds")).alias("length_seconds"),
+    live = lambda c: F.when(~F.col("deleted"), F.col(c)).alias(c)
+    versions = states.select(
+        F.col("id").alias("_id"), _bucket(time_col, bucket_micros).alias("_bucket"), F.col(time_col).alias("_from"),
+        F.struct(live("content_type"), live("length_seconds")).alias("_state"),
+        F.struct(time_col, *order).alias("_order"),
+    )
+    inside = versions.withColumn("_to", F.lead("_from").over(Window.partitionBy("_id", "_bucket").orderBy("_order")))
+
+    # The last state of each bucket goes on into the later buckets that have events.
+    events = events.withColumn("_bucket", _bucket(at, bucket_micros))
+    lasts = versions.groupBy("_id", "_bucket").agg(F.min("_from").alias("_first"), F.max_by("_state", "_order").alias("_last"))
+    asked = events.filter(F.col("_bucket").isNotNull()).select(F.col(key).alias("_id"), "_bucket", F.lit(True).alias("_asked")).distinct()
+    earlier = Window.partitionBy("_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        lasts.join(asked, ["_id", "_bucket"], "full")
+        .withColumn("_state", F.last("_last", ignorenulls=True).over(earlier))
+        .filter(F.col("_asked") & F.col("_state").isNotNull())
+        .select("_id", "_bucket", F.lit(None).cast("timestamp").alias("_from"), F.col("_first").alias("_to"), "_state")
     )
-    cond = (
-        (F.col(key) == F.col("_cid"))
-        & (F.col("valid_from") <= F.col(at))
-        & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
+    valid = inside.select("_id", "_bucket", "_from", "_to", "_state").unionByName(carried).withColumnRenamed("_bucket", "_in")
+    match = (
+        (F.col(key) == F.col("_id"))
+        & (F.col("_bucket") == F.col("_in"))
+        & (F.col("_from").isNull() | (F.col("_from") <= F.col(at)))
+        & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
     )
-    return events.join(iv, cond, "left").drop("_cid", "valid_from", "valid_to")
+    return events.join(valid, match, "left").select(*[c for c in events.columns if c != "_bucket"], "_state.content_type", "_state.length_seconds")
 
 
 def with_stream_metrics(df: DataFrame) -> DataFrame:
@@ -88,8 +82,7 @@ def enrich_on_arrival(records: DataFrame, states: DataFrame) -> DataFrame:
     the event message's; the latest by (timestamp, offset) decides.
     ``records`` must keep the message ``timestamp`` column.
     """
-    iv = validity_intervals(states, "timestamp", ["offset", "partition"])
-    joined = asof_join(records.withColumnRenamed("timestamp", "_at"), iv, "content_key", "_at")
+    joined = asof_join(records.withColumnRenamed("timestamp", "_at"), states, "content_key", "_at", "timestamp", ["offset", "partition"])
     return with_stream_metrics(joined).withColumnRenamed("_at", "timestamp")
 
 
@@ -104,9 +97,8 @@ def enrich_at_event_time(records: DataFrame, states: DataFrame) -> DataFrame:
         "_ct",
         F.coalesce(F.timestamp_millis(F.col("ts_ms")), F.to_timestamp(F.lit(EARLIEST))),
     )
-    iv = validity_intervals(placed, "_ct", ["offset", "partition"])
     ev = records.withColumn("_at", T.parse_iso_utc("event_ts"))
-    joined = asof_join(ev, iv, "content_key", "_at").drop("_at")
+    joined = asof_join(ev, placed, "content_key", "_at", "_ct", ["offset", "partition"]).drop("_at")
     return with_stream_metrics(joined)
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import dedup, records
 from . import keyed_table
-from .logfiles import dedupe_stream, read_log_stream
+from .ledger import each_message_once
+from .logfiles import read_log_stream
 from .state_jobs import _run
 
 
@@ -31,12 +32,12 @@ def _remembered(spark: SparkSession, kept_path: str, batch_id: int, since_micros
 def run_dedup(spark: SparkSession, log_dir: str, root: str, retention_seconds: int = 86_400,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the dedup over every engagement log file present now; the kept records."""
-    msgs = dedupe_stream(read_log_stream(spark, log_dir, max_files_per_trigger))
-    recs = records.event_records(msgs, keep_meta=True).filter(F.col("id").isNotNull())
+    msgs = read_log_stream(spark, log_dir, max_files_per_trigger)
     kept_path = f"{root}/kept"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("id", "partition", "offset", "timestamp").persist()
+        recs = records.event_records(batch, keep_meta=True).filter(F.col("id").isNotNull())
+        batch = recs.select("id", "partition", "offset", "timestamp").persist()
         try:
             first = batch.agg(F.min(F.unix_micros("timestamp")).alias("m")).first()["m"]
             if first is None:
@@ -48,5 +49,5 @@ def run_dedup(spark: SparkSession, log_dir: str, root: str, retention_seconds: i
         finally:
             batch.unpersist()
 
-    _run(recs.writeStream.foreachBatch(process), f"{root}/checkpoint", "event_dedup")
+    _run(msgs.writeStream.foreachBatch(each_message_once(spark, f"{root}/read", process)), f"{root}/checkpoint", "event_dedup")
     return keyed_table.read_all(spark, kept_path).select("partition", "offset", "id")

@@ -22,9 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | None = None,
+                partition_by: list[str] | None = None) -> None:
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    out.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import LOG_SCHEMA, MESSAGE_ID
+from ..sources.tables import LOG_SCHEMA
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -42,23 +42,27 @@ def append_log_segments(messages: DataFrame, path: str, cut_points: list) -> Non
         append_log(seg, path)
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over a log folder, or over one table stored as ``<dir>/<name>.parquet``."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+def read_log_stream(spark: SparkSession, path: str | None, max_files_per_trigger: int | None = None,
+                    source: str = "parquet", **options: str) -> DataFrame:
+    """A topic as a stream of ``topic, partition, offset, timestamp, key, value``.
+
+    By default ``path`` is a log folder, or one table stored as
+    ``<dir>/<name>.parquet``.  ``source`` names another format that Spark can
+    stream, with its ``options``: for ``kafka`` the servers and the topic, and no
+    path.  Keys and values that come as bytes are read as UTF-8 text.  Redelivered
+    messages are still in the stream; :mod:`.ledger` leaves them out.
+    """
+    reader = spark.readStream.format(source).options(**options)
+    if source != "kafka":
+        reader = reader.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if path is None:
+        messages = reader.load()
+    elif path.endswith(".parquet"):
         # A single table file or folder: match it by pattern, rooted at its parent.
-        parent = path.rsplit("/", 1)[0]
-        return reader.option("basePath", parent).parquet(f"{path}*")
-    return reader.parquet(path)
-
-
-def dedupe_stream(log: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a message on a stream, however late they come.
-
-    The ids of all messages are kept as streaming state.  There is no watermark:
-    a partition may lag behind another by any time, and Spark would drop its
-    messages, not only copies, once they are older than the watermark.
-    """
-    return log.dropDuplicates(MESSAGE_ID)
+        messages = reader.option("basePath", path.rsplit("/", 1)[0]).load(f"{path}*")
+    else:
+        messages = reader.load(path)
+    text = {"key": F.col("key").cast("string"), "value": F.col("value").cast("string")}
+    return messages.withColumns(text).select(*LOG_COLUMNS)

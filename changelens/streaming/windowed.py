@@ -1,22 +1,20 @@
 """Event-time window totals and rankings on a stream, emitted once a window closes.
 
 A row counts in a window only if it arrives (broker ``timestamp``) no later
-than the window end plus the allowed lateness, so a window is closed once a
-message with a later arrival time has been seen.  Each micro-batch appends its
-on-time window contributions to a contributions table, records the highest
-arrival time seen, and emits the windows that this batch closed: those whose
-end plus lateness lies between the previous and the new highest arrival time.
-A partition that lags behind the others may still bring on-time rows for a
-closed window; the batch that reads them emits that window anew, and readers
-take the latest emission of each window.  All writes overwrite the batch's own folder, so a retried batch
-changes nothing; the checkpoint carries the stream position across restarts.
-After a bounded replay (``availableNow``) ``flush`` emits the windows still
-open, since no more input can reach them.
+than the window end plus the allowed lateness.  Arrival times rise within a topic
+partition, so no more rows can count once *every* partition has passed that time:
+the low-water mark is the least of the partitions' highest arrival times.  Each
+micro-batch appends its on-time contributions to a table partitioned by the day on
+which their window closes, notes the partitions' arrival times, and emits the windows
+that close between the old mark and the new one.  So each window is emitted once, also
+if a partition lags or the job restarts.  All writes overwrite the batch's own folder,
+so a retried batch changes nothing.  Where the input has ended, ``flush`` emits the
+windows still open, since no more rows can reach them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ranking
@@ -24,59 +22,70 @@ from . import keyed_table
 from .state_jobs import _enriched_stream, _run
 
 
-def _emit(spark: SparkSession, root: str, batch_id: int, group: str, k: int | None,
-          lo_micros: int | None, hi_micros: int | None, lateness_seconds: int) -> None:
-    contrib = keyed_table.read_all(spark, f"{root}/contrib").filter(F.col("batch_id") <= batch_id)
-    close = F.unix_micros("window_end") + F.lit(lateness_seconds * 1_000_000)
-    if hi_micros is not None:
-        contrib = contrib.filter(close < F.lit(hi_micros))
-    if lo_micros is not None:
-        due = (close >= F.lit(lo_micros)) | (F.col("batch_id") == batch_id)
-        contrib = contrib.join(contrib.filter(due).select("window_end").distinct(), "window_end", "left_semi")
-    totals = ranking.window_totals(ranking.earliest_per_window_event(contrib.drop("batch_id"), group), group)
+#: Later than any arrival time.
+ENDED = 1 << 62
+
+
+def _closing(lateness_seconds: int) -> Column:
+    return F.unix_micros("window_end") + F.lit(lateness_seconds * 1_000_000)
+
+
+def _day(micros: Column) -> Column:
+    return F.floor(micros / 86_400_000_000).cast("int")
+
+
+def _emit(spark: SparkSession, root: str, batch_id: int, group: str, k: int | None, low: int | None, high: int, lateness_seconds: int) -> None:
+    """Emit the windows that close from ``low`` on and before ``high``."""
+    close, day = _closing(lateness_seconds), F.col("closing_day")
+    contrib = keyed_table.read_all(spark, f"{root}/contrib").filter((F.col("batch_id") <= batch_id) & (close < high) & (day <= _day(F.lit(high))))
+    if low is not None:
+        contrib = contrib.filter((close >= low) & (day >= _day(F.lit(low))))
+    totals = ranking.window_totals(ranking.earliest_per_window_event(contrib.drop("batch_id", "closing_day"), group), group)
     out = ranking.top_per_window(totals, k, group) if k else totals
     keyed_table.write_batch(out, f"{root}/windows", batch_id)
 
 
-def latest_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Every emitted window as last emitted."""
-    emitted = keyed_table.read_all(spark, f"{root}/windows")
-    last = emitted.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
-    return emitted.join(last, ["window_end", "batch_id"], "left_semi").drop("batch_id")
+def _arrivals(spark: SparkSession, root: str, before_batch: int) -> dict[int, int]:
+    """Per partition the highest arrival time seen by earlier batches."""
+    if not keyed_table.exists(spark, f"{root}/progress"):
+        return {}
+    seen = keyed_table.read_all(spark, f"{root}/progress").filter(F.col("batch_id") < before_batch)
+    return {r["partition"]: r["micros"] for r in seen.groupBy("partition").agg(F.max("micros").alias("micros")).collect()}
+
 
+def _mark(arrivals: dict[int, int], partitions: int) -> int | None:
+    """The low-water mark, or None until all partitions have been heard of."""
+    return min(arrivals.values()) if len(arrivals) >= max(1, partitions) else None
 
-def _max_arrival(spark: SparkSession, root: str, before_batch: int) -> int | None:
-    if not keyed_table.exists(spark, f"{root}/progress"):
-        return None
-    prog = keyed_table.read_all(spark, f"{root}/progress").filter(F.col("batch_id") < before_batch)
-    return prog.agg(F.max("max_micros")).first()[0]
 
+def run_windowed(spark: SparkSession, enriched_dir: str, root: str, span: str, slide: str, lateness_seconds: int,
+                 group: str, k: int | None = None, flush: bool = True, partitions: int = 1) -> DataFrame:
+    """Run the windowed job over every enriched file present now; return all emitted windows.
 
-def run_windowed(spark: SparkSession, enriched_dir: str, root: str, span: str, slide: str,
-                 lateness_seconds: int, group: str, k: int | None = None, flush: bool = True) -> DataFrame:
-    """Run the windowed job over every enriched file present now; return all emitted windows."""
+    ``partitions`` is the number of the topic's partitions: no window closes before
+    each of them has sent a row.  ``flush`` tells that the input ends here.
+    """
     stream = _enriched_stream(spark, enriched_dir)
     last = {"batch": -1}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            before = _arrivals(spark, root, batch_id)
+            seen = batch.groupBy("partition").agg(F.max(F.unix_micros("timestamp")).alias("micros"))
+            now = before | {r["partition"]: max(r["micros"], before.get(r["partition"], r["micros"])) for r in seen.collect()}
+            low, high = _mark(before, partitions), _mark(now, partitions)
             contrib = ranking.windowed_contributions(batch, span, slide, lateness_seconds, group)
-            keyed_table.write_batch(contrib, f"{root}/contrib", batch_id)
-            prev = _max_arrival(spark, root, batch_id)
-            cur = batch.agg(F.max(F.unix_micros("timestamp")).alias("m")).first()["m"]
-            cur = max(x for x in (prev, cur) if x is not None) if (prev or cur) is not None else None
-            keyed_table.write_batch(
-                spark.createDataFrame([(cur,)], "max_micros long"), f"{root}/progress", batch_id
-            )
-            if cur is not None:
-                _emit(spark, root, batch_id, group, k, prev, cur, lateness_seconds)
+            contrib = contrib.withColumn("closing_day", _day(_closing(lateness_seconds)))
+            keyed_table.write_batch(contrib, f"{root}/contrib", batch_id, partition_by=["closing_day"])
+            keyed_table.write_batch(spark.createDataFrame([*now.items()], "partition int, micros long"), f"{root}/progress", batch_id)
+            if high is not None and high != low:
+                _emit(spark, root, batch_id, group, k, low, high, lateness_seconds)
             last["batch"] = batch_id
         finally:
             batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(process), f"{root}/checkpoint", f"windowed_{group}")
     if flush and last["batch"] >= 0:
-        done = _max_arrival(spark, root, last["batch"] + 1)
-        _emit(spark, root, last["batch"] + 1, group, k, done, None, lateness_seconds)
-    return latest_windows(spark, root)
+        _emit(spark, root, last["batch"] + 1, group, k, _mark(_arrivals(spark, root, last["batch"] + 1), partitions), ENDED, lateness_seconds)
+    return keyed_table.read_all(spark, f"{root}/windows").drop("batch_id")

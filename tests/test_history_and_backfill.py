@@ -114,3 +114,13 @@ def test_sums_keep_very_large_values(spark):
     df = spark.createDataFrame([(1e30,), (0.1,), (0.2,), (None,)], "x double")
     assert df.agg(M.exact_sum("x")).collect()[0][0] == 1e30
     assert df.filter("x < 1").agg(M.exact_sum("x")).collect()[0][0] == 0.3
+
+
+def test_filters_may_only_compare():
+    # Made-up requests; none of the refused ones is ever run.
+    plain = ["id = 5", "lower(device) in ('ios', 'it''s') and not (id > 3 or id <= -1)", "`event_ts` between '2024-05-01' and \"2024-05-02\"",
+             "content_type is not null", "title like '%(java_method)%'", "duration_ms / 2 >= 1.5"]
+    refused = ["java_method('java.lang.System', 'exit', 1)", "reflect ('a', 'b')", "`java_method`('a', 'b')", "id in (select id from other)",
+               "exists (table other)", "id = 1 -- x", "id = 1; drop", "transform(a, x -> x)", "id /**/ = 1", "sum(id) > 1", "system.builtin.reflect('a')", "'unclosed"]
+    assert [t for t in plain if not signals.is_plain_condition(t)] == []
+    assert [t for t in refused if signals.is_plain_condition(t)] == []

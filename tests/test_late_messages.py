@@ -2,12 +2,14 @@
 
 import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 
 from changelens.functions.checks import is_uuid
 from changelens.operators.enrich import publish_records
-from changelens.streaming.logfiles import append_log, dedupe_stream, read_log_stream
+from changelens.streaming import jobs, keyed_table, ledger
+from changelens.streaming.logfiles import append_log, read_log_stream
 
 SCHEMA = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
 
@@ -23,10 +25,10 @@ def test_no_message_is_lost_when_later_files_are_older(spark, tmp_path):
             sent += len(rows)
             # The first message of the log is delivered again each time.
             append_log(spark.createDataFrame([*rows, ("t", 0, 0, start, "k", "v")], SCHEMA).coalesce(1), log)
-        stream = dedupe_stream(read_log_stream(spark, log, 1))
-        query = stream.writeStream.format("parquet").option("checkpointLocation", f"{out}-checkpoint").trigger(availableNow=True).start(out)
-        query.awaitTermination()
-    landed = spark.read.parquet(out)
+        write = lambda batch, batch_id: keyed_table.write_batch(batch, out, batch_id)
+        writer = read_log_stream(spark, log, 1).writeStream.foreachBatch(ledger.each_message_once(spark, f"{out}-read", write))
+        jobs.run_to_end(jobs.start(writer, f"{out}-checkpoint", "late"))
+    landed = keyed_table.read_all(spark, out)
     assert landed.count() == sent == landed.select("partition", "offset").distinct().count()
 
 
@@ -45,3 +47,33 @@ def test_a_uuid_has_no_line_end(spark):
     text = "123e4567-e89b-12d3-a456-426614174000"
     rows = spark.createDataFrame([(text,), (text + "\n",), (None,)], "t string").select(is_uuid("t").alias("ok")).collect()
     assert [r["ok"] for r in rows] == [True, False, False]
+
+
+def test_read_messages_are_remembered_as_few_intervals(spark, tmp_path):
+    """Offsets come in any order, with gaps that are filled later and copies that come much later."""
+    rng = random.Random(3)
+    offsets = [*range(2000)]
+    late = {*range(700, 720)}
+    rng.shuffle(offsets)
+    first = [o for o in offsets if o not in late]
+    batches = [first[:500], first[500:1500] + first[:50], first[1500:], [*late, *first[:100]], offsets[:300]]
+    rows = lambda some: spark.createDataFrame([("t", p, o, None, "k", "v") for o in some for p in (0, 1)], SCHEMA)
+    path, got = str(tmp_path / "read"), []
+    process = ledger.each_message_once(spark, path, lambda batch, _: got.append({(r["partition"], r["offset"]) for r in batch.collect()}))
+    for batch_id, some in enumerate(batches):
+        process(rows(some), batch_id)
+    assert [len(g) for g in got] == [1000, 2000, 960, 40, 0] and len(set().union(*got)) == 4000
+    kept = [keyed_table.read_all(spark, path).filter(F.col("batch_id") == i).count() for i in range(5)]
+    assert kept[2:] == [4, 2, 2]
+    # A batch that is tried again gets the same messages.
+    process(rows(batches[3]), 3)
+    assert got[-1] == got[3]
+
+
+def test_topics_can_come_in_another_format(spark, tmp_path):
+    rows = spark.createDataFrame([("t", 0, i, None, "k", "ü") for i in range(3)], SCHEMA)
+    rows.write.json(str(tmp_path / "log"))
+    out = str(tmp_path / "out")
+    writer = read_log_stream(spark, str(tmp_path / "log"), source="json").writeStream.foreachBatch(lambda b, i: keyed_table.write_batch(b, out, i))
+    jobs.run_to_end(jobs.start(writer, f"{out}-checkpoint", "json"))
+    assert [r["value"] for r in keyed_table.read_all(spark, out).collect()] == ["ü"] * 3

@@ -186,22 +186,21 @@ def test_version_history_skips_rereads(spark):
     assert hist[0]["valid_to"] == hist[1]["valid_from"]
 
 
-def test_validity_intervals_across_buckets(spark):
+@pytest.mark.parametrize("bucket_seconds", [1, 7, 100_000])
+def test_asof_join_meets_the_last_version_whatever_the_buckets(spark, bucket_seconds):
     rng = random.Random(5)
-    rows = []
-    for i in range(300):
-        cid = rng.choice(["A", "B", "C"])
-        rows.append((cid, i, at(rng.randrange(0, 400))))
-    df = spark.createDataFrame(rows, "id string, offset long, t timestamp").withColumn("partition", F.lit(0))
-    # Buckets of 7 seconds: most successors sit in a later bucket, some buckets are empty.
-    got = {(r["id"], r["offset"]): r["valid_to"]
-           for r in enrich.validity_intervals(df, "t", ["offset", "partition"], 7_000_000).collect()}
-    for cid in "ABC":
-        seq = sorted((r for r in rows if r[0] == cid), key=lambda r: (r[2], r[1]))
-        for cur, nxt in zip(seq, seq[1:] + [None]):
-            want = nxt[2] if nxt else None
-            g = got[(cid, cur[1])]
-            assert (g is None and want is None) or g.replace(tzinfo=None) == want.astimezone(dt.timezone.utc).replace(tzinfo=None) or g == want
+    states = [(rng.choice("ABC"), i, at(rng.randrange(100, 400)), rng.random() < 0.2, f"type {i}", i) for i in range(60)]
+    events = [(i, rng.choice(["A", "B", "C", "D", None]), at(rng.randrange(0, 500)) if i else None) for i in range(300)]
+    table = spark.createDataFrame(states, "id string, offset long, t timestamp, deleted boolean, content_type string, length_seconds int")
+    asked = spark.createDataFrame(events, "n int, item string, at timestamp")
+    got = enrich.asof_join(asked, table, "item", "at", "t", ["offset"], bucket_seconds * 1_000_000)
+    want = {}
+    for n, item, when in events:
+        before = [s for s in states if when and s[0] == item and s[2] <= when]
+        last = max(before, key=lambda s: (s[2], s[1]), default=None)
+        want[n] = (None, None) if last is None or last[3] else last[4:]
+    rows = got.collect()
+    assert len(rows) == len(events) and {r["n"]: (r["content_type"], r["length_seconds"]) for r in rows} == want
 
 
 def test_version_history_independent_of_offset_buckets(spark, data_dir, monkeypatch):

@@ -4,6 +4,7 @@ replayed batches change nothing."""
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from changelens.plans import stream_path, streams, warehouse_path
@@ -54,30 +55,37 @@ def test_windowed_stream_equals_batch(spark, small_dir):
     same(streams.windowed_counts_by_type(spark, small_dir), stream_path.windowed_counts_by_type(spark, small_dir))
 
 
-def test_windows_emitted_only_when_closed(spark, small_dir):
-    paths, _ = streams._enrich_run(spark, small_dir, "t_closed")
+def test_windows_are_emitted_once_and_only_when_closed(spark, small_dir):
     from changelens.streaming import windowed
 
-    root = f"{paths.root}/w"
-    out = windowed.run_windowed(spark, paths.enriched, root, "1 hour", "1 hour", 7200, "content_type", flush=False)
-    last = spark.read.parquet(paths.enriched).agg(F.max("timestamp")).first()[0]
-    late_close = out.filter(F.col("window_end") + F.expr("INTERVAL 2 HOURS") >= F.lit(last)).count()
-    assert late_close == 0
-
-
-def test_windows_count_on_time_rows_of_a_lagging_partition(spark, small_dir):
-    paths, _ = streams._enrich_run(spark, small_dir, "t_lag")
-    from changelens.streaming import keyed_table, windowed
-
-    run = lambda source, root: windowed.run_windowed(spark, source, root, "1 hour", "1 hour", 7200, "content_type")
+    paths, _ = streams._enrich_run(spark, small_dir, "t_closed")
     enriched = keyed_table.read_all(spark, paths.enriched).drop("batch_id")
-    lagging = F.col("partition") == enriched.agg(F.max("partition")).first()[0]
-    split = f"{paths.root}/split"
+    partitions = enriched.select("partition").distinct().count()
+    lagging = F.col("partition") == partitions - 1
+    cut = F.lit("2024-05-14").cast("timestamp")
+    split, root = f"{paths.root}/split", f"{paths.root}/w_split"
+    run = lambda flush: windowed.run_windowed(spark, split, root, "1 hour", "1 hour", 7200, "content_type", flush=flush, partitions=partitions)
+
+    # One partition is silent, then sends its first half; the job starts again each time.
     keyed_table.write_batch(enriched.filter(~lagging), split, 0)
-    run(split, f"{paths.root}/w_split")
-    # The other partition's rows, all of them older than what has been read, come after a restart.
-    keyed_table.write_batch(enriched.filter(lagging), split, 1)
-    same(run(split, f"{paths.root}/w_split"), run(paths.enriched, f"{paths.root}/w_whole"))
+    assert not keyed_table.exists(spark, f"{root}/windows") and _emitted(run, spark, root) == 0
+    keyed_table.write_batch(enriched.filter(lagging & (F.col("timestamp") < cut)), split, 1)
+    some = run(False)
+    mark = enriched.filter(lagging & (F.col("timestamp") < cut)).agg(F.max("timestamp")).first()[0]
+    assert some.count() > 0 and some.filter(F.col("window_end") + F.expr("INTERVAL 2 HOURS") >= F.lit(mark)).count() == 0
+    keyed_table.write_batch(enriched.filter(lagging & (F.col("timestamp") >= cut)), split, 2)
+    got = run(True)
+    emissions = keyed_table.read_all(spark, f"{root}/windows").groupBy("window_end").agg(F.countDistinct("batch_id").alias("n"))
+    assert emissions.filter("n > 1").count() == 0
+    same(got, windowed.run_windowed(spark, paths.enriched, f"{paths.root}/w_whole", "1 hour", "1 hour", 7200, "content_type"))
+
+
+def _emitted(run, spark, root):
+    """Rows emitted by a run that closes no window, which has nothing to read back."""
+    try:
+        return run(False).count()
+    except AnalysisException:
+        return 0
 
 
 def _parsed(df):
