@@ -9,6 +9,7 @@ queries wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -225,6 +226,38 @@ def serving_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_jobs.daily_serving_batches(spark, recs, root)
 
 
+def output_rows(spark: SparkSession, wpaths: WS.WarehousePaths, epaths: SP.EnrichPaths) -> DataFrame:
+    """How many rows each output of the warehouse and the stream path holds: output, rows."""
+    tables = {
+        "landed_content": keyed_table.read_all(spark, wpaths.table("landing_content")),
+        "landed_engagement": keyed_table.read_all(spark, wpaths.table("landing_events")),
+        "transformed": WS.read_transformed(spark, wpaths),
+        "published": WS.read_published(spark, wpaths),
+        "documents": WS.read_serving(spark, wpaths),
+        "enriched": SP.read_enriched(spark, epaths),
+    }
+    return reduce(DataFrame.unionByName, (t.agg(F.count("*").alias("rows")).select(F.lit(name).alias("output"), "rows") for name, t in tables.items()))
+
+
+def change_latency(spark: SparkSession, events_log_dir: str, paths: WS.WarehousePaths, goal_seconds: float = 5.0) -> DataFrame:
+    """How long engagement messages took from reaching their log to being queryable as documents.
+
+    A message arrives when its log file is complete and is queryable once the
+    micro-batch that took it has written its serving documents; the files tell both
+    times.  One row: messages, median, 95th percentile and maximum in seconds, and the
+    share within ``goal_seconds``.
+    """
+    written = F.unix_millis("_metadata.file_modification_time")
+    arrived = spark.read.parquet(events_log_dir).select("partition", "offset", written.alias("arrived")).groupBy("partition", "offset").agg(F.min("arrived").alias("arrived"))
+    taken = keyed_table.read_all(spark, paths.table("landing_events")).select("partition", "offset", "batch_id")
+    served = keyed_table.read_all(spark, paths.table("serving")).select("batch_id", written.alias("at")).groupBy("batch_id").agg(F.max("at").alias("served"))
+    seconds = taken.join(arrived, ["partition", "offset"]).join(served, "batch_id").select(((F.col("served") - F.col("arrived")) / 1000).alias("s"))
+    return seconds.agg(
+        F.count("*").alias("messages"), F.percentile_approx("s", 0.5).alias("p50_seconds"), F.percentile_approx("s", 0.95).alias("p95_seconds"),
+        F.max("s").alias("max_seconds"), F.avg((F.col("s") <= goal_seconds).cast("double")).alias("within_goal"),
+    )
+
+
 def start_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every streaming job in dependency order, each with its own checkpoint; a run summary."""
     root = run_dir(spark, "all_streams")

@@ -77,3 +77,29 @@ def test_topics_can_come_in_another_format(spark, tmp_path):
     writer = read_log_stream(spark, str(tmp_path / "log"), source="json").writeStream.foreachBatch(lambda b, i: keyed_table.write_batch(b, out, i))
     jobs.run_to_end(jobs.start(writer, f"{out}-checkpoint", "json"))
     assert [r["value"] for r in keyed_table.read_all(spark, out).collect()] == ["ü"] * 3
+
+
+def test_a_failed_job_starts_again_and_all_stop_on_request(spark, tmp_path):
+    log, request = str(tmp_path / "log"), str(tmp_path / "stop")
+    append_log(spark.createDataFrame([("t", 0, i, None, "k", "v") for i in range(3)], SCHEMA), log)
+    starts = []
+
+    def job():
+        starts.append(1)
+
+        def write(batch, batch_id):
+            if len(starts) == 1:
+                raise RuntimeError("made-up failure")
+            keyed_table.write_batch(batch, str(tmp_path / "out"), batch_id)
+
+        return jobs.start(read_log_stream(spark, log).writeStream.foreachBatch(write), str(tmp_path / "checkpoint"), "job", "1 second")
+
+    asked = jobs.stop_requested(spark, request)
+
+    def stop():
+        if keyed_table.exists(spark, str(tmp_path / "out/batch_id=0/_SUCCESS")):
+            spark.range(1).write.mode("overwrite").parquet(request)
+        return asked()
+
+    assert jobs.supervise({"job": job}, stop) == {"job": 1} and not spark.streams.active
+    assert keyed_table.read_all(spark, str(tmp_path / "out")).count() == 3
