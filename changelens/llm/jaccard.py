@@ -44,6 +44,8 @@ SMALL = 24
 COUNTERS = 1 << 22
 #: 64-bit words in a set's bitmap.
 WORDS = 8
+#: Of a set's lists, the first ones by which pairs that meet in several are told.
+FIRST = 8
 #: Rows up to which a list of ids (8 or 16 bytes each) is broadcast.
 SENT = 1_000_000
 
@@ -346,8 +348,9 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, share:
     open_ = members.join(spark.read.parquet(f"{folder}/several"), "sig", "left_semi")
     open_.select("key").distinct().write.parquet(f"{folder}/open")
     bitmaps = sets.groupBy("key").agg(F.first("bits").alias("bits")).join(few(spark, f"{folder}/open"), "key", "left_semi")
-    open_ = open_.join(bitmaps, "key")
-    x, y = (open_.select("sig", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "n", "place", "before", "behind", "root", "head", "far", "bits")]) for side in "xy")
+    firsts = members.where(F.col("before") < FIRST).join(few(spark, f"{folder}/open"), "key", "left_semi").groupBy("key").agg(F.collect_set("sig").alias("firsts"))
+    open_ = open_.join(bitmaps.join(firsts, "key"), "key")
+    x, y = (open_.select("sig", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "n", "place", "before", "behind", "root", "head", "far", "bits", "firsts")]) for side in "xy")
     near = 1 - share[0] / share[1] + 1e-9
     # Where two sets meet, they share no more than what lies after, and before only n-grams that are in a list.
     most = F.least("x_before", "y_before") + F.least(F.col("x_n") - F.col("x_place"), F.col("y_n") - F.col("y_place"))
@@ -358,7 +361,10 @@ def link_documents(spark: SparkSession, docs: DataFrame, width: int = 5, share:
     apart = sum(F.bit_count(F.col("x_bits")[i].bitwiseXOR(F.col("y_bits")[i])) for i in range(WORDS))
     fits = enough(most) & (enough(first) | (F.least("x_n", "y_n") <= signatures.boundary)) & enough((F.col("x_n") + F.col("y_n") - apart) / 2)
     ruled_out = (F.col("x_head") == F.col("y_head")) & (F.abs(F.col("x_far") - F.col("y_far")) > near)
-    rest = x.join(y, "sig").where((F.col("x_root") < F.col("y_root")) & fits & ~ruled_out).select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct()
+    # Two sets that meet in many lists are paired in one of them: the least of those that both have among their first.
+    least = F.array_min(F.array_intersect("x_firsts", "y_firsts"))
+    here = least.isNull() | (least == F.col("sig"))
+    rest = x.join(y, "sig").where((F.col("x_root") < F.col("y_root")) & fits & ~ruled_out & here).select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct()
     rest.write.parquet(f"{folder}/rest")
     _shared(spark, named, sets, width, f"{folder}/rest").where(linked).select("a", "b").union(edges).write.parquet(f"{folder}/edges")
     roots = connected(spark, spark.read.parquet(f"{folder}/edges"))
