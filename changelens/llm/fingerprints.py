@@ -5,11 +5,12 @@ change moves only the cuts beside it.  The paragraphs' digests are dealt by
 their first bits into groups, more of them for a longer text, and each group goes
 into an invertible Bloom lookup table: a digest is added to one cell in each of
 three tables, and a cell keeps the number, the exclusive-or of its digests and
-that of their checks.  Taking one group from another leaves the digests in which
-the versions differ; cells that hold a single one are peeled off until none is
-left (Eppstein, Goodrich, Uyeda and Varghese, "What's the Difference?", 2011).
-Where the digests themselves are at hand they are compared as sets, which counts
-the same without a limit on the differences.  All of it is Spark SQL.
+that of their checks.  Taking one version's cells from another's leaves the digests in
+which they differ; cells that hold a single one are peeled off until none is left
+(Eppstein, Goodrich, Uyeda and Varghese, "What's the Difference?", 2011).  The tables
+of a fingerprint are small, enough for versions with few changes.  Where too much
+differs to peel it all, larger ones are made, with more groups each time, until it
+can be told.  All of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ TABLES = 3
 CELLS = 8
 #: Words in a typical paragraph, a power of two.
 WORDS = 8
-#: A group has about this many paragraphs, up to twice as many.
-GROUP = 32
+#: A group of a fingerprint has about this many paragraphs, up to twice as many.
+GROUP = 128
+#: How many times as many groups each larger attempt has.
+LARGER = [16 * 8**i for i in range(9)]
+CELL_LIST = "array<struct<n:int,x:bigint,c:bigint>>"
 LONG_MIN = -(1 << 63)
 
 
@@ -114,15 +118,13 @@ def peel(difference: Column, cells: Column, rounds: int = 12) -> Column:
     return let(done, lambda s: F.when(F.forall(s["left"], empty), F.struct(s["a"].alias("a"), s["b"].alias("b"))))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of common paragraphs among all of two texts, 0 to 1, by their distinct digests."""
-    share = lambda common: common / (F.size(a) + F.size(b) - common)
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(let(F.size(F.array_intersect(a, b)), share))
+def group_number(digests: Column) -> Column:
+    """The number of groups in the fingerprint of so many digests, a power of two."""
+    return F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(F.greatest(F.size(digests), F.lit(1)) / GROUP))))
 
 
-def groups(digests: Column) -> Column:
-    """The cells of each group of sorted digests that isn't empty, as structs of ``group`` and ``cells``."""
-    count = F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(F.greatest(F.size(digests), F.lit(1)) / GROUP))))
+def groups(digests: Column, number: Column) -> Column:
+    """The cells of each group of sorted digests that isn't empty, as a map; ``number`` groups in all."""
 
     def made(width: Column) -> Column:
         group = lambda d: F.floor(F.shiftrightunsigned(d, 32) / width)
@@ -135,20 +137,43 @@ def groups(digests: Column) -> Column:
 
         return let(last, one)
 
-    return F.when(F.size(digests) > 0, let(F.lit(2.0**32) / count, made))
+    none = F.array().cast(f"array<struct<group:bigint,cells:{CELL_LIST}>>")
+    return F.map_from_entries(F.when(F.size(digests) > 0, let(F.lit(2.0**32) / number, made)).otherwise(none))
+
+
+def difference(a: Column, b: Column) -> Column:
+    """How many digests only one of two versions has, by their groups' cells, or null if it can't be told."""
+    blank = F.array_repeat(F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("c")), CELLS * TABLES)
+    one = lambda _, x, y: peel(subtract(F.coalesce(x, blank), F.coalesce(y, blank)), F.lit(CELLS).cast("long"))
+    found = F.map_values(F.map_zip_with(a, b, one))
+    return let(found, lambda f: F.when(F.forall(f, lambda d: d.isNotNull()), F.aggregate(f, F.lit(0), lambda total, d: total + d["a"] + d["b"])))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of common paragraphs among all of two texts, 0 to 1, by their fingerprints.
+
+    If those have different numbers of groups, or leave something unpeeled, both are
+    made anew with more groups.
+    """
+    number = F.greatest(group_number(a["digests"]), group_number(b["digests"]))
+    small = F.when(group_number(a["digests"]) == group_number(b["digests"]), difference(a["groups"], b["groups"]))
+    again = lambda times: difference(groups(a["digests"], number * times), groups(b["digests"], number * times))
+    apart = F.aggregate(F.array(*map(F.lit, LARGER)), small, lambda known, times: F.when(known.isNotNull(), known).otherwise(again(times)))
+    total = F.size(a["digests"]) + F.size(b["digests"])
+    return F.when(total == 0, 1.0).otherwise(let(apart, lambda d: (total - d) / (total + d)))
 
 
 def fingerprint(text: Column) -> Column:
-    """A struct of the paragraphs' sorted ``digests`` and the cells of their ``groups``, null without any."""
+    """A struct of the paragraphs' sorted ``digests`` and the cells of their ``groups``."""
     digests = let(word_hashes(F.coalesce(text, F.lit(""))), lambda h: let(cuts(h), lambda ends: F.sort_array(paragraphs(h, ends))))
-    return let(digests, lambda d: F.struct(d.alias("digests"), groups(d).alias("groups")))
+    return let(digests, lambda d: F.struct(d.alias("digests"), groups(d, group_number(d)).alias("groups")))
 
 
 def as_text(print_: Column) -> Column:
     """A fingerprint's cells in hexadecimal; equal texts have equal ones."""
     cell = lambda p: F.concat(F.hex(p["n"]), F.lit("."), F.hex(p["x"]), F.lit("."), F.hex(p["c"]))
-    group = lambda g: F.concat(F.hex(g["group"]), F.lit(":"), F.array_join(F.transform(g["cells"], cell), ","))
-    return F.coalesce(F.array_join(F.transform(print_["groups"], group), "/"), F.lit(""))
+    group = lambda g: F.concat(F.hex(g["key"]), F.lit(":"), F.array_join(F.transform(g["value"], cell), ","))
+    return F.array_join(F.transform(F.map_entries(print_["groups"]), group), "/")
 
 
 def with_next(docs: DataFrame, rows_together: int = 4000, most: int = 4096) -> DataFrame:
@@ -177,7 +202,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how like they and the next document are.
 
     The edited text has its last third replaced by the beginning of the next
-    document.  A null text is empty.  Texts are shuffled once.
+    document.  A null text is empty.  Repeated rows are documents of their own; an
+    empty table gives an empty result.  Texts are shuffled once.
     """
     rows = with_next(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     order = Window.partitionBy("bucket").orderBy("extra", F.col("place").desc())
@@ -193,11 +219,10 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         .drop("text", "next_text", "edited")
         .withColumn("fingerprint", as_text(F.col("own")))
         .withColumn("edited_fingerprint", as_text(F.col("changed")))
-        .withColumn("digests", F.col("own.digests"))
-        .withColumn("near_edited", likeness(F.col("digests"), F.col("changed.digests")))
-        .drop("own", "changed")
-        .withColumn("next_digests", F.lead("digests").over(order))
+        .withColumn("near_edited", likeness(F.col("own"), F.col("changed")))
+        .drop("changed")
+        .withColumn("next", F.lead("own").over(order))
         .where(~F.col("extra"))
     )
-    near_next = likeness(F.col("digests"), F.col("next_digests"))
+    near_next = likeness(F.col("own"), F.col("next"))
     return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", F.coalesce(near_next, F.lit(0.0)).alias("near_next"))

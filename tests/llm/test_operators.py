@@ -215,13 +215,27 @@ def test_scattered_edits_leave_long_texts_alike(spark):
     rows = docs(spark, [" ".join(t) for t in (words[:127], words[:256], edited, words)])
     got = {r["doc_id"]: r for r in fingerprints.edited_fingerprints(rows).collect()}
     assert got[3]["near_next"] > 0.4 and got[1]["near_next"] > 0.35 and got[2]["near_next"] < 0.2
-    assert len(got[3]["fingerprint"]) > 2 * len(got[0]["fingerprint"])
 
 
-def test_groups_give_the_digests_that_differ(spark):
-    made = spark.range(1).select(*[F.transform(F.sequence(F.lit(a), F.lit(a + 29)), lambda i: F.xxhash64(i)).alias(n) for n, a in (("a", 0), ("b", 4))])
-    cells = [fingerprints.groups(F.sort_array(n))[0]["cells"] for n in ("a", "b")]
-    assert tuple(made.select(fingerprints.peel(fingerprints.subtract(*cells), F.lit(8).cast("long")).alias("d")).first()["d"]) == (4, 4)
+def test_likeness_equals_a_comparison_of_the_sets(spark):
+    random = np.random.default_rng(6)
+    rows, want = [], []
+    for size, new in [(0, 0), (0, 3), (5, 0), (40, 3), (100, 12), (100, 100), (300, 2), (300, 600), (1500, 40)]:
+        own = random.integers(-(2**62), 2**62, size).tolist()
+        other = own[: max(0, size - new)] + random.integers(-(2**62), 2**62, new).tolist()
+        rows.append((sorted(own), sorted(other)))
+        want.append(len({*own} & {*other}) / len({*own} | {*other}) if own or other else 1.0)
+    made = lambda c: F.struct(F.col(c).alias("digests"), fingerprints.groups(F.col(c), fingerprints.group_number(F.col(c))).alias("groups"))
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, a array<long>, b array<long>").select("i", made("a").alias("a"), made("b").alias("b"))
+    got = table.select("i", fingerprints.likeness(F.col("a"), F.col("b")).alias("l")).orderBy("i").collect()
+    assert [r["l"] for r in got] == pytest.approx(want)
+
+
+def test_fingerprints_are_smaller_than_long_texts(spark):
+    text = " ".join(f"word{i}" for i in range(20_000))
+    long, short = (len(r["fingerprint"]) for r in fingerprints.edited_fingerprints(docs(spark, [text, "short"])).orderBy("doc_id").collect())
+    assert 2 * short < long < len(text) / 5
+    assert fingerprints.edited_fingerprints(docs(spark, ["x"]).limit(0)).count() == 0
 
 
 def test_cards_beside_other_numbers_are_replaced(spark):
