@@ -1,34 +1,39 @@
 """Document fingerprints that tell which paragraphs differ between versions.
 
 A text is cut into paragraphs of a few words where its own words say so, thus a
-change moves only the cuts beside it.  The paragraphs' digests are dealt by
-their first bits into groups, more of them for a longer text, and each group goes
-into an invertible Bloom lookup table: a digest is added to one cell in each of
-three tables, and a cell keeps the number, the exclusive-or of its digests and
-that of their checks.  Taking one version's cells from another's leaves the digests in
-which they differ; cells that hold a single one are peeled off until none is left
-(Eppstein, Goodrich, Uyeda and Varghese, "What's the Difference?", 2011).  The tables
-of a fingerprint are small, enough for versions with few changes.  Where too much
-differs to peel it all, larger ones are made, with more groups each time, until it
-can be told.  All of it is Spark SQL.
+change moves only the cuts beside it.  The paragraphs' digests go into an invertible
+Bloom lookup table: a digest is added to one cell in each of three parts, and a cell
+keeps the number, the exclusive-or of its digests and that of their checks.  Taking one
+version's cells from another's leaves the digests in which they differ; cells that hold
+a single one are peeled off until none is left (Eppstein, Goodrich, Uyeda and Varghese,
+"What's the Difference?", 2011).  A fingerprint is small, enough for versions with few
+changes.  Where too much differs to peel it all, larger tables are made until it can be
+told.  Texts are cut by Spark SQL; the cells of many texts lie in flat arrays.
 """
 
 from __future__ import annotations
 
+from base64 import b64encode
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TABLES = 3
-#: Cells in each table of a group.
-CELLS = 8
+from changelens.llm.jaccard import mix
+
+PARTS = 3
+#: Cells in each part of a small fingerprint, and paragraphs up to twice which it stays so.
+CELLS, SMALL = 8, 128
+#: How many times larger each further attempt is.
+LARGER = 8
 #: Words in a typical paragraph, a power of two.
 WORDS = 8
-#: A group of a fingerprint has about this many paragraphs, up to twice as many.
-GROUP = 128
-#: How many times as many groups each larger attempt has.
-LARGER = [16 * 8**i for i in range(9)]
-CELL_LIST = "array<struct<n:int,x:bigint,c:bigint>>"
+#: Documents compared at a time.
+TOGETHER = 500
 LONG_MIN = -(1 << 63)
+CELL = np.dtype([("n", "<i4"), ("x", "<u8"), ("c", "<u4")])
 
 
 def let(value: Column, then) -> Column:
@@ -57,123 +62,116 @@ def paragraphs(hashes: Column, ends: Column) -> Column:
     return F.when(F.size(hashes) > 0, made).otherwise(F.array().cast("array<long>"))
 
 
-def _places(digest: Column, cells: Column) -> list[Column]:
-    """The cell of a digest in each table, numbered through all tables."""
-    return [(F.pmod(F.shiftrightunsigned(digest, 20 * t), cells) + cells * t).cast("int") for t in range(TABLES)]
-
-
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit("check"))
-
-
-def _entry(n: Column, digest: Column, check: Column, cells: Column) -> Column:
-    return F.struct(n.alias("n"), digest.alias("x"), check.alias("c"), *[p.alias(f"p{t}") for t, p in enumerate(_places(digest, cells))])
-
-
-def _at(entry: Column, cell: Column) -> Column:
-    return (entry["p0"] == cell) | (entry["p1"] == cell) | (entry["p2"] == cell)
+class Digests:
+    """The paragraphs' digests of several texts in one row."""
 
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.values, self.sizes = values.view(np.uint64), sizes
 
-def _take(cell: Column, entry: Column, sign: int) -> Column:
-    """A cell with an entry added or taken off."""
-    return F.struct((cell["n"] + entry["n"] * sign).alias("n"), cell["x"].bitwiseXOR(entry["x"]).alias("x"), cell["c"].bitwiseXOR(entry["c"]).alias("c"))
+    def of(self, chosen: np.ndarray) -> Digests:
+        """Those of some texts, given as a mask."""
+        return Digests(self.values[np.repeat(chosen, self.sizes)], self.sizes[chosen])
 
-
-def sketch(digests: Column, cells: Column) -> Column:
-    """The cells (n, x, c) of all tables: number, digests and checks."""
-    zero = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("c"))
-    fill = lambda entries: F.transform(
-        F.sequence(F.lit(0), (cells * TABLES - 1).cast("int")),
-        lambda cell: F.aggregate(F.filter(entries, lambda e: _at(e, cell)), zero, lambda sum_, e: _take(sum_, e, 1)),
-    )
-    return let(F.transform(digests, lambda d: _entry(F.lit(1), d, _check(d), cells)), fill)
-
-
-def subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda p, q: _take(p, q, -1))
+    def cells(self) -> np.ndarray:
+        """Cells per part in each text's fingerprint: more for longer texts."""
+        return CELLS << np.log2(np.maximum(self.sizes / SMALL, 1)).astype(np.int64)
 
 
-def peel(difference: Column, cells: Column, rounds: int = 12) -> Column:
-    """How many digests only the first and only the second version has, as (a, b), or null if it can't be told.
+def _check(digests: np.ndarray) -> np.ndarray:
+    return mix(digests + np.uint64(77)).astype(np.uint32)
 
-    Each round takes off all digests that are alone in a cell.
-    """
-    empty = lambda p: (p["n"] == 0) & (p["x"] == 0) & (p["c"] == 0)
-
-    def turn(s: Column, _: Column) -> Column:
-        single = F.filter(s["left"], lambda p: (F.abs(p["n"]) == 1) & (_check(p["x"]) == p["c"]))
-        found = F.array_distinct(F.transform(single, lambda p: _entry(p["n"], p["x"], p["c"], cells)))
 
-        def without(some: Column) -> Column:
-            off = lambda p, i: F.when(empty(p), p).otherwise(F.aggregate(F.filter(some, lambda e: _at(e, i)), p, lambda q, e: _take(q, e, -1)))
-            ours = F.size(F.filter(some, lambda e: e["n"] == 1))
-            taken = F.struct(F.transform(s["left"], off).alias("left"), (s["a"] + ours).alias("a"), (s["b"] + F.size(some) - ours).alias("b"), F.lit(True).alias("on"))
-            stuck = F.struct(s["left"].alias("left"), s["a"].alias("a"), s["b"].alias("b"), F.lit(False).alias("on"))
-            return F.when(F.size(some) > 0, taken).otherwise(stuck)
+def _places(digests: np.ndarray, text: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """The cell of each digest in each part, where the tables of all texts lie in a row."""
+    starts, own = (np.cumsum(cells) - cells) * PARTS, cells[text]
+    return np.stack([starts[text] + t * own + (mix(digests + np.uint64(t)) % own.astype(np.uint64)).astype(np.int64) for t in range(PARTS)])
 
-        return F.when(~s["on"], s).otherwise(let(found, without))
 
-    start = F.struct(difference.alias("left"), F.lit(0).alias("a"), F.lit(0).alias("b"), F.lit(True).alias("on"))
-    done = F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, turn)
-    return let(done, lambda s: F.when(F.forall(s["left"], empty), F.struct(s["a"].alias("a"), s["b"].alias("b"))))
+def _add(table: np.ndarray, places: np.ndarray, digests: np.ndarray, n: np.ndarray | int) -> None:
+    """Put digests into their cells ``n`` times; -1 takes them off."""
+    for part in places:
+        np.add.at(table["n"], part, n)
+        np.bitwise_xor.at(table["x"], part, digests)
+        np.bitwise_xor.at(table["c"], part, _check(digests))
 
 
-def group_number(digests: Column) -> Column:
-    """The number of groups in the fingerprint of so many digests, a power of two."""
-    return F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(F.greatest(F.size(digests), F.lit(1)) / GROUP))))
+def sketch(digests: Digests, cells: np.ndarray) -> np.ndarray:
+    """The tables of all texts, with so many ``cells`` in each part."""
+    table = np.zeros(int(cells.sum()) * PARTS, CELL)
+    text = np.repeat(np.arange(len(cells)), digests.sizes)
+    _add(table, _places(digests.values, text, cells), digests.values, 1)
+    return table
 
 
-def groups(digests: Column, number: Column) -> Column:
-    """The cells of each group of sorted digests that isn't empty, as a map; ``number`` groups in all."""
+def subtract(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    out = a.copy()
+    out["n"] -= b["n"]
+    out["x"] ^= b["x"]
+    out["c"] ^= b["c"]
+    return out
 
-    def made(width: Column) -> Column:
-        group = lambda d: F.floor(F.shiftrightunsigned(d, 32) / width)
-        last = F.filter(F.sequence(F.lit(1), F.size(digests)), lambda i: (i == F.size(digests)) | (group(digests[i - 1]) != group(F.get(digests, i))))
 
-        def one(ends: Column) -> Column:
-            start = lambda i: F.when(i == 0, 0).otherwise(F.get(ends, i - 1))
-            cells = lambda end, first: sketch(F.slice(digests, first + 1, end - first), F.lit(CELLS).cast("long"))
-            return F.transform(ends, lambda end, i: F.struct(group(digests[end - 1]).alias("group"), let(start(i), lambda first: cells(end, first)).alias("cells")))
+def peel(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """How many digests each text's table still holds, of either version; -1 if it can't be told."""
+    owner = np.repeat(np.arange(len(cells)), cells * PARTS)
+    found = np.zeros(len(cells), np.int64)
+    left = np.flatnonzero(np.abs(table["n"]) == 1)
+    while len(left := left[(np.abs(table["n"][left]) == 1) & (_check(table["x"][left]) == table["c"][left])]):
+        # One that is alone in several cells comes off once.
+        _, first = np.unique(np.stack([owner[left].astype(np.uint64), table["x"][left]]), axis=1, return_index=True)
+        some = left[first]
+        digests, n, text = table["x"][some], table["n"][some], owner[some]
+        places = _places(digests, text, cells)
+        _add(table, places, digests, -n)
+        found += np.bincount(text, minlength=len(cells))
+        left = np.unique(places)
+    stuck = np.unique(owner[(table["n"] != 0) | (table["x"] != 0) | (table["c"] != 0)])
+    found[stuck] = -1
+    return found
 
-        return let(last, one)
 
-    none = F.array().cast(f"array<struct<group:bigint,cells:{CELL_LIST}>>")
-    return F.map_from_entries(F.when(F.size(digests) > 0, let(F.lit(2.0**32) / number, made)).otherwise(none))
+def likeness(a: Digests, b: Digests) -> np.ndarray:
+    """Share of common paragraphs among all of each two texts, 0 to 1, by their fingerprints.
 
+    Where something stays unpeeled, both tables are made anew, larger each time.
+    """
+    apart = np.full(len(a.sizes), -1)
+    cells = np.maximum(a.cells(), b.cells())
+    while (open_ := apart < 0).any():
+        some, others, size = a.of(open_), b.of(open_), cells[open_]
+        apart[open_] = peel(subtract(sketch(some, size), sketch(others, size)), size)
+        cells = cells * LARGER
+    total = a.sizes + b.sizes
+    return np.where(total > 0, (total - apart) / np.maximum(total + apart, 1), 1.0)
 
-def difference(a: Column, b: Column) -> Column:
-    """How many digests only one of two versions has, by their groups' cells, or null if it can't be told."""
-    blank = F.array_repeat(F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("c")), CELLS * TABLES)
-    one = lambda _, x, y: peel(subtract(F.coalesce(x, blank), F.coalesce(y, blank)), F.lit(CELLS).cast("long"))
-    found = F.map_values(F.map_zip_with(a, b, one))
-    return let(found, lambda f: F.when(F.forall(f, lambda d: d.isNotNull()), F.aggregate(f, F.lit(0), lambda total, d: total + d["a"] + d["b"])))
 
+def written(digests: Digests) -> list[str]:
+    """Each text's fingerprint: its cells as text.  Equal texts have equal ones."""
+    cells = digests.cells()
+    table, ends = sketch(digests, cells), np.cumsum(cells) * PARTS
+    return [b64encode(table[end - PARTS * n : end].tobytes()).decode() for end, n in zip(ends.tolist(), cells.tolist())]
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of common paragraphs among all of two texts, 0 to 1, by their fingerprints.
 
-    If those have different numbers of groups, or leave something unpeeled, both are
-    made anew with more groups.
-    """
-    number = F.greatest(group_number(a["digests"]), group_number(b["digests"]))
-    small = F.when(group_number(a["digests"]) == group_number(b["digests"]), difference(a["groups"], b["groups"]))
-    again = lambda times: difference(groups(a["digests"], number * times), groups(b["digests"], number * times))
-    apart = F.aggregate(F.array(*map(F.lit, LARGER)), small, lambda known, times: F.when(known.isNotNull(), known).otherwise(again(times)))
-    total = F.size(a["digests"]) + F.size(b["digests"])
-    return F.when(total == 0, 1.0).otherwise(let(apart, lambda d: (total - d) / (total + d)))
+def compared(rows: DataFrame) -> DataFrame:
+    """Fingerprints and likenesses for rows with the digests ``own``, ``changed`` and ``next``; other columns stay."""
+    kept = [c for c in rows.columns if c not in ("own", "changed", "next")]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TOGETHER):
+                some = batch.slice(start, TOGETHER)
+                own, changed, next_ = (Digests(some[c].flatten().to_numpy(), some[c].value_lengths().to_numpy().astype(np.int64)) for c in ("own", "changed", "next"))
+                made = [written(own), written(changed), likeness(own, changed), likeness(own, next_)]
+                names = [*kept, "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+                yield pa.RecordBatch.from_arrays([*(some[c] for c in kept), *map(pa.array, made)], names=names)
 
-def fingerprint(text: Column) -> Column:
-    """A struct of the paragraphs' sorted ``digests`` and the cells of their ``groups``."""
-    digests = let(word_hashes(F.coalesce(text, F.lit(""))), lambda h: let(cuts(h), lambda ends: F.sort_array(paragraphs(h, ends))))
-    return let(digests, lambda d: F.struct(d.alias("digests"), groups(d, group_number(d)).alias("groups")))
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*kept).schema)
+    return rows.mapInArrow(run, f"{types}, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 
-def as_text(print_: Column) -> Column:
-    """A fingerprint's cells in hexadecimal; equal texts have equal ones."""
-    cell = lambda p: F.concat(F.hex(p["n"]), F.lit("."), F.hex(p["x"]), F.lit("."), F.hex(p["c"]))
-    group = lambda g: F.concat(F.hex(g["key"]), F.lit(":"), F.array_join(F.transform(g["value"], cell), ","))
-    return F.array_join(F.transform(F.map_entries(print_["groups"]), group), "/")
+def digests(text: Column) -> Column:
+    """The distinct digests of a text's paragraphs, none for null or a text without words."""
+    return let(word_hashes(F.coalesce(text, F.lit(""))), lambda h: let(cuts(h), lambda ends: paragraphs(h, ends)))
 
 
 def with_next(docs: DataFrame, rows_together: int = 4000, most: int = 4096) -> DataFrame:
@@ -213,16 +211,11 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         rows.withColumn("next_text", F.lead("text").over(order))
         .withColumn("n_chars", n.cast("long"))
         .withColumn("edited", F.concat(F.substr("text", F.lit(1), n - third), F.substr(F.coalesce("next_text", F.lit("")), F.lit(1), third)))
-        .withColumn("own", fingerprint(F.col("text")))
-        .withColumn("changed", F.when(~F.col("extra"), fingerprint(F.col("edited"))))
+        .withColumn("own", digests(F.col("text")))
+        .withColumn("changed", F.when(~F.col("extra"), digests(F.col("edited"))))
         .withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
         .drop("text", "next_text", "edited")
-        .withColumn("fingerprint", as_text(F.col("own")))
-        .withColumn("edited_fingerprint", as_text(F.col("changed")))
-        .withColumn("near_edited", likeness(F.col("own"), F.col("changed")))
-        .drop("changed")
-        .withColumn("next", F.lead("own").over(order))
+        .withColumn("next", F.coalesce(F.lead("own").over(order), F.array().cast("array<long>")))
         .where(~F.col("extra"))
     )
-    near_next = likeness(F.col("own"), F.col("next"))
-    return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", F.coalesce(near_next, F.lit(0.0)).alias("near_next"))
+    return compared(prints.select("doc_id", "n_chars", "edited_sha256", "own", "changed", "next"))

@@ -217,18 +217,17 @@ def test_scattered_edits_leave_long_texts_alike(spark):
     assert got[3]["near_next"] > 0.4 and got[1]["near_next"] > 0.35 and got[2]["near_next"] < 0.2
 
 
-def test_likeness_equals_a_comparison_of_the_sets(spark):
+def test_likeness_equals_a_comparison_of_the_sets():
     random = np.random.default_rng(6)
-    rows, want = [], []
-    for size, new in [(0, 0), (0, 3), (5, 0), (40, 3), (100, 12), (100, 100), (300, 2), (300, 600), (1500, 40)]:
-        own = random.integers(-(2**62), 2**62, size).tolist()
-        other = own[: max(0, size - new)] + random.integers(-(2**62), 2**62, new).tolist()
-        rows.append((sorted(own), sorted(other)))
-        want.append(len({*own} & {*other}) / len({*own} | {*other}) if own or other else 1.0)
-    made = lambda c: F.struct(F.col(c).alias("digests"), fingerprints.groups(F.col(c), fingerprints.group_number(F.col(c))).alias("groups"))
-    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, a array<long>, b array<long>").select("i", made("a").alias("a"), made("b").alias("b"))
-    got = table.select("i", fingerprints.likeness(F.col("a"), F.col("b")).alias("l")).orderBy("i").collect()
-    assert [r["l"] for r in got] == pytest.approx(want)
+    sides, want = ([], []), []
+    for size, new in [(0, 0), (0, 3), (5, 0), (40, 3), (100, 12), (100, 100), (300, 2), (300, 600), (1500, 40), (20_000, 20_000)] * 5:
+        own = random.integers(-(2**62), 2**62, size)
+        other = np.concatenate([own[: max(0, size - new)], random.integers(-(2**62), 2**62, new)])
+        for side, values in zip(sides, (own, other)):
+            side.append(values)
+        want.append(len({*own} & {*other}) / len({*own} | {*other}) if size or new else 1.0)
+    a, b = (fingerprints.Digests(np.concatenate(side), np.array([*map(len, side)])) for side in sides)
+    assert fingerprints.likeness(a, b).tolist() == pytest.approx(want)
 
 
 def test_fingerprints_are_smaller_than_long_texts(spark):
