@@ -50,20 +50,21 @@ def latest_per_event(rows: DataFrame, order: list[str]) -> DataFrame:
     return keyed.unionByName(rows.filter(F.col("id").isNull()))
 
 
-def recent(enriched: DataFrame, as_of: dt.datetime, span_seconds: int = 600,
-           by: str = "content_key", k: int = 10) -> DataFrame:
-    """Top groups by engaged seconds among events in ``(as_of - span, as_of]``.
+def recent_events(records: DataFrame, as_of: dt.datetime, span_seconds: int = 600) -> DataFrame:
+    """Events in ``(as_of - span, as_of]``, each id once by its latest message.
 
-    ``enriched`` holds stream-path rows with the message ``timestamp``.
+    ``records`` need the message ``timestamp`` but no content, so only the few rows
+    that this returns have to be enriched.
     """
-    one = latest_per_event(
-        enriched.select("id", "partition", "offset", "timestamp", "event_ts", by, "engagement_seconds"),
-        ["timestamp", "partition", "offset"],
-    )
+    one = latest_per_event(records, ["timestamp", "partition", "offset"])
     at_micros = int(as_of.timestamp() * 1_000_000)
     t = F.unix_micros(T.parse_iso_utc("event_ts"))
-    hit = one.filter((t > F.lit(at_micros - span_seconds * 1_000_000)) & (t <= F.lit(at_micros)))
-    g = hit.groupBy(F.col(by).alias("group_value")).agg(
+    return one.filter((t > F.lit(at_micros - span_seconds * 1_000_000)) & (t <= F.lit(at_micros)))
+
+
+def most_engaged(enriched: DataFrame, by: str = "content_key", k: int = 10) -> DataFrame:
+    """Top groups by engaged seconds."""
+    g = enriched.groupBy(F.col(by).alias("group_value")).agg(
         F.count(F.lit(1)).alias("events"),
         M.exact_sum("engagement_seconds").alias("engagement_seconds"),
     )

@@ -122,4 +122,4 @@ def table_append(spark: SparkSession, data_dir: str, jdbc_url: str | None = None
         else TableTarget(path=f"{run_dir(spark, 'table_append')}/{table}")
     )
     append_new_rows(spark, candidates, target, "id")
-    return target.read(spark).select(*events.columns)
+    return target.read(spark, "id").select(*events.columns)

@@ -113,7 +113,10 @@ def top_content_recent(spark: SparkSession, data_dir: str,
                        as_of: dt.datetime = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc),
                        span_seconds: int = 600, by: str = "content_key", k: int = 10) -> DataFrame:
     """The most engaged content items (or types) in the ``span`` before ``as_of``."""
-    return ranking.recent(enriched(spark, data_dir), as_of, span_seconds, by, k)
+    recs = records.event_records(_event_msgs(spark, data_dir), keep_meta=True)
+    recs = recs.select("id", "partition", "offset", "timestamp", "event_ts", "content_key", "duration_ms")
+    hits = ranking.recent_events(recs, as_of, span_seconds)
+    return ranking.most_engaged(enrich.enrich_on_arrival(hits, content_states(spark, data_dir)), by, k)
 
 
 def top_content_windowed(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ..operators import enrich, landing, warehouse
 from ..session import run_dir
-from ..sources.tables import content_log, distinct_messages, engagement_log
-from ..streaming import keyed_table, logfiles
+from ..sources import capture
+from ..sources.tables import content_log, distinct_messages, engagement_log, read_table
+from ..streaming import backfill, jobs, keyed_table, logfiles
 from ..streaming import stream_path as SP
 from ..streaming import warehouse as WS
 from ..streaming import state_jobs, windowed
@@ -49,7 +50,7 @@ def land_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     cdir, _ = table_logs(data_dir)
     paths = WS.WarehousePaths(root)
     WS.run_landing(spark, cdir, "content", paths)
-    return keyed_table.read_all(spark, paths.table("landing_content")).select(*landing.CONTENT_LANDED)
+    return WS.read_landed_content(spark, paths).select(*landing.CONTENT_LANDED)
 
 
 def land_engagement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +230,7 @@ def serving_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def output_rows(spark: SparkSession, wpaths: WS.WarehousePaths, epaths: SP.EnrichPaths) -> DataFrame:
     """How many rows each output of the warehouse and the stream path holds: output, rows."""
     tables = {
-        "landed_content": keyed_table.read_all(spark, wpaths.table("landing_content")),
+        "landed_content": WS.read_landed_content(spark, wpaths),
         "landed_engagement": keyed_table.read_all(spark, wpaths.table("landing_events")),
         "transformed": WS.read_transformed(spark, wpaths),
         "published": WS.read_published(spark, wpaths),
@@ -258,24 +259,35 @@ def change_latency(spark: SparkSession, events_log_dir: str, paths: WS.Warehouse
     )
 
 
-def start_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every streaming job in dependency order, each with its own checkpoint; a run summary."""
+def start_streams(spark: SparkSession, data_dir: str, at: dt.datetime = dt.datetime(2024, 6, 5, tzinfo=UTC)) -> DataFrame:
+    """Run every streaming job in dependency order, each with its own checkpoint; rows in each output.
+
+    Capture serves the backfill requests of the signalling table.  The rows that it
+    publishes ``at`` this time join the messages of both topics for all jobs after it.
+    """
     root = run_dir(spark, "all_streams")
-    cdir, edir = table_logs(data_dir)
-    wpaths = WS.WarehousePaths(f"{root}/warehouse")
-    WS.run_warehouse(spark, cdir, edir, wpaths)
-    epaths = SP.EnrichPaths(f"{root}/stream")
-    counts = SP.run_enrich(spark, cdir, edir, epaths)
-    totals = state_jobs.run_running_totals(spark, epaths.enriched, f"{root}/totals")
-    rows = [
-        ("warehouse_published", WS.read_published(spark, wpaths).count()),
-        ("serving_documents", WS.read_serving(spark, wpaths).count()),
-        ("stream_enriched", counts.enriched),
-        ("running_totals_keys", totals.count()),
-    ]
-    return spark.createDataFrame(rows, "stage string, rows long")
+    wpaths, epaths = WS.WarehousePaths(f"{root}/warehouse"), SP.EnrichPaths(f"{root}/stream")
+    snapshots = read_table(spark, data_dir, "content_snapshots")
+    newest = snapshots.agg(F.max("snapshot_date").alias("snapshot_date"))
+    tables = {
+        capture.CONTENT_TABLE: snapshots.join(newest, "snapshot_date", "left_semi").select(*capture.CONTENT_COLUMNS),
+        capture.ENGAGEMENT_TABLE: read_table(spark, data_dir, "engagement_source").select(*capture.ENGAGEMENT_COLUMNS),
+    }
+    requests = backfill.read_requests(spark, f"{data_dir.rstrip('/')}/snapshot_signals.parquet")
+    jobs.run_to_end(backfill.start_capture(spark, requests, tables, root, at))
 
+    def topic(log_dir: str, table: str) -> DataFrame:
+        return logfiles.read_log_stream(spark, log_dir).unionByName(backfill.read_captured(spark, root, table))
 
+    cdir, edir = table_logs(data_dir)
+    content, events = topic(cdir, capture.CONTENT_TABLE), topic(edir, capture.ENGAGEMENT_TABLE)
+    for begin in WS.step_jobs(spark, content, events, wpaths).values():
+        jobs.run_to_end(begin())
+    jobs.run_to_end(SP.start_enrich(spark, content, events, epaths))
+    totals = state_jobs.run_running_totals(spark, epaths.enriched, f"{root}/totals")
+    captured = backfill.captured(spark, root).agg(F.count("*").alias("rows")).select(F.lit("captured").alias("output"), "rows")
+    totals = totals.agg(F.count("*").alias("rows")).select(F.lit("running_totals").alias("output"), "rows")
+    return captured.unionByName(output_rows(spark, wpaths, epaths)).unionByName(totals).withColumnRenamed("output", "stage")
 
 
 def top_content_windowed(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -22,6 +22,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly under ``path``; none if it doesn't exist."""
+    if not exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | None = None,
                 partition_by: list[str] | None = None) -> None:
     out = df.sortWithinPartitions(*sort_by) if sort_by else df

@@ -130,9 +130,23 @@ def test_incremental_backfill_lets_live_changes_win(spark, data_dir):
     assert all(r["op"] == "r" for r in out.collect())
 
 
-def test_start_streams_runs_every_stage(spark, small_dir):
-    from changelens.plans import streams
-
+def test_start_streams_serves_the_requests_and_takes_their_rows_through_every_job(spark, small_dir):
+    from changelens.plans import stream_path, streams, warehouse_path
+    from changelens.sources import capture, signals
+
+    requests = signals.parse_requests(read_table(spark, small_dir, "snapshot_signals")).filter("status = 'ok'")
+    snapshots = read_table(spark, small_dir, "content_snapshots")
+    newest = snapshots.agg(F.max("snapshot_date")).first()[0]
+    sources = {
+        capture.CONTENT_TABLE: snapshots.filter(F.col("snapshot_date") == newest).select(*capture.CONTENT_COLUMNS),
+        capture.ENGAGEMENT_TABLE: read_table(spark, small_dir, "engagement_source"),
+    }
+    asked = [signals.requested_rows(rows, requests.filter(F.col("collection") == name))[0] for name, rows in sources.items()]
+    content, events = (rows.select("id").distinct().count() for rows in asked)
+    # The stream path drops events without a content id.
+    keyed = asked[1].filter("content_id IS NOT NULL").select("id").distinct().count()
     got = {r["stage"]: r["rows"] for r in streams.start_streams(spark, small_dir).collect()}
-    assert set(got) == {"warehouse_published", "serving_documents", "stream_enriched", "running_totals_keys"}
-    assert all(v > 0 for v in got.values())
+    assert content and events and got["captured"] == content + events
+    assert got["landed_content"] == warehouse_path.landed_content(spark, small_dir).count() + content
+    assert got["enriched"] == stream_path.stream_enrich(spark, small_dir).count() + keyed
+    assert got["transformed"] == got["published"] >= got["documents"] > 0 and got["running_totals"] > 0

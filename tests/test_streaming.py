@@ -98,6 +98,31 @@ def test_warehouse_stream_equals_batch_publish(spark, small_dir):
     )
 
 
+def test_steps_as_jobs_of_their_own_equal_the_whole_chain(spark, small_dir):
+    """Both get the logs in two parts and are stopped in between."""
+    import datetime as dt
+
+    from changelens.sources.tables import content_log, engagement_log
+    from changelens.streaming import jobs
+    from changelens.streaming import warehouse as WS
+
+    root = run_dir(spark, "t_steps")
+    cdir, edir = f"{root}/topics/content", f"{root}/topics/engagement"
+    whole, steps = WS.WarehousePaths(f"{root}/whole"), WS.WarehousePaths(f"{root}/steps")
+    early = F.col("timestamp") < F.lit(dt.datetime(2024, 5, 16, tzinfo=dt.timezone.utc))
+    for part in (early, ~early):
+        logfiles.append_log(content_log(spark, small_dir).filter(part), cdir)
+        logfiles.append_log(engagement_log(spark, small_dir).filter(part), edir)
+        WS.run_warehouse(spark, cdir, edir, whole)
+        topics = logfiles.read_log_stream(spark, cdir), logfiles.read_log_stream(spark, edir)
+        for begin in WS.step_jobs(spark, *topics, steps).values():
+            jobs.run_to_end(begin())
+    published = WS.read_published(spark, steps)
+    assert _parsed(published) == _parsed(WS.read_published(spark, whole))
+    assert published.count() == published.select("key", "seq").distinct().count()
+    same(WS.read_serving(spark, steps), WS.read_serving(spark, whole))
+
+
 def test_serving_compaction_equals_upsert(spark, small_dir):
     same(streams.serving_compaction(spark, small_dir), warehouse_path.serving_upsert(spark, small_dir))
 
