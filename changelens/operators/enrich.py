@@ -108,11 +108,12 @@ _PUBLISHED_FIELDS = [
 ]
 
 
-def publish_records(enriched: DataFrame) -> DataFrame:
+def publish_records(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stream-path rows as JSON records keyed by content id.
 
     The value holds the named fields (NULL written as ``null``) and every
-    carried-over field with its original JSON value.
+    carried-over field with its original JSON value.  The columns named in ``keep``
+    stay beside it.
     """
     named = F.try_variant_get(
         F.parse_json(F.to_json(F.struct(*_PUBLISHED_FIELDS), {"ignoreNullFields": "false"})),
@@ -122,4 +123,4 @@ def publish_records(enriched: DataFrame) -> DataFrame:
     carried = F.map_filter("other_fields", lambda k, _: ~k.isin(_PUBLISHED_FIELDS))
     others = F.transform_values(carried, lambda _, v: F.parse_json(v))
     value = F.to_json(F.map_concat(others, named))
-    return enriched.select("partition", "offset", F.col("content_key").alias("key"), value.alias("value"))
+    return enriched.select("partition", "offset", F.col("content_key").alias("key"), value.alias("value"), *keep)

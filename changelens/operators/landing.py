@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import checks as C
 from ..functions import json as J
 from ..functions import metrics as M
-from . import messages
+from . import messages, records
 
 CONTENT_LANDED = [
     "partition", "offset", "id", "slug", "title", "content_type", "length_seconds",
@@ -70,6 +70,30 @@ def classify_events(msgs: DataFrame) -> DataFrame:
     return messages.materialize(d, {"reason": reason})
 
 
+def mend_events(classified: DataFrame) -> DataFrame:
+    """:func:`classify_events` output in which refused messages that name their content and user land too.
+
+    Producers spell the content id in several ways and may leave out the envelope; the
+    record is then the whole value.  A message is ``mended`` if both ids are UUIDs in
+    the end.  Nothing is guessed: deletes, malformed JSON and events without one of the
+    ids stay refused with their reason.
+    """
+    usable = F.col("reason").isNotNull() & F.col("is_obj") & ~F.coalesce(F.col("op") == "d", F.lit(False))
+    record = F.when(F.col("has_after"), F.col("after")).when(J.is_absent_or_null("after"), F.col("v"))
+    found = messages.materialize(classified, {
+        "_record": F.when(usable, record),
+        "_key": F.when(usable, records.content_key()),
+        "_user": F.when(usable, J.as_string(J.field(record, "$.user_id"))),
+    })
+    mended = C.is_uuid("_key") & C.is_uuid("_user")
+    instead = lambda new, old: F.when(mended, F.col(new)).otherwise(F.col(old))
+    out = messages.materialize(found, {
+        "after": instead("_record", "after"), "_cid": instead("_key", "_cid"), "_uid": instead("_user", "_uid"),
+        "reason": F.when(~mended, F.col("reason")), "mended": mended,
+    })
+    return out.drop("_record", "_key", "_user")
+
+
 def land_content(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Landed content rows from :func:`classify_content` output."""
     ok = classified.filter(F.col("reason").isNull())

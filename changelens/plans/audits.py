@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audit, order_stats, schema_profile
+from ..operators import audit, comparison, order_stats, schema_profile
 from ..sources.tables import both_logs, content_log, distinct_messages, engagement_log
 from pyspark.sql import functions as F
+from . import stream_path, warehouse_path
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,11 @@ def message_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_profile.profile(both_logs(spark, data_dir))
 
 
+def compare_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events for which the warehouse path and the stream path deliver different values, or only one delivers any."""
+    return comparison.compare_paths(warehouse_path.serving_upsert(spark, data_dir), stream_path.stream_enrich(spark, data_dir))
+
+
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute: arriving engagement messages and capture-to-broker delivery time."""
     return audit.lag_monitor(engagement_log(spark, data_dir))

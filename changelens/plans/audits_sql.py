@@ -4,6 +4,9 @@ Messages are de-duplicated on ``(topic, partition, offset)``; ``j`` is the
 value as JSON when it is a valid JSON object.
 """
 
+from .stream_sql import STREAM_ENRICH_SQL
+from .warehouse_sql import SERVING_UPSERT_SQL
+
 _MSGS = """
 {name} AS (
   SELECT topic, partition, "offset", timestamp, key, value,
@@ -124,3 +127,19 @@ SELECT topic, CAST(timezone('UTC', timestamp) AS DATE) AS capture_date, count(*)
        count(*) - count(*) FILTER (WHERE prev_img IS NULL OR img IS DISTINCT FROM prev_img) AS unchanged
 FROM w WHERE op = 'r' AND n_before > 0 GROUP BY 1, 2
 """
+
+COMPARE_PATHS_SQL = f"""
+WITH w AS (SELECT CAST(string_split(doc_key, ':')[2] AS BIGINT) AS id, coalesce(content_type, '') AS content_type, coalesce(event_type, '') AS event_type,
+                  trunc(coalesce(engagement_seconds, 0)) AS seconds FROM ({SERVING_UPSERT_SQL})),
+s AS (SELECT id, coalesce(content_type, '') AS content_type, coalesce(event_type, '') AS event_type, trunc(coalesce(engagement_seconds, 0)) AS seconds
+      FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY partition DESC, "offset" DESC) AS rn FROM ({STREAM_ENRICH_SQL}) WHERE id IS NOT NULL) WHERE rn = 1),
+b AS (
+  SELECT coalesce(w.id, s.id) AS id,
+         CASE WHEN s.id IS NULL THEN 'only_warehouse' WHEN w.id IS NULL THEN 'only_stream' ELSE 'different' END AS status,
+         list_filter([CASE WHEN w.content_type <> s.content_type THEN 'content_type' END, CASE WHEN w.event_type <> s.event_type THEN 'event_type' END,
+                      CASE WHEN w.seconds <> s.seconds THEN 'engagement_seconds' END], lambda x: x IS NOT NULL) AS diff_columns,
+         w.content_type AS warehouse_content_type, s.content_type AS stream_content_type,
+         w.seconds AS warehouse_seconds, s.seconds AS stream_seconds
+  FROM w FULL JOIN s ON w.id = s.id)
+SELECT * FROM b WHERE status <> 'different' OR len(diff_columns) > 0
+"""

@@ -6,10 +6,12 @@ Each job takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import engagement as E
-from ..operators import journeys, ranking, sketches
+from ..operators import journeys, ranking, recommend, sketches
 from ..sources.tables import read_table
 
 
@@ -101,3 +103,8 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -
 def watch_next_content(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each content item, the items users turn to next."""
     return journeys.watch_next(_events(spark, data_dir), k)
+
+
+def recommend_content(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 5, 25, tzinfo=dt.timezone.utc), k: int = 10) -> DataFrame:
+    """For each user active before ``cutoff``, the ``k`` new items most likely to interest them."""
+    return recommend.recommend(_events(spark, data_dir), cutoff, k)

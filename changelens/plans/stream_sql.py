@@ -111,6 +111,17 @@ STREAM_ENRICH_SQL = f"""
 SELECT {_RECORD_COLUMNS}, content_type, length_seconds, engagement_seconds, engagement_pct FROM enriched
 """
 
+ENRICH_LATE_CONTENT_SQL = f"""
+{_ENRICHED},
+arrivals AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp, "offset", partition) AS rn
+             FROM cp WHERE json_type(j, '$.after') = 'OBJECT'),
+firsts AS (SELECT id AS item, timestamp AS completed_at, j->>'$.after.content_type' AS first_type,
+                  TRY_CAST(j->>'$.after.length_seconds' AS INTEGER) AS first_length FROM arrivals WHERE rn = 1)
+SELECT partition, "offset", content_key, id, first_type AS content_type, first_length AS length_seconds,
+       {_PCT.format(n="first_length")} AS engagement_pct, completed_at
+FROM enriched JOIN firsts ON content_key = item AND completed_at > timestamp
+"""
+
 RUNNING_TOTALS_SQL = f"""
 {_ENRICHED}
 SELECT content_key, count(*) AS events, CAST(sum(coalesce(CAST(engagement_seconds AS DECIMAL(30, 6)), 0)) AS DOUBLE) AS engagement_seconds

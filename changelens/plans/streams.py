@@ -9,6 +9,7 @@ queries wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,12 @@ from ..sources.tables import content_log, distinct_messages, engagement_log, rea
 from ..streaming import backfill, jobs, keyed_table, logfiles
 from ..streaming import stream_path as SP
 from ..streaming import warehouse as WS
-from ..streaming import state_jobs, windowed
+from ..streaming import erasure, state_jobs, windowed
 
 UTC = dt.timezone.utc
 
+log = logging.getLogger(__name__)
+
 
 def table_logs(data_dir: str) -> tuple[str, str]:
     """The two topic tables, read directly as streams."""
@@ -62,6 +65,13 @@ def land_engagement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_table.read_all(spark, paths.table("landing_events")).select(*landing.EVENTS_LANDED)
 
 
+def repair_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement messages that landed only because they were mended; the others stay in the rejects table."""
+    paths = WS.WarehousePaths(run_dir(spark, "repair_rejects"))
+    WS.run_landing(spark, table_logs(data_dir)[1], "events", paths, mend=True)
+    return keyed_table.read_all(spark, paths.table("landing_events")).filter("mended").select(*landing.EVENTS_LANDED)
+
+
 def warehouse_stream(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Landing, transform, publish and serving as one continuous query; the published records."""
     root = run_dir(spark, "warehouse_stream")
@@ -116,6 +126,15 @@ def serving_document_history(spark: SparkSession, data_dir: str, now: dt.datetim
     return warehouse.document_history(WS.read_published(spark, paths))
 
 
+def erase_users(spark: SparkSession, data_dir: str, users: tuple[str, ...] = ("0b7c9e21-3d5a-4f60-8e12-fffe00000001",)) -> DataFrame:
+    """The engagement log without the users' messages; all tables built from it are written without them too."""
+    old = _warehouse_batch(spark, data_dir, "erase_users", ("transform", "publish", "serve"))
+    new = WS.WarehousePaths(f"{old.root}/erased")
+    report = erasure.erase_users(spark, distinct_messages(engagement_log(spark, data_dir)), read_table(spark, data_dir, "engagement_source"), old, new, users)
+    log.info("rows removed: %s", {r["table"]: r["removed"] for r in report.collect()})
+    return spark.read.parquet(new.table("topics/engagement")).select("partition", "offset", "timestamp", "key", "value")
+
+
 def engagement_leaderboard(spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
                            prefix: str = warehouse.SERVING_PREFIX) -> DataFrame:
     """Flagship: content types ranked by engaged seconds over all serving documents.
@@ -166,6 +185,13 @@ def enriched_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(topic_dir).select("partition", "offset", "key", "value")
 
 
+def enrich_late_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that came before their content item, enriched again once the item arrived."""
+    paths = SP.EnrichPaths(run_dir(spark, "late_content"))
+    SP.run_enrich(spark, *table_logs(data_dir), paths, late=True)
+    return paths.late.completed(spark)
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str,
                       cut: dt.datetime = dt.datetime(2024, 5, 16, tzinfo=UTC)) -> DataFrame:
     """The stream path stopped mid-log and restarted from its checkpoint; all emitted rows."""

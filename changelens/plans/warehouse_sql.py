@@ -174,3 +174,38 @@ SELECT r.id, r.content_id, r.timestamp AS first_time,
        (SELECT min(x.timestamp) FROM marked x WHERE x.id = r.id AND NOT x.unmatched) AS repaired_time
 FROM ranked r WHERE r.rn = 1 AND r.unmatched
 """
+
+REPAIR_REJECTS_SQL = f"""
+WITH {_MSGS_ONE.format(table="engagement_topic")},
+refused AS (
+  SELECT partition, "offset", j AS value,
+         coalesce(j->>'$.after.content_id', j->>'$.after.contentId', j->>'$.content_id', j->>'$.contentId') AS content_key,
+         json_object('after', CASE coalesce(json_type(j, '$.after'), 'NULL') WHEN 'OBJECT' THEN j->'$.after' WHEN 'NULL' THEN j END) AS j
+  FROM m
+  WHERE j IS NOT NULL AND coalesce(j->>'$.op', '') <> 'd'
+    AND NOT coalesce(json_type(j, '$.after') = 'OBJECT' AND {_uuid_ok("content_id")} AND {_uuid_ok("user_id")}, false))
+SELECT partition, "offset",
+       coalesce({_int("id", "BIGINT")}, 0) AS id, lower(content_key) AS content_id, lower(j->>'$.after.user_id') AS user_id,
+       coalesce(j->>'$.after.event_type', '') AS event_type, coalesce(j->>'$.after.event_ts', '') AS event_ts,
+       coalesce({_int("duration_ms", "BIGINT")}, 0) AS duration_ms,
+       coalesce(j->>'$.after.device', '') AS device, coalesce(j->>'$.after.raw_payload', '') AS raw_payload,
+       coalesce(value->>'$.op', '') AS op,
+       to_timestamp(coalesce(CASE WHEN json_type(value, '$.ts_ms') IN ('BIGINT', 'UBIGINT') THEN CAST(value->>'$.ts_ms' AS BIGINT) END, 0) // 1000) AS ingest_from_kafka_ts
+FROM refused WHERE regexp_matches(content_key, {_UUID}) AND {_uuid_ok("user_id")}
+"""
+
+
+def _id_in(j: str, path: str) -> str:
+    return f"CASE WHEN json_type({j}, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({j}->>'{path}' AS BIGINT) END"
+
+
+ERASE_USERS_SQL = f"""
+WITH m AS (SELECT DISTINCT partition, "offset", timestamp, key, value FROM engagement_topic),
+p AS (SELECT *, coalesce(contains(lower(value), '0b7c9e21-3d5a-4f60-8e12-fffe00000001'), false) AS named,
+             CASE WHEN json_valid(value) THEN value::JSON END AS j, CASE WHEN json_valid(key) THEN key::JSON END AS k FROM m),
+ids AS (SELECT partition, "offset", named,
+               unnest([{_id_in("k", "$.id")}, {_id_in("j", "$.id")}, {_id_in("j", "$.after.id")}, {_id_in("j", "$.before.id")}]) AS id FROM p),
+events AS (SELECT id FROM ids WHERE named UNION SELECT id FROM engagement_source WHERE lower(user_id) = '0b7c9e21-3d5a-4f60-8e12-fffe00000001'),
+erased AS (SELECT partition, "offset" FROM ids WHERE named OR id IN (SELECT id FROM events WHERE id IS NOT NULL))
+SELECT partition, "offset", timestamp, key, value FROM p ANTI JOIN erased USING (partition, "offset")
+"""

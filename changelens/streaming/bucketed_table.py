@@ -14,6 +14,7 @@ whole history, so they get the same answer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,14 +64,20 @@ class BucketedTable:
             rows = rows.filter(F.col("bucket").isin(asked)).join(named, self.key, "left_semi")
         return rows.drop("bucket")
 
+    def written(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that batch ``batch_id`` wrote."""
+        return self._load(spark, self.path, [f"{self.path}/batch_id={batch_id}"]).drop("bucket", "batch_id")
+
     def current(self, spark: SparkSession, upto: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current row of each key."""
         return self._last(self.read(spark, upto, keys))
 
-    def shorten(self, spark: SparkSession, batch_id: int, horizon: int | None = None) -> None:
+    def shorten(self, spark: SparkSession, batch_id: int, horizon: int | None = None,
+                needed: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """After batch ``batch_id``: write the short form if it is due.
 
-        A table of versions needs a ``horizon`` in microseconds.
+        A table of versions needs a ``horizon`` in microseconds.  Where a key may have
+        several rows, ``needed`` says which of all rows are still needed.
         """
         if (batch_id + 1) % self.every or (self.time and horizon is None):
             return
@@ -79,7 +86,7 @@ class BucketedTable:
             later = F.coalesce(F.unix_micros(self.time) > horizon, F.lit(False))
             short = self._last(rows.filter(~later)).unionByName(rows.filter(later))
         else:
-            short = self._last(rows)
+            short = (needed or self._last)(rows)
         self._write(short.drop("batch_id"), f"{self._short}/batch_id={batch_id}")
         # Written last: a short form without its horizon is unfinished and not used.
         spark.createDataFrame([(horizon,)], "horizon long").write.mode("overwrite").parquet(self._horizon(batch_id))
