@@ -58,7 +58,8 @@ def asof_join(events: DataFrame, states: DataFrame, key: str, at: str, time_col:
         & (F.col("_from").isNull() | (F.col("_from") <= F.col(at)))
         & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
     )
-    return events.join(valid, match, "left").select(*[c for c in events.columns if c != "_bucket"], "_state.content_type", "_state.length_seconds")
+    # An item has a row for each hour with events.  The change log, from which Spark guesses their number, may be tiny.
+    return events.join(valid.hint("merge"), match, "left").select(*[c for c in events.columns if c != "_bucket"], "_state.content_type", "_state.length_seconds")
 
 
 def with_stream_metrics(df: DataFrame) -> DataFrame:

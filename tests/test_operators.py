@@ -186,6 +186,18 @@ def test_version_history_skips_rereads(spark):
     assert hist[0]["valid_to"] == hist[1]["valid_from"]
 
 
+def test_asof_join_sends_no_versions_to_every_task(spark, tmp_path, capsys):
+    """They number as many as the hours with events, however small the change log is."""
+    states = spark.createDataFrame([("a", at(0), 1, False, "video", 60)], "id string, t timestamp, offset long, deleted boolean, content_type string, length_seconds int")
+    events = spark.createDataFrame([("a", at(5)), ("a", at(7200)), ("b", at(5))], "item string, at timestamp")
+    for name, rows in (("states", states), ("events", events)):
+        rows.write.parquet(f"{tmp_path}/{name}")
+    joined = enrich.asof_join(spark.read.parquet(f"{tmp_path}/events"), spark.read.parquet(f"{tmp_path}/states"), "item", "at", "t", ["offset"])
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(r["content_type"] or "" for r in joined.collect()) == ["", "video", "video"]
+
+
 @pytest.mark.parametrize("bucket_seconds", [1, 7, 100_000])
 def test_asof_join_meets_the_last_version_whatever_the_buckets(spark, bucket_seconds):
     rng = random.Random(5)
