@@ -7,12 +7,14 @@ All rows here are made up for the tests.
 import datetime as dt
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from changelens.functions import metrics as M
 from changelens.operators import changelog, dedup, enrich, order_stats, records, sketches
+from changelens.plans import stream_path
 
 LOG = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
 T0 = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
@@ -225,3 +227,8 @@ def test_version_history_independent_of_offset_buckets(spark, data_dir, monkeypa
     monkeypatch.setattr(changelog, "OFFSET_BUCKET", 3)
     narrow = stream_path.content_version_history(spark, data_dir)
     assert rows(narrow.toPandas(), narrow.columns) == want
+
+
+def test_type_drift_sends_no_versions_to_every_task(spark, small_dir, capsys):
+    stream_path.content_type_drift(spark, small_dir).explain()
+    assert not re.search(r"BroadcastHashJoin \[[^]]*_bucket", capsys.readouterr().out)
