@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelens.functions import metrics as M
-from changelens.operators import changelog, dedup, enrich, order_stats, records, sketches
+from changelens.operators import changelog, dedup, enrich, order_stats, records, sketches, warehouse
 from changelens.plans import stream_path
+from changelens.session import settings
 
 LOG = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
 T0 = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
@@ -232,3 +233,13 @@ def test_version_history_independent_of_offset_buckets(spark, data_dir, monkeypa
 def test_type_drift_sends_no_versions_to_every_task(spark, small_dir, capsys):
     stream_path.content_type_drift(spark, small_dir).explain()
     assert not re.search(r"BroadcastHashJoin \[[^]]*_bucket", capsys.readouterr().out)
+
+
+def test_events_of_one_item_meet_its_versions_in_several_tasks(spark):
+    content = spark.createDataFrame([("a", f"type {i}", 60, 0, i) for i in range(2)], "id string, content_type string, length_seconds int, partition int, offset long")
+    columns = "id long, content_id string, user_id string, event_type string, event_ts string, duration_ms long, device string, raw_payload string, partition int, offset long, ingest_from_kafka_ts timestamp"
+    events = spark.createDataFrame([(i, "a" if i else "b", "u", "play", "", 1000, "", "", 0, i, at(i)) for i in range(300)], columns)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        got = warehouse.transform(events, content).select("engagement_id", "content_type", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r[0], r[1]) for r in got) == [(0, "")] + [(i, f"type {v}") for i in range(1, 300) for v in range(2)]
+    assert len({r["task"] for r in got if r["engagement_id"]}) > 4
