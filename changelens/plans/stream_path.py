@@ -82,7 +82,8 @@ def content_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose content type at event time differs from the item's current type."""
     hist = asof_enrich_history(spark, data_dir)
     now = content_table(spark, data_dir).select(F.col("id").alias("_id"), F.col("content_type").alias("type_now"))
-    j = hist.join(now, F.col("content_key") == F.col("_id"), "left")
+    # The current table grows with the catalogue, so it isn't sent whole to every task.
+    j = hist.join(now.hint("merge"), F.col("content_key") == F.col("_id"), "left")
     return j.filter(~F.col("content_type").eqNullSafe(F.col("type_now"))).select(
         "partition", "offset", "content_key", F.col("content_type").alias("type_at_event"), "type_now"
     )

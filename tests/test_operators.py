@@ -235,6 +235,11 @@ def test_type_drift_sends_no_versions_to_every_task(spark, small_dir, capsys):
     assert not re.search(r"BroadcastHashJoin \[[^]]*_bucket", capsys.readouterr().out)
 
 
+def test_type_drift_sends_no_table_to_every_task(spark, small_dir, capsys):
+    stream_path.content_type_drift(spark, small_dir).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_events_of_one_item_meet_its_versions_in_several_tasks(spark):
     content = spark.createDataFrame([("a", f"type {i}", 60, 0, i) for i in range(2)], "id string, content_type string, length_seconds int, partition int, offset long")
     columns = "id long, content_id string, user_id string, event_type string, event_ts string, duration_ms long, device string, raw_payload string, partition int, offset long, ingest_from_kafka_ts timestamp"
