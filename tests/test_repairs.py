@@ -111,3 +111,23 @@ def test_recommendations_follow_taste_and_keep_up_with_popularity(spark, data_di
     assert set(lists.index) == set(seen.index) and not any(lists[u] & seen[u] for u in seen.index)
     hits = pd.DataFrame([(bool(lists[u] & g), bool({*[i for i in popular if i not in seen[u]][:10]} & g)) for u, g in turned.items() if g]).sum()
     assert hits[0] >= 0.9 * hits[1]
+
+
+def _shuffled(plan):
+    """Rows that each exchange of an executed plan has written."""
+    name, metrics, below = plan.getClass().getSimpleName(), plan.metrics(), plan.children()
+    if name == "AdaptiveSparkPlanExec":
+        return _shuffled(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _shuffled(plan.plan())
+    own = [metrics.apply("shuffleRecordsWritten").value()] if metrics.contains("shuffleRecordsWritten") else []
+    return own + [n for i in range(below.size()) for n in _shuffled(below.apply(i))]
+
+
+def test_relatives_of_known_items_are_not_shuffled_one_by_one(spark):
+    # Made up: users who each know a few of many items, which so have many relatives.
+    rows = [(u * 8 + i, f"u{u}", f"c{(u * (i + 3) * 7 + i * 31) % 400}", START + dt.timedelta(minutes=u * 8 + i)) for u in range(400) for i in range(8)]
+    events = spark.createDataFrame(rows, "id long, user_id string, content_id string, event_ts timestamp")
+    lists = recommend.recommend(events, START + dt.timedelta(days=9))
+    assert len(lists.collect()) == 4000
+    assert max(_shuffled(lists._jdf.queryExecution().executedPlan())) < 10 * len(rows)
