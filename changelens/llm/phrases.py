@@ -1,38 +1,38 @@
 """Phrases whose words stand together more often than their parts suggest.
 
-Frequent phrases are found by partitioning (Savasere, Omiecinski and Navathe, "An
-Efficient Algorithm for Mining Association Rules in Large Databases", 1995).  The
-texts are cut into shards.  A phrase with at least ``support`` places in all of them
-has, in one shard at least, its proportional part of that, so each shard is mined
-completely with the support lowered to its part of the words.  What is frequent in some
-shard is then counted exactly in all texts.  Before that, phrases go whose found places,
-with the most that the other shards can have left out, stay below the support.
-
-With more than ``support`` shards the lowered support is one place, and the first pass
-counts every phrase; shards are therefore as large as a task's memory allows.
+Frequent phrases are counted size by size (Agrawal and Srikant, "Fast Algorithms for
+Mining Association Rules", 1994).  A phrase can only be frequent if what is left
+without its first or last word is frequent too, so of each size only such phrases are
+counted, exactly and over all texts.  Each task adds up its own places first.  What
+lies on disk therefore grows with the texts, however many tasks share them.
+
+Counts know phrases by their hashes.  Only in the end are the frequent ones spelled out,
+each from the few texts that share the number of one in which it was found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelens.llm.jaccard import mix
 from changelens.llm.slices import slices
 from changelens.session import run_dir
 
-#: Characters of a shard, and of the texts read at a time.
+#: Characters of the texts whose phrases a task adds up at a time, and of those it reads at a time.
 SHARD, SLICE = 24_000_000, 500_000
-#: Bits of the map that tells which phrases to count.
+#: Bits of a map that tells which phrases are frequent.
 BITS = 1 << 26
+#: Texts are dealt into this many groups by their content; a phrase is spelled by one of them.
+GROUPS = 256
 #: What ends a run of words that can form a phrase, and what else lies between words.
 ENDS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
-WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _PLACES = mix(np.arange(501, 533, dtype=np.uint64)) | np.uint64(1)
@@ -42,7 +42,8 @@ _END, _INSIDE = np.isin(np.arange(256), [*ENDS]), ~np.isin(np.arange(256), [*END
 class Words:
     """The words of some texts in a row, A-Z lower-cased."""
 
-    def __init__(self, texts: list[str], langs: np.ndarray):
+    def __init__(self, rows: pa.RecordBatch):
+        texts = rows["text"].to_pylist()
         self.text = "\n".join(texts).encode().lower()  # on bytes, lower() knows A-Z only
         raw = np.frombuffer(self.text, np.uint8)
         inside = np.concatenate([[False], _INSIDE[raw], [False]])
@@ -60,66 +61,102 @@ class Words:
         last = np.flatnonzero(np.append(run[1:] != run[:-1], True)) if len(run) else run
         self.left = np.minimum(np.repeat(last, np.diff(np.append(-1, last))) - np.arange(len(run)) + 1, 255).astype(np.uint8)
         sizes = np.array([len(t.encode()) + 1 for t in texts], np.int64)
-        self.langs = langs[np.searchsorted(np.cumsum(sizes), self.starts, "right")]
+        owner = np.searchsorted(np.cumsum(sizes), self.starts, "right")
+        self.langs, self.groups = (rows[name].to_numpy()[owner] for name in ("lang_hash", "group"))
+        self.rows, self.owner = rows, owner
 
+    def names(self, size: int) -> np.ndarray:
+        """A hash of the language and the next ``size`` words, for each word with so many after it in all texts."""
+        count = max(0, len(self.hashes) - size + 1)
+        sums = self.langs[:count].view(np.uint64) + np.uint64(size)
+        for i in range(size):
+            sums = sums + self.hashes[i : i + count] * _PLACES[i]
+        return mix(sums)
 
-def _words(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[Words]:
-    code = {lang: i for i, lang in enumerate(names)}
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for some in slices(batches, size=SLICE):
-        yield Words(some["text"].to_pylist(), np.array([code[lang] for lang in some["lang"].to_pylist()], np.uint16))
-
-
-def _rows(**columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(columns)
-
-
-def _names(hashes: np.ndarray, langs: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each size, a function that names the phrases of that size which begin at some words."""
-    sums = mix(langs.astype(np.uint64) + np.uint64(1))
-    for size in range(1, min(longest, len(hashes)) + 1):
-        sums = sums[: len(hashes) - size + 1] + hashes[size - 1 :] * _PLACES[size]
-        yield size, lambda at, sums=sums, size=size: mix(sums[at] + np.uint64(size))
-
-
-def _mined(shard: list[tuple[np.ndarray, ...]], names: list[str], totals: np.ndarray, support: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Every phrase with its part of the support in a shard: (lang, phrase, n, missed)."""
-    hashes, left, langs = (np.concatenate(x) for x in zip(*shard))
-    shard.clear()
-    part = support * np.bincount(langs, minlength=len(names)).astype(np.int64)
-    least = np.maximum(1, -(-part // totals))
-    missed = least - 1  # the most places of a phrase that isn't named
-    listed = np.array(names, dtype=object)
-    yield _rows(lang=pa.array(names), phrase=pa.nulls(len(names), pa.int64()), n=missed * 0, missed=missed)
-    frequent = np.ones(len(hashes) + 1, bool)
-    for size, name in _names(hashes, langs, longest):
-        # Of a frequent phrase, what is left without its first or last word is frequent too.
-        at = np.flatnonzero((left >= size) & frequent[:-1] & (frequent[1:] | (size == 1)))
-        frequent[:] = False
-        if not len(at):
-            break
-        found = name(at)
-        ordered = np.sort(found)
-        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        n = np.diff(np.append(starts, len(at)))
-        enough = n >= least[np.unique(langs)].min()
-        chosen, n = ordered[starts[enough]], n[enough]
-        del ordered, starts, enough
-        place = pd.Index(chosen).get_indexer(found)
-        at, place = at[place >= 0], place[place >= 0]
-        lang = np.zeros(len(chosen), np.uint16)
-        lang[place] = langs[at]
-        enough = n >= least[lang]
-        frequent[at[enough[place]]] = True
-        chosen, n, lang = chosen[enough].view(np.int64), n[enough], lang[enough]
-        for i in range(0, len(n), 500_000):
-            cut = slice(i, i + 500_000)
-            yield _rows(lang=pa.array(listed[lang[cut]]), phrase=chosen[cut], n=n[cut], missed=missed[lang[cut]])
+        yield Words(some)
+
+
+def _frequent_map(spark: SparkSession, found: DataFrame, key: Column) -> Broadcast:
+    """A map of BITS bits, however many phrases there are; those that share a bit only cost time."""
+    bit = F.pmod(key, F.lit(BITS)) + 1
+    parts = found.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bits = np.zeros((BITS // 32768, 4096), np.uint8)
+    for r in parts:
+        bits[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return spark.sparkContext.broadcast(bits.ravel())
+
+
+def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = (keys & np.uint64(BITS - 1)).view(np.int64)
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+
+
+def _added_up(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """The places of each phrase, and the group of a text that has it."""
+    names, groups = (np.concatenate(x) for x in zip(*held))
+    held.clear()
+    order = np.argsort(names)
+    names = names[order]
+    starts = np.flatnonzero(np.append(True, names[1:] != names[:-1])) if len(names) else order
+    n, names, groups = np.diff(np.append(starts, len(names))), names[starts].view(np.int64), groups[order[starts]]
+    for i in range(0, len(n), 500_000):
+        cut = slice(i, i + 500_000)
+        yield pa.RecordBatch.from_pydict({"lang": pa.nulls(len(n[cut]), pa.string()), "name": names[cut], "group": groups[cut], "n": n[cut]})
+
+
+def _counter(size: int, shorter: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the phrases of ``size`` words whose parts of a word less are frequent; of single words, also all in a language."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, length, totals = [], 0, Counter()
+        for words in _words(batches):
+            possible = words.left >= size
+            if shorter is None:
+                for lang, n in zip(words.rows["lang"].to_pylist(), np.bincount(words.owner, minlength=len(words.rows)).tolist()):
+                    totals[lang] += n
+            else:
+                frequent = _marked(shorter.value, words.names(size - 1))
+                possible = possible[: max(0, len(frequent) - 1)] & frequent[:-1] & frequent[1:]
+            at = np.flatnonzero(possible)
+            held.append((words.names(size)[at], words.groups[at]))
+            length += len(words.text)
+            if length > SHARD:
+                yield from _added_up(held)
+                length = 0
+        if held:
+            yield from _added_up(held)
+        if totals:
+            none = pa.nulls(len(totals), pa.int64())
+            yield pa.RecordBatch.from_pydict({"lang": list(totals), "name": none, "group": none, "n": list(totals.values())})
+
+    return count
+
+
+def _speller(frequent: list[Broadcast], wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Spells the phrases that are to be taken from a text's group."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _words(batches):
+            for size, known in enumerate(frequent, 1):
+                names = words.names(size)
+                at = np.flatnonzero((words.left[: len(names)] >= size) & _marked(known.value, names))
+                at = at[_marked(wanted.value, names[at] >> np.uint64(32) ^ words.groups[at].astype(np.uint64) << np.uint64(18))]
+                found, first = np.unique(names[at], return_index=True)
+                first = at[first]
+                begin, end = words.starts[first].tolist(), words.ends[first + size - 1].tolist()
+                spelled = [b" ".join(w for w in words.text[a:b].replace(b"\t", b" ").split(b" ") if w).decode() for a, b in zip(begin, end)]
+                yield pa.RecordBatch.from_pydict({"name": found.view(np.int64), "lang": words.rows["lang"].take(pa.array(words.owner[first])), "phrase": pa.array(spelled, pa.string())})
+
+    return spell
 
 
 def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 100, longest: int = 5) -> DataFrame:
     """Phrases of 1 to ``longest`` words with at least ``support`` places in the texts of their language.
 
-    ``docs`` has ``text`` and ``lang``, a short list of languages; null is ``und``.
+    ``docs`` has ``text`` and ``lang``; null is ``und``.  It is read once per size and once more.
     Words are what blanks and tabs separate; a phrase doesn't reach over a
     punctuation mark or line end.  Returns lang, phrase (its words joined by a
     space), size, places and ``words``, the number of all words in the language.
@@ -127,62 +164,23 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 100, l
     apart by 64-bit hashes.
     """
     folder = run_dir(spark, "phrases")
-    rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = rows.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("words"), F.sum(F.length("text")).alias("length"))
-    # One row per language.
-    known = sizes.where("words > 0").orderBy("lang").toPandas()
-    names, totals = known["lang"].tolist(), known["words"].to_numpy(np.int64)
-    schema = "lang string, phrase string, size int, places long, words long"
-    if not names:
-        return spark.createDataFrame([], schema)
-    shards = max(2 * spark.sparkContext.defaultParallelism, int(known["length"].sum()) // SHARD)
-    rows = rows.where(F.col("lang").isin(names)).coalesce(shards)
-
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, length = [], 0
-        for words in _words(batches, names):
-            shard.append((words.hashes, words.left, words.langs))
-            length += len(words.text)
-            if length > 2 * SHARD:
-                yield from _mined(shard, names, totals, support, longest)
-                length = 0
-        if shard:
-            yield from _mined(shard, names, totals, support, longest)
-
-    rows.mapInArrow(mine, "lang string, phrase long, n long, missed long").write.parquet(f"{folder}/mined")
-    mined = spark.read.parquet(f"{folder}/mined")
-    missed = mined.where("phrase is null").groupBy("lang").agg(F.sum("missed").alias("all_missed"))
-    most = mined.where("phrase is not null").groupBy("lang", "phrase").agg(F.sum(F.col("n") - F.col("missed")).alias("most"))
-    chosen = most.join(missed, "lang").where(F.col("most") + F.col("all_missed") >= support)
-    # A map of BITS bits, however many phrases there are; those that share a bit only cost time.
-    bit = F.pmod("phrase", F.lit(BITS)) + 1
-    parts = chosen.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    bits = np.zeros((BITS // 32768, 4096), np.uint8)
-    for r in parts:
-        bits[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
-    sent = spark.sparkContext.broadcast(bits.ravel())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sent.value
-        for words in _words(batches, names):
-            for size, name in _names(words.hashes, words.langs, longest):
-                at = np.flatnonzero(words.left >= size)
-                found = name(at)
-                bit = (found & np.uint64(BITS - 1)).astype(np.int64)
-                wanted = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
-                if not wanted.any():
-                    continue
-                found, first, n = np.unique(found[wanted], return_index=True, return_counts=True)
-                first = at[wanted][first]
-                lang = pa.array(np.array(names, dtype=object)[words.langs[first]])
-                begin, end = words.starts[first].tolist(), words.ends[first + size - 1].tolist()
-                spelled = [b" ".join(w for w in words.text[a:b].replace(b"\t", b" ").split(b" ") if w).decode() for a, b in zip(begin, end)]
-                yield _rows(lang=lang, name=found.view(np.int64), phrase=spelled, size=np.full(len(n), size, np.int32), n=n)
-
-    counted = rows.mapInArrow(count, "lang string, name long, phrase string, size int, n long").groupBy("lang", "name")
-    places = counted.agg(F.min("phrase").alias("phrase"), F.first("size").alias("size"), F.sum("n").alias("places")).where(F.col("places") >= support)
-    places.drop("name").join(F.broadcast(spark.createDataFrame(known[["lang", "words"]])), "lang").select("lang", "phrase", "size", "places", "words").write.parquet(f"{folder}/counted")
-    return spark.read.parquet(f"{folder}/counted")
+    lang, text = F.coalesce("lang", F.lit("und")), F.coalesce("text", F.lit(""))
+    rows = docs.select(lang.alias("lang"), text.alias("text"), F.xxhash64(lang).alias("lang_hash"), F.pmod(F.xxhash64(text), F.lit(GROUPS)).alias("group"))
+    frequent = []
+    for size in range(1, longest + 1):
+        counted = rows.mapInArrow(_counter(size, frequent[-1] if frequent else None), "lang string, name long, group long, n long")
+        counted = counted.groupBy("lang", "name").agg(F.min("group").alias("group"), F.sum("n").alias("places"))
+        counted.where((F.col("places") >= support) | F.col("name").isNull()).write.parquet(f"{folder}/counted/size={size}")
+        frequent.append(_frequent_map(spark, spark.read.parquet(f"{folder}/counted/size={size}").where("name is not null"), F.col("name")))
+        if not frequent[-1].value.any():
+            break
+    counted = spark.read.parquet(f"{folder}/counted")
+    totals = counted.where("name is null").select("lang", F.col("places").alias("words"))
+    places = counted.where("name is not null").select("name", "group", "size", "places")
+    wanted = _frequent_map(spark, places, F.shiftrightunsigned("name", 32).bitwiseXOR(F.shiftleft("group", 18)))
+    spelled = rows.mapInArrow(_speller(frequent, wanted), "name long, lang string, phrase string").groupBy("name").agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase"))
+    spelled.join(places, "name").join(F.broadcast(totals), "lang").select("lang", "phrase", "size", "places", "words").write.parquet(f"{folder}/spelled")
+    return spark.read.parquet(f"{folder}/spelled")
 
 
 def collocations(spark: SparkSession, docs: DataFrame, support: int = 100, longest: int = 5, most: int = 2000) -> DataFrame:

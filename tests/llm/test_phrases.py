@@ -49,3 +49,13 @@ def test_collocations_equal_a_count_of_all_phrases(spark, monkeypatch, support,
 def test_texts_without_words_have_no_phrases(spark):
     table = spark.createDataFrame([(None, "en"), (" ", None)], "text string, lang string")
     assert phrases.collocations(spark, table).count() == 0 == phrases.collocations(spark, table.limit(0)).count()
+
+
+def test_rare_phrases_are_not_kept(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(phrases, "run_dir", lambda spark, name: str(tmp_path))
+    monkeypatch.setattr(phrases, "SHARD", 1000)
+    # Made-up words: only "of the" is frequent, all others stand once.
+    texts = [(" ".join(f"w{i}x{j} of the" for j in range(20)), "en") for i in range(100)]
+    found = phrases.frequent_phrases(spark, spark.createDataFrame(texts, "text string, lang string").repartition(8), 20)
+    assert {r.phrase: r.places for r in found.collect()} == {"of": 2000, "the": 2000, "of the": 2000}
+    assert sum(spark.read.parquet(str(f)).count() for f in tmp_path.iterdir()) < 10
