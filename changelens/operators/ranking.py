@@ -95,41 +95,42 @@ def trending_daily(events: DataFrame, days: int = 7, k: int = 5) -> DataFrame:
     return top.select("event_date", F.col("rank").cast("int").alias("rank"), "content_id", "events")
 
 
-def windowed_contributions(enriched: DataFrame, span: str, slide: str, lateness_seconds: int,
+def timed_events(enriched: DataFrame, group: str) -> DataFrame:
+    """Rows with a readable event time ``at``; ``o`` orders them by arrival (timestamp, partition, offset)."""
+    order = F.struct("timestamp", "partition", "offset").alias("o")
+    return enriched.select("id", order, group, "engagement_seconds", T.parse_iso_utc("event_ts").alias("at")).filter(F.col("at").isNotNull())
+
+
+def windowed_contributions(events: DataFrame, span: str, slide: str, lateness_seconds: int,
                            group: str) -> DataFrame:
-    """Rows placed in their event-time windows, keeping only those on time.
+    """:func:`timed_events` placed in their event-time windows, keeping only those on time.
 
     A row counts in a window when its arrival ``timestamp`` is at most the
     window end plus the lateness.  Copies of one event id within a window
-    are reduced to the earliest by ``o`` = (timestamp, partition, offset);
-    NULL-id rows all count.  Columns: window_start, window_end, id, o, group,
-    engagement_seconds.
+    are reduced to the earliest by ``o``; NULL-id rows all count.  Only ids with
+    copies are compared window by window; a row lies in many windows, and most ids
+    come once.  Columns: window_start, window_end, id, o, group, engagement_seconds.
     """
-    t = T.parse_iso_utc("event_ts")
-    base = enriched.select(
-        "id", F.struct("timestamp", "partition", "offset").alias("o"), group, "engagement_seconds",
-        t.alias("_et"),
-    ).filter(F.col("_et").isNotNull())
-    win = F.window("_et", span, slide) if slide != span else F.window("_et", span)
-    w = base.withColumn("w", win).filter(
-        F.unix_micros(F.col("o.timestamp"))
-        <= F.unix_micros(F.col("w.end")) + F.lit(lateness_seconds * 1_000_000)
-    )
-    w = w.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "id", "o", group, "engagement_seconds",
-    )
-    return earliest_per_window_event(w, group)
-
-
-def earliest_per_window_event(contrib: DataFrame, group: str) -> DataFrame:
-    keyed = (
-        contrib.filter(F.col("id").isNotNull())
+    win = F.window("at", span, slide) if slide != span else F.window("at", span)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        w = rows.withColumn("w", win).filter(
+            F.unix_micros(F.col("o.timestamp"))
+            <= F.unix_micros(F.col("w.end")) + F.lit(lateness_seconds * 1_000_000)
+        )
+        return w.select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            "id", "o", group, "engagement_seconds",
+        )
+
+    known = events.filter(F.col("id").isNotNull()).withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    earliest = (
+        placed(known.filter("copies > 1"))
         .groupBy("window_start", "window_end", "id")
         .agg(F.min_by(F.struct("o", group, "engagement_seconds"), F.col("o")).alias("r"))
         .select("window_start", "window_end", "id", "r.*")
     )
-    return keyed.unionByName(contrib.filter(F.col("id").isNull()))
+    return placed(known.filter("copies = 1")).unionByName(earliest).unionByName(placed(events.filter(F.col("id").isNull())))
 
 
 def window_totals(contrib: DataFrame, group: str) -> DataFrame:

@@ -122,13 +122,13 @@ def top_content_recent(spark: SparkSession, data_dir: str,
 
 def top_content_windowed(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Top items per 10-minute window sliding by 1 minute, with 10 minutes of lateness."""
-    contrib = ranking.windowed_contributions(enriched(spark, data_dir), "10 minutes", "1 minute", 600, "content_key")
+    contrib = ranking.windowed_contributions(ranking.timed_events(enriched(spark, data_dir), "content_key"), "10 minutes", "1 minute", 600, "content_key")
     return ranking.top_per_window(ranking.window_totals(contrib, "content_key"), k)
 
 
 def windowed_counts_by_type(spark: SparkSession, data_dir: str, lateness_seconds: int = 7200) -> DataFrame:
     """Events and engaged seconds per content type and UTC hour, with a lateness limit."""
-    contrib = ranking.windowed_contributions(enriched(spark, data_dir), "1 hour", "1 hour", lateness_seconds,
+    contrib = ranking.windowed_contributions(ranking.timed_events(enriched(spark, data_dir), "content_type"), "1 hour", "1 hour", lateness_seconds,
                                              "content_type")
     return ranking.window_totals(contrib, "content_type").select(
         "window_start", "content_type", "events", "engagement_seconds"

@@ -80,6 +80,23 @@ def test_windows_are_emitted_once_and_only_when_closed(spark, small_dir):
     same(got, windowed.run_windowed(spark, paths.enriched, f"{paths.root}/w_whole", "1 hour", "1 hour", 7200, "content_type"))
 
 
+def test_sliding_windows_keep_each_event_once(spark, tmp_path):
+    from changelens.streaming import windowed
+
+    # Made-up rows: "a" comes again in the same minute and, at another time, in windows of its own; null ids all count.
+    rows = [("a", "12:00:30", 1, 5.0), ("a", "12:00:30", 2, 7.0), ("a", "12:05:30", 3, 9.0), ("b", "12:00:10", 4, 1.0), (None, "12:00:20", 5, 2.0), (None, "12:00:20", 6, 2.0)]
+    rows = spark.createDataFrame(rows, "id string, time string, offset long, engagement_seconds double")
+    at = F.concat(F.lit("2024-05-01T"), "time", F.lit("Z"))
+    rows = rows.select("id", at.alias("event_ts"), at.cast("timestamp").alias("timestamp"), F.lit(0).alias("partition"), "offset", F.lit("x").alias("content_key"), "engagement_seconds")
+    keyed_table.write_batch(rows, f"{tmp_path}/enriched", 0)
+    out = windowed.run_windowed(spark, f"{tmp_path}/enriched", f"{tmp_path}/windows", "10 minutes", "1 minute", 600, "content_key", 3)
+    got = {r["start"]: (r["events"], r["engagement_seconds"]) for r in out.withColumn("start", F.date_format("window_start", "HH:mm")).collect()}
+    first = {f"11:{m}": (4, 10.0) for m in range(51, 60)} | {"12:00": (4, 10.0)}
+    assert got == first | {f"12:0{m}": (1, 9.0) for m in range(1, 6)}
+    kept = [d for d in (tmp_path / "windows").iterdir() if d.name not in ("checkpoint", "windows", "progress")]
+    assert sum(spark.read.parquet(str(d)).count() for d in kept) == 6
+
+
 def _emitted(run, spark, root):
     """Rows emitted by a run that closes no window, which has nothing to read back."""
     try:
