@@ -248,3 +248,21 @@ def test_events_of_one_item_meet_its_versions_in_several_tasks(spark):
         got = warehouse.transform(events, content).select("engagement_id", "content_type", F.spark_partition_id().alias("task")).collect()
     assert sorted((r[0], r[1]) for r in got) == [(0, "")] + [(i, f"type {v}") for i in range(1, 300) for v in range(2)]
     assert len({r["task"] for r in got if r["engagement_id"]}) > 4
+
+
+def test_larger_tables_get_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "TASK_ROWS", 20)
+    content = spark.createDataFrame([(item, f"type {i}", 60, 0, i) for item in "abc" for i in range(2)], "id string, content_type string, length_seconds int, partition int, offset long")
+    columns = "id long, content_id string, user_id string, event_type string, event_ts string, duration_ms long, device string, raw_payload string, partition int, offset long, ingest_from_kafka_ts timestamp"
+    item = lambda i: "a" if i < 900 else None if i < 950 else "bcd"[i % 3]
+    events = spark.createDataFrame([(i, item(i), "u", "play", "", 1000, "", "", 0, i, at(i)) for i in range(1000)], columns)
+    tasks, slots = dealt = warehouse.deal(events, content)
+    assert (tasks, slots) == (97, {"a": 90, None: 3, "b": 2, "c": 2})
+    made = warehouse.transform(events, content, dealt=dealt)
+    plain = warehouse.transform(events, content)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(made) == rows(plain)
+    in_tasks = made.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert in_tasks <= 150
+    numbered = warehouse.publish(made, tasks=warehouse.tasks_for(made.count()))
+    assert rows(numbered) == rows(warehouse.publish(plain))
