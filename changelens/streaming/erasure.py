@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import erasure, warehouse
+from ..session import settings
 from ..sources.tables import ENGAGEMENT_TOPIC
 from . import keyed_table
 from .warehouse import WarehousePaths
@@ -49,8 +50,10 @@ def erase_users(spark: SparkSession, log: DataFrame, source: DataFrame, old: War
         "transformed": _meet(before["transformed"], erased, EVENT_PLACE, "left_anti"),
         "published": _meet(published, erased, EVENT_PLACE, "left_anti"),
     }
-    for name, rows in after.items():
-        rows.write.partitionBy("batch_id").parquet(new.table(name))
+    # With the folders of several batches open at once, a task needn't sort its rows by batch, which takes memory for all of them.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        for name, rows in after.items():
+            rows.write.partitionBy("batch_id").parquet(new.table(name))
     before |= {"topics/engagement": log, "engagement": source}
     _meet(log, erased, PLACE, "left_anti").write.parquet(new.table("topics/engagement"))
     source.join(events, "id", "left_anti").write.parquet(new.table("engagement"))

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pandas as pd
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from changelens.operators import comparison, recommend
@@ -131,3 +132,18 @@ def test_relatives_of_known_items_are_not_shuffled_one_by_one(spark):
     lists = recommend.recommend(events, START + dt.timedelta(days=9))
     assert len(lists.collect()) == 4000
     assert max(_shuffled(lists._jdf.queryExecution().executedPlan())) < 10 * len(rows)
+
+
+def test_erasing_writes_batches_without_sorting_by_them(spark, small_dir, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        if path.rsplit("/", 1)[-1] in ("transformed", "landing_events") and "/erased/" in path:
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    streams.erase_users(spark, small_dir)
+    assert len(open_files) == 3 and min(open_files) > 1
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
